@@ -6,30 +6,61 @@ day to day and lets Spark prune nested fields it does not need.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
-_AIRPORT_FIELDS = (
-    "airport STRING, timezone STRING, iata STRING, icao STRING, terminal STRING, gate STRING"
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
 )
-_TIME_FIELDS = "delay DOUBLE, scheduled STRING, estimated STRING, actual STRING"
-
-RECORD_DDL = (
-    "flight_date STRING, flight_status STRING, "
-    f"departure STRUCT<{_AIRPORT_FIELDS}, {_TIME_FIELDS}>, "
-    f"arrival STRUCT<{_AIRPORT_FIELDS}, baggage STRING, {_TIME_FIELDS}>, "
-    "airline STRUCT<name STRING, iata STRING, icao STRING>, "
-    "flight STRUCT<number STRING, iata STRING, icao STRING, "
-    "codeshared STRUCT<airline_name STRING, airline_iata STRING, flight_number STRING, flight_iata STRING>>"
+
+S, L, D, DT, TS = StringType(), LongType(), DoubleType(), DateType(), TimestampType()
+
+
+def struct(*fields: tuple[str, DataType]) -> StructType:
+    """A StructType of nullable fields."""
+    return StructType([StructField(n, t, True) for n, t in fields])
+
+
+def _strings(*names: str) -> list[tuple[str, DataType]]:
+    return [(n, S) for n in names]
+
+
+_AIRPORT = _strings("airport", "timezone", "iata", "icao", "terminal", "gate")
+_TIMES = [("delay", D)] + _strings("scheduled", "estimated", "actual")
+
+# One flight record of the feed, as nested in a page's data list.
+RECORD_SCHEMA = struct(
+    ("flight_date", S),
+    ("flight_status", S),
+    ("departure", struct(*_AIRPORT, *_TIMES)),
+    ("arrival", struct(*_AIRPORT, ("baggage", S), *_TIMES)),
+    ("airline", struct(*_strings("name", "iata", "icao"))),
+    (
+        "flight",
+        struct(
+            *_strings("number", "iata", "icao"),
+            ("codeshared", struct(*_strings("airline_name", "airline_iata", "flight_number", "flight_iata"))),
+        ),
+    ),
 )
 
 # One saved response page of the flight feed.
-PAGE_SCHEMA = StructType.fromDDL(
-    "page_id BIGINT, fetch_id BIGINT, origin STRING, ds DATE, requested_iata STRING, "
-    "fetched_at TIMESTAMP, page_offset BIGINT, "
-    "pagination STRUCT<limit BIGINT, offset BIGINT, count BIGINT, total BIGINT>, "
-    f"data ARRAY<STRUCT<{RECORD_DDL}>>"
+PAGE_SCHEMA = struct(
+    ("page_id", L),
+    ("fetch_id", L),
+    ("origin", S),
+    ("ds", DT),
+    ("requested_iata", S),
+    ("fetched_at", TS),
+    ("page_offset", L),
+    ("pagination", struct(("limit", L), ("offset", L), ("count", L), ("total", L))),
+    ("data", ArrayType(RECORD_SCHEMA, True)),
 )
-RECORD_SCHEMA = StructType.fromDDL(RECORD_DDL)
 
 # Separator between parent and child names of flattened record fields.
 FLAT_SEP = "__"
@@ -37,14 +68,14 @@ FLAT_SEP = "__"
 LANDING_KEYS = ("origin", "ds", "ingest_seq")
 
 
-def _flat_fields(schema: StructType, prefix: str = "") -> list[tuple[str, str]]:
-    out: list[tuple[str, str]] = []
+def _flat_fields(schema: StructType, prefix: str = "") -> list[tuple[str, DataType]]:
+    out: list[tuple[str, DataType]] = []
     for f in schema.fields:
         name = f"{prefix}{FLAT_SEP}{f.name}" if prefix else f.name
         if isinstance(f.dataType, StructType):
             out.extend(_flat_fields(f.dataType, name))
         else:
-            out.append((name, f.dataType.simpleString()))
+            out.append((name, f.dataType))
     return out
 
 
@@ -52,9 +83,7 @@ def _flat_fields(schema: StructType, prefix: str = "") -> list[tuple[str, str]]:
 RECORD_LEAVES = tuple(_flat_fields(RECORD_SCHEMA))
 
 # The landed record: airport-day and arrival order, then every record leaf.
-LANDED_SCHEMA = StructType.fromDDL(
-    "origin STRING, ds DATE, ingest_seq BIGINT, " + ", ".join(f"{n} {t}" for n, t in RECORD_LEAVES)
-)
+LANDED_SCHEMA = struct(("origin", S), ("ds", DT), ("ingest_seq", L), *RECORD_LEAVES)
 
 # The 16 landed fields the loader reads, in the order the raw table keeps them.
 LOAD_FIELDS = (
@@ -77,13 +106,13 @@ LOAD_FIELDS = (
 )
 
 # The typed raw history; partitioned on disk by origin and sched_date.
-RAW_SCHEMA = StructType.fromDDL(
-    "origin STRING, flight_date DATE, flight_number BIGINT, flight_iata STRING, "
-    "departure_airport STRING, departure_iata STRING, departure_scheduled TIMESTAMP, "
-    "departure_actual TIMESTAMP, departure_delay DOUBLE, arrival_airport STRING, "
-    "arrival_iata STRING, arrival_timezone STRING, arrival_scheduled TIMESTAMP, "
-    "arrival_actual TIMESTAMP, arrival_delay DOUBLE, airline_name STRING, airline_iata STRING, "
-    "sched_date DATE"
+RAW_SCHEMA = struct(
+    ("origin", S), ("flight_date", DT), ("flight_number", L), ("flight_iata", S),
+    ("departure_airport", S), ("departure_iata", S), ("departure_scheduled", TS),
+    ("departure_actual", TS), ("departure_delay", D), ("arrival_airport", S),
+    ("arrival_iata", S), ("arrival_timezone", S), ("arrival_scheduled", TS),
+    ("arrival_actual", TS), ("arrival_delay", D), ("airline_name", S), ("airline_iata", S),
+    ("sched_date", DT),
 )
 RAW_COLUMNS = tuple(RAW_SCHEMA.fieldNames())
 RAW_PARTITION = ("origin", "sched_date")
@@ -93,11 +122,11 @@ FLIGHT_KEY = ("departure_scheduled", "arrival_airport")
 RAW_KEY = ("origin",) + FLIGHT_KEY
 
 # Columns of the delay mart, in order.
-MART_SCHEMA = StructType.fromDDL(
-    "flight_date DATE, departure_airport STRING, departure_scheduled TIMESTAMP, "
-    "departure_actual TIMESTAMP, departure_delay DOUBLE, arrival_airport STRING, "
-    "arrival_iata STRING, airline_name STRING, hour BIGINT, weekday STRING, "
-    "flight_destination_type STRING"
+MART_SCHEMA = struct(
+    ("flight_date", DT), ("departure_airport", S), ("departure_scheduled", TS),
+    ("departure_actual", TS), ("departure_delay", D), ("arrival_airport", S),
+    ("arrival_iata", S), ("airline_name", S), ("hour", L), ("weekday", S),
+    ("flight_destination_type", S),
 )
 MART_COLUMNS = tuple(MART_SCHEMA.fieldNames())
 
