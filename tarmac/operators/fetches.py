@@ -35,9 +35,10 @@ def page_index(pages: DataFrame) -> DataFrame:
 
     ``page_id`` is the smallest id saved for that page, the copy to land.
     ``records`` counts the page's data elements (NULL data as 0) by sizing one
-    leaf field, so the scan reads no other record field.
+    leaf field, so the scan reads no other record field. Pages that already
+    carry a ``records`` count (light page summaries) use it.
     """
-    n = F.when(F.col("data").isNull(), F.lit(0)).otherwise(F.size(F.col("data.flight_date")))
+    n = page_records() if "data" in pages.columns else F.col("records")
     return pages.groupBy("fetch_id", "page_offset").agg(
         F.min("page_id").alias("page_id"),
         F.max("origin").alias("origin"),
@@ -50,6 +51,11 @@ def page_index(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_records():
+    """Number of records on a page; NULL data holds none."""
+    return F.when(F.col("data").isNull(), F.lit(0)).otherwise(F.size(F.col("data.flight_date")))
+
+
 def fetch_status(index: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per fetch: completeness, cutoff page and what it declares and holds.
 

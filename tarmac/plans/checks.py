@@ -25,7 +25,7 @@ from tarmac.operators.quality import (
     late_records,
     null_profile,
 )
-from tarmac.plans.jobs import landed_table, pages_table, raw_table
+from tarmac.plans.exported import landed_table, pages_table, raw_table
 
 
 def _status(spark: SparkSession, tables_dir: str) -> DataFrame:

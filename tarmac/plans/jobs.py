@@ -31,39 +31,20 @@ from tarmac.plans.pipeline import (
     refresh_mart_partitions,
 )
 from tarmac.plans.pipeline import daily_run as run_day
-from tarmac.sources.schemas import RAW_COLUMNS, RAW_KEY, RAW_PARTITION, RAW_SCHEMA
+from tarmac.plans.checks import FETCHES_CTE_SQL
+from tarmac.plans.exported import landed_table, latest_ds, pages_table, raw_table
+from tarmac.plans.reports import MART_CTE_SQL
+from tarmac.sources.schemas import RAW_COLUMNS, RAW_KEY, RAW_PARTITION
 from tarmac.sources.tables import (
     new_work_dir,
     partition_filter,
-    read_landed_table,
     read_landing,
     read_mart,
-    read_pages,
-    read_parquet,
     read_raw,
-    table_path,
     write_raw_partitions,
 )
 
 
-def pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_pages(spark, table_path(tables_dir, "flight_pages"))
-
-
-def landed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_landed_table(spark, table_path(tables_dir, "landed_flights"))
-
-
-def raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(tables_dir, "raw_flights"), RAW_SCHEMA).select(*RAW_COLUMNS)
-
-
-def latest_ds(spark: SparkSession, tables_dir: str) -> dt.date:
-    """The most recent logical date with pages or landed records."""
-    days = pages_table(spark, tables_dir).select("ds").union(landed_table(spark, tables_dir).select("ds"))
-    return days.agg(F.max("ds")).collect()[0][0]
-
-
 def new_layout(spark: SparkSession, label: str) -> Layout:
     return Layout(new_work_dir(spark, label))
 
@@ -317,8 +298,6 @@ REBUILD_RAW_FROM_LANDING_SQL = f"""WITH typed AS ({_typed_sql("landed_flights")}
 
 def _combined_landing_sql(day_filter: str) -> str:
     """Per airport-day: records of the winning fetch if one exists, else the landed rows."""
-    from tarmac.plans.checks import FETCHES_CTE_SQL
-
     landed_cols = ", ".join(LANDING_OUTPUT)
     return (
         FETCHES_CTE_SQL
@@ -345,8 +324,6 @@ merged AS ({_upsert_sql("raw_flights", "batch", True)})
 
 
 def _land_pages_sql() -> str:
-    from tarmac.plans.checks import FETCHES_CTE_SQL
-
     return FETCHES_CTE_SQL + ", " + _LANDED_PAGES_SQL + "\nSELECT * FROM landed_pages"
 
 
@@ -358,8 +335,6 @@ BACKFILL_RANGE_SQL = _daily_raw_sql("true") + "SELECT * FROM merged"
 
 
 def _daily_run_sql() -> str:
-    from tarmac.plans.reports import MART_CTE_SQL
-
     mart = MART_CTE_SQL.replace("WITH mart AS", "mart AS").replace("FROM raw_flights)", "FROM merged)")
     return _daily_raw_sql(f"ds = {_LATEST_DS_SQL}") + ", " + mart + "SELECT * FROM mart"
 

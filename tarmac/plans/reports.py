@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import DOMESTIC_CODES, fill_delay, week_start
+from tarmac.operators.batch import keep_last
 from tarmac.operators.mart import build_mart
 from tarmac.operators.reports import (
     cumulative_delay,
@@ -272,6 +273,17 @@ DELAY_CUBE_SQL = (
 )
 
 
+def latest_flights_weekday_delay(flights: DataFrame, order: str = "ingest_seq") -> DataFrame:
+    """Weekday delay report over flight records that may repeat a load key.
+
+    ``flights`` has the raw history's columns plus an arrival-order column;
+    per (origin, departure_scheduled, arrival_airport), NULLs equal, the last
+    record is kept, as a load would, and the kept rows are reported by weekday.
+    """
+    kept = keep_last(flights, order=(order,))
+    return delay_stats(build_mart(kept), ["weekday"])
+
+
 # ---------------------------------------------------------------- rankings
 
 
