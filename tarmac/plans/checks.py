@@ -49,7 +49,7 @@ cut AS (
 upto AS (
   SELECT i.fetch_id, count(*) AS n_upto,
          count(*) FILTER (WHERE i.page_offset >= 0 AND i.page_offset % 100 = 0) AS n_grid,
-         arg_max(i.total, i.page_offset) AS declared, sum(i.records) AS received
+         arg_max_null(i.total, i.page_offset) AS declared, sum(i.records) AS received
   FROM idx i JOIN cut c ON i.fetch_id = c.fetch_id
   WHERE i.page_offset <= c.cutoff GROUP BY i.fetch_id),
 status AS (
@@ -191,7 +191,7 @@ KEY_COLLISION_REPORT_SQL = """WITH b AS (
   FROM landed_flights WHERE flight_date = strftime(ds, '%Y-%m-%d'))
 SELECT origin, ds, departure_scheduled, arrival_airport, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT flight_iata) AS BIGINT) AS flights,
-       arg_max(flight_iata, ingest_seq) AS kept_flight_iata
+       arg_max_null(flight_iata, ingest_seq) AS kept_flight_iata
 FROM b GROUP BY origin, ds, departure_scheduled, arrival_airport
 HAVING count(DISTINCT flight_iata) >= 2"""
 
