@@ -99,6 +99,26 @@ def failures(landed: DataFrame) -> DataFrame:
     )
 
 
+def on_date_flag():
+    """True for a record whose ``flight_date`` text equals its logical date."""
+    return F.col("flight_date") == date_text("ds")
+
+
+def first_bad_value():
+    """Per landed row: the first on-date value that cannot be typed, as a struct; else NULL.
+
+    Combines in a grouped ``min`` so a whole day's validity is one aggregate.
+    """
+    on_date = on_date_flag()
+    found = None
+    for name, cond in value_checks().items():
+        cell = F.struct(
+            F.col("ingest_seq").alias("ingest_seq"), F.lit(name).alias("column_name"), F.col(name).alias("bad_value")
+        )
+        found = F.when(cond, cell) if found is None else found.when(cond, cell)
+    return F.when(on_date, found)
+
+
 def typed(landed: DataFrame) -> DataFrame:
     """Cast landed text to the raw table's types and add ``sched_date``.
 

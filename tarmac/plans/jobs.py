@@ -22,6 +22,7 @@ from tarmac.plans.pipeline import (
     backfill,
     bootstrap_raw,
     changed_partitions,
+    day_facts,
     days_landing,
     first_failure,
     land,
@@ -114,7 +115,7 @@ def daily_batch_for(spark: SparkSession, tables_dir: str, ds: dt.date, origins=N
     if origins is None:
         origins = {r[0] for r in landed.select("origin").distinct().collect()}
     days = {ds: set(origins)}
-    failure = first_failure(days_landing(landed, days), days)
+    failure = first_failure(day_facts(days_landing(landed, days)), days)
     if failure is not None:
         raise LoadError(failure[1])
     return keep_last(typed(for_date(days_landing(landed, days)))).select(*RAW_COLUMNS)
@@ -187,14 +188,16 @@ def mart_incremental_refresh(spark: SparkSession, tables_dir: str, ds: dt.date |
     The previous mart is built from the exported raw table; the load of ``ds``
     (default: the latest) changes raw; the changed raw partitions are found by
     comparing partition fingerprints of raw before and after, and only their
-    mart partitions are rewritten.
+    mart partitions are rewritten. Only the raw partitions the load rewrote are
+    compared, so the check reads a day's worth of partitions, not the history.
     """
     ds = ds or latest_ds(spark, tables_dir)
     layout = _with_raw(spark, tables_dir, "mart-inc")
     refresh_mart(spark, layout)
     before = raw_table(spark, tables_dir)
-    load(spark, landed_table(spark, tables_dir), layout, ds)
-    parts = changed_partitions(before, read_raw(spark, layout.raw))
+    touched = load(spark, landed_table(spark, tables_dir), layout, ds)
+    scope = partition_filter(touched)
+    parts = changed_partitions(before.where(scope), read_raw(spark, layout.raw).where(scope))
     refresh_mart_partitions(spark, layout, parts)
     return read_mart(spark, layout.mart)
 

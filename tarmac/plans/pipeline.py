@@ -20,7 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.batch import failures, for_date, keep_last, typed
+from tarmac.functions.columns import parse_instant, utc_date
+from tarmac.operators.batch import first_bad_value, for_date, keep_last, on_date_flag, typed
 from tarmac.operators.fetches import fetch_status, landed_records, page_index, restrict, winning_fetches
 from tarmac.operators.mart import build_mart
 from tarmac.operators.merge import upsert
@@ -30,7 +31,6 @@ from tarmac.sources.tables import (
     partition_filter,
     read_landing,
     read_raw,
-    shared_dir,
     write_landing,
     write_mart,
     write_raw_full,
@@ -119,25 +119,27 @@ def steps_for(spark: SparkSession, layout: Layout, ds: dt.date) -> list:
 # ------------------------------------------------------------------ land
 
 
+WINNER_SCHEMA = "origin STRING, ds DATE, fetch_id BIGINT, cutoff BIGINT"
+
+
 def land(
     pages: DataFrame, layout: Layout, origins=None, dss=None, fmt: str = "json"
-) -> DataFrame:
+) -> set[tuple[str, dt.date]]:
     """Write the winning fetch's records of every requested airport-day to the landing area.
 
-    Only airport-days with records are replaced; all others stay. Returns the
-    winners (one row per airport-day landed or found empty), for the caller
-    to see which airport-days have a complete fetch.
+    Only airport-days with records are replaced; all others stay. The winners
+    (one small row per airport-day) are decided from page summaries first;
+    the record arrays are then read once, for the winning pages only.
+    Returns the airport-days that have a complete fetch.
     """
+    spark = pages.sparkSession
     pages = restrict(pages, origins, dss)
     index = page_index(pages)
-    winners = winning_fetches(fetch_status(index))
-    write_landing(landed_records(pages, index, winners), layout.landing, fmt)
-    return winners
-
-
-def landed_origins(winners: DataFrame, ds: dt.date) -> set[str]:
-    """Origins with a complete fetch for ``ds`` (bounded by the number of airports)."""
-    return {r[0] for r in winners.where(F.col("ds") == F.lit(ds)).select("origin").distinct().collect()}
+    chosen = winning_fetches(fetch_status(index)).select("origin", "ds", "fetch_id", "cutoff").collect()
+    if chosen:
+        winners = spark.createDataFrame([tuple(r) for r in chosen], WINNER_SCHEMA)
+        write_landing(landed_records(pages, index, F.broadcast(winners)), layout.landing, fmt)
+    return {(r.origin, r.ds) for r in chosen}
 
 
 # ------------------------------------------------------------------ load
@@ -156,38 +158,57 @@ def days_landing(landing: DataFrame, days: dict[dt.date, set[str]]) -> DataFrame
     return landing.where(partition_filter(pairs, ("origin", "ds")))
 
 
-def first_failure(landing: DataFrame, days: dict[dt.date, set[str]]) -> tuple[dt.date, str] | None:
+def day_facts(landing: DataFrame) -> list:
+    """Per airport-day of ``landing``: its first untypable on-date value and the UTC dates its batch covers.
+
+    One aggregate pass; one small row per airport-day reaches the driver.
+    The dates tell the load which raw partitions it will touch before the
+    batch is computed.
+    """
+    dates = F.collect_set(F.when(on_date_flag(), utc_date(parse_instant("departure__scheduled"))))
+    has_null_date = F.max(F.when(on_date_flag(), parse_instant("departure__scheduled").isNull()))
+    return (
+        landing.groupBy("ds", "origin")
+        .agg(F.min(first_bad_value()).alias("bad"), dates.alias("dates"), has_null_date.alias("null_date"))
+        .collect()
+    )
+
+
+def first_failure(facts: list, days: dict[dt.date, set[str]]) -> tuple[dt.date, str] | None:
     """The earliest logical date that cannot load, with the reason; None if all can.
 
     A date fails when a requested origin has no landed row for it or an
-    on-date value cannot be typed. Only per-airport-day facts reach the driver.
+    on-date value cannot be typed.
     """
     present: dict[dt.date, set[str]] = {}
-    for ds, origin in landing.select("ds", "origin").distinct().collect():
-        present.setdefault(ds, set()).add(origin)
     problems: dict[dt.date, str] = {}
+    for r in facts:
+        present.setdefault(r.ds, set()).add(r.origin)
+        if r.bad is not None:
+            b = r.bad
+            msg = f"landed value cannot be typed: {r.origin}/{r.ds}/{b.ingest_seq} {b.column_name}={b.bad_value!r}"
+            problems[r.ds] = min(problems.get(r.ds, msg), msg)
     for ds, origins in days.items():
         missing = sorted(set(origins) - present.get(ds, set()))
         if missing:
             problems[ds] = f"no landed records for {ds} from origins {missing}"
-    bad = (
-        failures(landing)
-        .where(F.col("on_date"))
-        .groupBy("ds")
-        .agg(F.min(F.struct("origin", "ingest_seq", "column_name", "bad_value")).alias("first"))
-        .collect()
-    )
-    for r in bad:
-        f = r["first"]
-        problems.setdefault(
-            r["ds"], f"landed value cannot be typed: {f.origin}/{r['ds']}/{f.ingest_seq} {f.column_name}={f.bad_value!r}"
-        )
     if not problems:
         return None
     first = min(problems)
     return first, problems[first]
 
 
+def touched_partitions(facts: list, days: dict[dt.date, set[str]]) -> list[tuple]:
+    """Raw partitions ``(origin, sched_date)`` the batches of ``days`` fall into."""
+    parts = set()
+    for r in facts:
+        if r.ds in days and r.origin in days[r.ds]:
+            parts.update((r.origin, d) for d in r.dates)
+            if r.null_date:
+                parts.add((r.origin, None))
+    return sorted(parts, key=lambda p: (p[0], p[1] is None, p[1] or dt.date.min))
+
+
 def load_days(
     spark: SparkSession,
     landing: DataFrame,
@@ -195,6 +216,7 @@ def load_days(
     days: dict[dt.date, set[str]],
     null_safe: bool = True,
     run_id: str | None = None,
+    facts: list | None = None,
 ) -> list[tuple]:
     """Upsert the listed logical dates into raw as if loaded one by one in ascending order.
 
@@ -202,22 +224,23 @@ def load_days(
     the record of the latest date (and within it the greatest ``ingest_seq``),
     so all dates are merged in one shuffle and published once. Dates before
     the first one that cannot load are published; then the job fails.
-    Returns the raw partitions written.
+    Returns the raw partitions written. ``facts`` may pass in ``day_facts``
+    of the same landing when the caller already computed them.
     """
     if not null_safe and len(days) > 1:
         raise ValueError("plain-equality upserts must be applied one date at a time")
     run_id = run_id or uuid.uuid4().hex[:12]
-    shared_dir(spark)
     landing = days_landing(landing, days)
-    failure = first_failure(landing, days)
+    facts = day_facts(landing) if facts is None else facts
+    failure = first_failure(facts, days)
     good = {d: o for d, o in days.items() if failure is None or d < failure[0]}
     parts: list[tuple] = []
     if good:
         ensure_raw(spark, layout.raw)
-        rows = typed(for_date(days_landing(landing, good)))
-        batch = keep_last(rows, order=("ds", "ingest_seq")).select(*RAW_COLUMNS).checkpoint()
-        parts = [tuple(r) for r in batch.select(*RAW_PARTITION).distinct().collect()]
+        parts = touched_partitions(facts, good)
         if parts:
+            rows = typed(for_date(days_landing(landing, good)))
+            batch = keep_last(rows, order=("ds", "ingest_seq")).select(*RAW_COLUMNS)
             target = read_raw(spark, layout.raw).where(partition_filter(parts))
             merged = upsert(target, batch, null_safe=null_safe)
             stage = layout.stage(max(good), run_id)
@@ -256,9 +279,11 @@ def load(
     nothing, if a requested origin has no landed row or an on-date value cannot
     be typed. Reads and rewrites only the raw partitions the batch touches.
     """
+    facts = None
     if origins is None:
-        origins = {r[0] for r in day_landing(landing, ds).select("origin").distinct().collect()}
-    return load_days(spark, landing, layout, {ds: set(origins)}, null_safe, run_id)
+        facts = day_facts(day_landing(landing, ds))
+        origins = {r.origin for r in facts}
+    return load_days(spark, landing, layout, {ds: set(origins)}, null_safe, run_id, facts)
 
 
 def publish(spark: SparkSession, layout: Layout, stage: str) -> None:
@@ -278,10 +303,11 @@ def refresh_mart(spark: SparkSession, layout: Layout, origins=None) -> None:
 
 
 def refresh_mart_partitions(spark: SparkSession, layout: Layout, parts: list[tuple]) -> None:
-    """Recompute only the mart partitions of the listed raw partitions."""
-    if not parts:
+    """Recompute only the mart dates that hold the listed raw partitions."""
+    dates = sorted({(d,) for _, d in parts}, key=lambda v: (v[0] is None, v[0] or dt.date.min))
+    if not dates:
         return
-    raw = read_raw(spark, layout.raw).where(partition_filter(parts))
+    raw = read_raw(spark, layout.raw).where(partition_filter(dates, ("sched_date",)))
     write_mart(build_mart(raw, keep_partition=True), layout.mart, partitions_only=True)
 
 
@@ -418,8 +444,7 @@ def combined_landing(spark, pages, landed, layout, days, fmt) -> DataFrame:
     any other uses its already-landed rows.
     """
     origins = set().union(*days.values())
-    winners = land(pages.where(F.col("ds").isin(sorted(days))), layout, origins, sorted(days), fmt)
-    fresh = {(r[0], r[1]) for r in winners.select("origin", "ds").collect()}
+    fresh = land(pages, layout, origins, sorted(days), fmt)
     wanted = {(o, d) for d, os in days.items() for o in os}
     fresh_rows = read_landing(spark, layout.landing, fmt).where(
         partition_filter(sorted(fresh & wanted), ("origin", "ds"))

@@ -6,8 +6,8 @@ Layout of one pipeline root (any Hadoop-compatible path):
   Lines like the feed's own landing area, or Parquet.
 * ``raw/`` - the typed history, Parquet partitioned by ``origin`` and
   ``sched_date`` (the UTC date of the key column, which a merge never moves).
-* ``mart/`` - the delay mart, Parquet partitioned the same way, so one raw
-  partition maps to one mart partition.
+* ``mart/`` - the delay mart, Parquet partitioned by ``sched_date``; a raw
+  partition ``(origin, sched_date)`` maps into the mart partition of its date.
 
 Partition replacement always uses dynamic overwrite, set on the writer so it
 never depends on the session: only the partitions present in the written
@@ -182,26 +182,29 @@ def write_raw_full(rows: DataFrame, raw_dir: str) -> None:
     )
 
 
+MART_PARTITION = ("sched_date",)
+
+
 def write_mart(mart: DataFrame, mart_dir: str, partitions_only: bool = False) -> None:
-    """Write mart rows carrying ``origin`` and ``sched_date`` partition columns.
+    """Write mart rows carrying a ``sched_date`` partition column.
 
-    With ``partitions_only`` the present partitions are replaced; otherwise the
+    With ``partitions_only`` the present dates are replaced; otherwise the
     whole mart is replaced (static overwrite).
     """
     mode = "dynamic" if partitions_only else "static"
     (
-        mart.select(*MART_COLUMNS, *RAW_PARTITION)
-        .hint("rebalance", *RAW_PARTITION)
+        mart.select(*MART_COLUMNS, *MART_PARTITION)
+        .hint("rebalance", *MART_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
-        .partitionBy(*RAW_PARTITION)
+        .partitionBy(*MART_PARTITION)
         .parquet(mart_dir)
     )
 
 
 def read_mart(spark: SparkSession, mart_dir: str) -> DataFrame:
-    """The mart's rows in column order (partition columns dropped)."""
-    full = StructType(list(MART_SCHEMA.fields) + [RAW_SCHEMA["origin"], RAW_SCHEMA["sched_date"]])
+    """The mart's rows in column order (partition column dropped)."""
+    full = StructType(list(MART_SCHEMA.fields) + [RAW_SCHEMA["sched_date"]])
     return (
         spark.read.schema(full).option("basePath", mart_dir).parquet(mart_dir).select(*MART_COLUMNS)
     )
