@@ -210,10 +210,26 @@ def read_mart(spark: SparkSession, mart_dir: str) -> DataFrame:
     )
 
 
-def partition_filter(partitions: list[tuple], columns: tuple[str, ...] = RAW_PARTITION):
-    """A filter matching a list of partition values, NULL values included."""
+def partition_filter(partitions, columns: tuple[str, ...] = RAW_PARTITION):
+    """A filter matching a list of partition values, NULL values included.
+
+    Fully non-NULL values form one set-membership test on a struct of the
+    partition columns, which the optimizer turns into a hash lookup and the
+    file index evaluates per folder, so thousands of partitions stay cheap.
+    Values with a NULL part are matched with IS NULL terms.
+    """
+    parts = list(partitions)
+    full = [p for p in parts if all(v is not None for v in p)]
     cond = F.lit(False)
-    for values in partitions:
+    if full:
+        if len(columns) == 1:
+            cond = F.col(columns[0]).isin([p[0] for p in full])
+        else:
+            key = F.struct(*[F.col(c).alias(c) for c in columns])
+            cond = key.isin([F.struct(*[F.lit(v).alias(c) for c, v in zip(columns, p)]) for p in full])
+    for values in parts:
+        if all(v is not None for v in values):
+            continue
         term = F.lit(True)
         for c, v in zip(columns, values):
             term = term & (F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
