@@ -63,28 +63,31 @@ def fetch_status(index: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     records_all, last_offset, cutoff, complete, declared_total, received.
     ``declared_total`` and ``received`` cover pages up to the cutoff (the first
     short page) and are NULL for an incomplete fetch.
+
+    The cutoff is a window minimum over the fetch's page summaries; the
+    aggregate that follows groups by the same key, so Spark shuffles the
+    summaries once.
     """
-    whole = index.groupBy("fetch_id").agg(
-        F.max("origin").alias("origin"),
-        F.max("ds").alias("ds"),
-        F.max("requested_iata").alias("requested_iata"),
-        F.min("fetched_at").alias("started_at"),
-        F.count(F.lit(1)).alias("pages"),
-        F.sum("records").alias("records_all"),
-        F.max("page_offset").alias("last_offset"),
-        F.min(F.when(F.col("count") < page_size, F.col("page_offset"))).alias("cutoff"),
-    )
-    cutoffs = whole.where(F.col("cutoff").isNotNull()).select("fetch_id", "cutoff")
+    by_fetch = Window.partitionBy("fetch_id")
+    cutoff = F.min(F.when(F.col("count") < page_size, F.col("page_offset"))).over(by_fetch)
+    upto = F.col("page_offset") <= F.col("cutoff")
     on_grid = (F.col("page_offset") >= 0) & (F.pmod(F.col("page_offset"), F.lit(page_size)) == 0)
-    upto = (
-        index.join(cutoffs, "fetch_id")
-        .where(F.col("page_offset") <= F.col("cutoff"))
+    status = (
+        index.withColumn("cutoff", cutoff)
         .groupBy("fetch_id")
         .agg(
-            F.count(F.lit(1)).alias("_upto"),
-            F.count_if(on_grid).alias("_on_grid"),
-            F.max_by("total", "page_offset").alias("_declared"),
-            F.sum("records").alias("_received"),
+            F.max("origin").alias("origin"),
+            F.max("ds").alias("ds"),
+            F.max("requested_iata").alias("requested_iata"),
+            F.min("fetched_at").alias("started_at"),
+            F.count(F.lit(1)).alias("pages"),
+            F.sum("records").alias("records_all"),
+            F.max("page_offset").alias("last_offset"),
+            F.max("cutoff").alias("cutoff"),
+            F.count_if(upto).alias("_upto"),
+            F.count_if(upto & on_grid).alias("_on_grid"),
+            F.max_by(F.when(upto, F.col("total")), F.when(upto, F.col("page_offset"))).alias("_declared"),
+            F.sum(F.when(upto, F.col("records"))).alias("_received"),
         )
     )
     expected = F.col("cutoff") / F.lit(page_size) + 1
@@ -94,8 +97,7 @@ def fetch_status(index: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         & (F.col("_upto") == expected)
         & (F.col("_on_grid") == expected)
     )
-    status = whole.join(upto, "fetch_id", "left").withColumn("complete", F.coalesce(complete, F.lit(False)))
-    return status.select(
+    return status.withColumn("complete", F.coalesce(complete, F.lit(False))).select(
         "fetch_id",
         "origin",
         "ds",

@@ -69,6 +69,10 @@ class Layout:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def misplaced(self) -> str:
+        return f"{self.root}/_misplaced"
+
     def stage(self, ds: dt.date, run_id: str) -> str:
         return f"{self.root}/_stage/ds={ds.isoformat()}/run={run_id}"
 
@@ -239,6 +243,10 @@ def load_days(
         ensure_raw(spark, layout.raw)
         parts = touched_partitions(facts, good)
         if parts:
+            parts = sorted(
+                set(parts) | set(misplaced_partitions(spark, layout, parts)),
+                key=lambda p: (p[0], p[1] is None, p[1] or dt.date.min),
+            )
             rows = typed(for_date(days_landing(landing, good)))
             batch = keep_last(rows, order=("ds", "ingest_seq")).select(*RAW_COLUMNS)
             target = read_raw(spark, layout.raw).where(partition_filter(parts))
@@ -341,9 +349,40 @@ def changed_partitions(before: DataFrame, after: DataFrame) -> list[tuple]:
 # ------------------------------------------------------------------ whole runs
 
 
+MISPLACED_SCHEMA = "origin STRING, sched_date DATE, key_date DATE"
+
+
 def bootstrap_raw(spark: SparkSession, raw: DataFrame, layout: Layout) -> None:
-    """Start the raw history of a new pipeline root from an exported raw table."""
+    """Start the raw history of a new pipeline root from an exported raw table.
+
+    Rows are kept exactly as exported. Rows whose ``sched_date`` is not the
+    UTC date of their ``departure_scheduled`` sit in a partition a load would
+    not look in for their key; the partitions holding such rows are recorded
+    (one small row per partition and key date) so loads can include them.
+    """
     write_raw_full(raw, layout.raw)
+    key_date = utc_date("departure_scheduled")
+    (
+        read_raw(spark, layout.raw)
+        .where(~F.col("sched_date").eqNullSafe(key_date))
+        .select("origin", "sched_date", key_date.alias("key_date"))
+        .distinct()
+        .coalesce(1)
+        .write.mode("errorifexists")
+        .parquet(layout.misplaced)
+    )
+
+
+def misplaced_partitions(spark: SparkSession, layout: Layout, parts: list[tuple]) -> list[tuple]:
+    """Partitions holding rows whose key falls into the raw partitions ``parts``."""
+    try:
+        index = spark.read.schema(MISPLACED_SCHEMA).parquet(layout.misplaced)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return []
+    hits = index.where(partition_filter(parts, ("origin", "key_date"))).select("origin", "sched_date").distinct()
+    return [tuple(r) for r in hits.collect()]
 
 
 def daily_run(
