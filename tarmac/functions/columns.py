@@ -93,8 +93,8 @@ def destination_type(
 
 
 def date_text(c: str | Column) -> Column:
-    """A date rendered as ``yyyy-MM-dd`` text."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+    """A date rendered as ``yyyy-MM-dd`` text (the standard date-to-text cast; no time zone involved)."""
+    return _col(c).cast("string")
 
 
 def is_digits(c: str | Column) -> Column:

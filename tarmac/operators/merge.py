@@ -1,8 +1,13 @@
-"""Upserting a daily batch into the raw history, as one join.
+"""Upserting a daily batch into the raw history.
 
-``upsert`` is a MERGE expressed as a full outer join on the key: a target row
-with a matching batch row takes all of that row's values, a batch row without
-a match is inserted, and every other target row stays. With ``null_safe``
+``upsert`` is a MERGE: a target row with a matching batch row takes all of
+that row's values, a batch row without a match is inserted, and every other
+target row stays. It is planned as two joins rather than one full outer join,
+so that a key held by very many target rows cannot stall one task: the
+updates are a left join of the target to the batch, which adaptive execution
+can split when a target key is hot (the batch holds one row per key), and the
+inserts are an anti join of the batch against the target's distinct keys,
+which a hot key enters as a single row after map-side combining. With ``null_safe``
 the key parts compare with ``<=>`` (NULL equals NULL), which makes replaying a
 batch a no-op; with plain ``=`` a NULL key part never matches, so such batch
 rows are inserted again on every replay.
@@ -34,11 +39,15 @@ def upsert(target: DataFrame, batch: DataFrame, keys=RAW_KEY, null_safe: bool =
     columns = target.columns
     t = target.alias("t")
     b = batch.select(*columns, F.lit(True).alias("_in_batch")).alias("b")
-    joined = t.join(b, key_condition("t", "b", keys, null_safe), "full_outer")
     hit = F.col("b._in_batch").isNotNull()
-    return joined.select(
+    updated = t.join(b, key_condition("t", "b", keys, null_safe), "left").select(
         *[F.when(hit, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
     )
+    target_keys = target.select(*keys).distinct().alias("k")
+    inserted = batch.select(*columns).alias("b").join(
+        target_keys, key_condition("b", "k", keys, null_safe), "left_anti"
+    )
+    return updated.unionByName(inserted)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -228,3 +228,20 @@ def test_landing_round_trip_keeps_nulls_and_replaces_only_written_days(spark, sc
     assert {(r.ds, r.n) for r in landing.groupBy("ds").agg(F.count(F.lit(1)).alias("n")).collect()} == {(DS, 1), (day2, 2)}
     assert landing.where(F.col("arrival__gate").isNotNull()).count() == 0
     assert landing.count() == 3
+
+
+def test_upsert_with_a_hot_key_updates_every_copy(spark):
+    """One NULL key repeated many times in the target (as plain merges leave it) is updated everywhere."""
+    batch = daily_batch(edge_batch(spark))
+    hot = batch.where(F.col("arrival_airport").isNull()).withColumn("departure_delay", F.lit(7.0))
+    copies = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(512))).alias("_copy")).drop("_copy")
+    target = copies.unionByName(batch.withColumn("origin", F.lit("ala")))
+    n_hot = hot.count() * 512
+    out = upsert(target.repartition(5), batch)
+    assert out.count() == n_hot + batch.count() + (batch.count() - hot.count())
+    fresh = batch.where(F.col("arrival_airport").isNull()).collect()[0]
+    hot_rows = out.where((F.col("origin") == "nqz") & F.col("arrival_airport").isNull())
+    assert hot_rows.count() == n_hot
+    assert {r.departure_delay for r in hot_rows.collect()} == {fresh.departure_delay}
+    plain = upsert(target, batch, null_safe=False)
+    assert plain.where((F.col("origin") == "nqz") & F.col("arrival_airport").isNull()).count() == n_hot + 1
