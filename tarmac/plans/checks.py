@@ -7,7 +7,8 @@ standard SQL over views named after the tables, as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tarmac.operators.audit import (
     coverage_gaps as gaps,
@@ -232,3 +233,53 @@ DELAY_CONSISTENCY_CHECK_SQL = """SELECT * FROM (
   FROM raw_flights)
 WHERE delay IS NOT NULL AND gap_minutes IS NOT NULL AND abs(gap_minutes - delay) > 1"""
 
+
+
+# ------------------------------------------------------------------ naming and codeshares
+
+
+def airline_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline names in raw that differ only by case or surrounding spaces, with their row counts.
+
+    Such variants split one airline over several report groups. One row per
+    spelling of every name key (lower-cased, trimmed) that has two or more.
+    """
+    key = F.lower(F.trim(F.col("airline_name")))
+    names = (
+        raw_table(spark, tables_dir)
+        .where(F.col("airline_name").isNotNull())
+        .groupBy(key.alias("airline_key"), "airline_name")
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
+    variants = F.count(F.lit(1)).over(Window.partitionBy("airline_key"))
+    return names.withColumn("variants", variants).where(F.col("variants") >= 2)
+
+
+AIRLINE_NAME_VARIANTS_SQL = """SELECT * FROM (
+  SELECT airline_key, airline_name, flights, CAST(count(*) OVER (PARTITION BY airline_key) AS BIGINT) AS variants
+  FROM (SELECT lower(trim(airline_name)) AS airline_key, airline_name, CAST(count(*) AS BIGINT) AS flights
+        FROM raw_flights WHERE airline_name IS NOT NULL GROUP BY ALL))
+WHERE variants >= 2"""
+
+
+def codeshare_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport-day, landed records that are codeshare copies of another airline's flight.
+
+    Copies share the operating flight's departure time and destination, so
+    they collapse under the load key; this shows how many arrive per day.
+    """
+    landed = landed_table(spark, tables_dir)
+    copy = F.col("flight__codeshared__flight_iata").isNotNull()
+    records = landed.groupBy("origin", "ds", "ingest_seq").agg(F.max(copy.cast("int")).alias("_copy"))
+    return records.groupBy("origin", "ds").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum("_copy"), F.lit(0)).cast("long").alias("codeshare_copies"),
+    ).withColumn("copy_share", F.col("codeshare_copies") / F.col("records"))
+
+
+CODESHARE_COPIES_SQL = """SELECT origin, ds, CAST(count(*) AS BIGINT) AS records,
+       CAST(coalesce(sum(c), 0) AS BIGINT) AS codeshare_copies,
+       coalesce(sum(c), 0) / count(*) AS copy_share
+FROM (SELECT origin, ds, ingest_seq, max(CAST(flight__codeshared__flight_iata IS NOT NULL AS INTEGER)) AS c
+      FROM landed_flights GROUP BY ALL)
+GROUP BY origin, ds"""

@@ -53,6 +53,8 @@ REPORTS = {
     "key_collision_report": (checks.key_collision_report, checks.KEY_COLLISION_REPORT_SQL),
     "duplicate_raw_keys": (checks.duplicate_raw_keys, checks.DUPLICATE_RAW_KEYS_SQL),
     "delay_consistency_check": (checks.delay_consistency_check, checks.DELAY_CONSISTENCY_CHECK_SQL),
+    "airline_name_variants": (checks.airline_name_variants, checks.AIRLINE_NAME_VARIANTS_SQL),
+    "codeshare_copies": (checks.codeshare_copies, checks.CODESHARE_COPIES_SQL),
 }
 TABLES = ["raw_flights", "landed_flights", "flight_pages"]
 
@@ -63,7 +65,7 @@ def test_report_matches_reference_sql(spark, sf001, name):
     assert_same_rows(spark_rows(fn(spark, sf001)), duckdb_rows(sql, sf001, TABLES), label=name)
 
 
-@pytest.mark.parametrize("name", ["delay_by_weekday", "delay_cube", "ingest_audit", "key_collision_report",
+@pytest.mark.parametrize("name", ["delay_by_weekday", "delay_cube", "airline_name_variants", "codeshare_copies", "ingest_audit", "key_collision_report",
                                   "late_records_report", "delay_percentiles_by_airline", "top_delayed_routes"])
 def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
     fn, sql = REPORTS[name]
