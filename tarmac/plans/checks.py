@@ -139,6 +139,30 @@ def declared_vs_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return follow_days(winning_fetches(status), status, landed, batch_keys, raw_table(spark, tables_dir))
 
 
+DECLARED_VS_LOADED_SQL = (
+    FETCHES_CTE_SQL
+    + ", "
+    + _LANDED_DAYS_SQL
+    + """,
+days AS (SELECT DISTINCT origin, ds FROM (SELECT origin, ds FROM flight_pages UNION ALL
+                                          SELECT origin, ds FROM landed_flights)),
+batch AS (
+  SELECT origin, ds, count(*) AS batch_rows FROM (
+    SELECT DISTINCT origin, ds, CAST(departure__scheduled AS TIMESTAMPTZ) AS s, arrival__airport
+    FROM landed_flights WHERE flight_date = strftime(ds, '%Y-%m-%d')) GROUP BY origin, ds),
+raw_days AS (SELECT origin, flight_date AS ds, count(*) AS raw_rows FROM raw_flights GROUP BY ALL)
+SELECT d.origin, d.ds, w.declared AS declared_total,
+       CAST(coalesce(l.landed_rows, 0) AS BIGINT) AS landed_rows,
+       CAST(coalesce(b.batch_rows, 0) AS BIGINT) AS batch_rows,
+       CAST(coalesce(r.raw_rows, 0) AS BIGINT) AS raw_rows
+FROM days d
+LEFT JOIN winners w ON d.origin = w.origin AND d.ds = w.ds
+LEFT JOIN landed_days l ON d.origin = l.origin AND d.ds = l.ds
+LEFT JOIN batch b ON d.origin = b.origin AND d.ds = b.ds
+LEFT JOIN raw_days r ON d.origin = r.origin AND d.ds = r.ds"""
+)
+
+
 # ------------------------------------------------------------------ landing checks
 
 
@@ -216,6 +240,21 @@ def null_profile_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return null_profile(raw_table(spark, tables_dir))
 
 
+def _null_profile_sql() -> str:
+    from tarmac.sources.schemas import RAW_COLUMNS
+
+    parts = [
+        f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM raw_flights"
+        for i, c in enumerate(RAW_COLUMNS, start=1)
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+# null_profile_raw: one row per raw column in table order.
+NULL_PROFILE_RAW_SQL = _null_profile_sql()
+
+
 def delay_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw flights whose stated delay disagrees with actual minus scheduled time by over a minute."""
     return delay_mismatches(raw_table(spark, tables_dir))

@@ -288,6 +288,44 @@ batch AS ({_keep_last_sql("typed")})
 {_upsert_sql("raw_flights", "batch", null_safe)}"""
 
 
+# merge_change_summary for the latest logical date.
+MERGE_CHANGE_SUMMARY_SQL = f"""WITH typed AS ({_typed_sql("landed_flights")} AND ds = {_LATEST_DS_SQL}),
+batch AS ({_keep_last_sql("typed")}),
+j AS (
+  SELECT b.origin, b.sched_date, r.origin IS NOT NULL AS matched,
+         {" OR ".join(f"b.{c} IS DISTINCT FROM r.{c}" for c in RAW_COLUMNS)} AS differs
+  FROM batch b LEFT JOIN raw_flights r
+    ON b.origin IS NOT DISTINCT FROM r.origin
+   AND b.departure_scheduled IS NOT DISTINCT FROM r.departure_scheduled
+   AND b.arrival_airport IS NOT DISTINCT FROM r.arrival_airport)
+SELECT origin, sched_date, CAST(count_if(NOT matched) AS BIGINT) AS inserted,
+       CAST(count_if(matched) AS BIGINT) AS matched,
+       CAST(count_if(matched AND differs) AS BIGINT) AS changed
+FROM j GROUP BY origin, sched_date"""
+
+# validate_landing: every value that cannot take its typed form, once per landed record.
+VALIDATE_LANDING_SQL = """WITH r AS (SELECT DISTINCT * FROM landed_flights),
+cells AS (
+  SELECT origin, ds, ingest_seq, flight_date = strftime(ds, '%Y-%m-%d') AS on_date, c.name AS column_name,
+         c.value AS bad_value, c.bad
+  FROM r, LATERAL (SELECT unnest([
+    {'name': 'flight_date', 'value': flight_date,
+     'bad': flight_date IS NOT NULL AND (NOT regexp_matches(flight_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                                        OR try_strptime(flight_date, '%Y-%m-%d') IS NULL)},
+    {'name': 'flight__number', 'value': flight__number,
+     'bad': flight__number IS NOT NULL AND NOT regexp_matches(flight__number, '^[0-9]+$')},
+    {'name': 'departure__scheduled', 'value': departure__scheduled,
+     'bad': departure__scheduled IS NOT NULL AND TRY_CAST(departure__scheduled AS TIMESTAMPTZ) IS NULL},
+    {'name': 'departure__actual', 'value': departure__actual,
+     'bad': departure__actual IS NOT NULL AND TRY_CAST(departure__actual AS TIMESTAMPTZ) IS NULL},
+    {'name': 'arrival__scheduled', 'value': arrival__scheduled,
+     'bad': arrival__scheduled IS NOT NULL AND TRY_CAST(arrival__scheduled AS TIMESTAMPTZ) IS NULL},
+    {'name': 'arrival__actual', 'value': arrival__actual,
+     'bad': arrival__actual IS NOT NULL AND TRY_CAST(arrival__actual AS TIMESTAMPTZ) IS NULL}
+  ]) AS c))
+SELECT DISTINCT origin, ds, ingest_seq, column_name, bad_value, coalesce(on_date, false) AS blocks_load
+FROM cells WHERE bad"""
+
 # load_raw for the latest logical date.
 LOAD_RAW_SQL = _load_sql(True)
 

@@ -21,6 +21,8 @@ JOBS = {
     "daily_run": (jobs.daily_run, jobs.DAILY_RUN_SQL),
     "backfill_range": (jobs.backfill_range, jobs.BACKFILL_RANGE_SQL),
     "rebuild_raw_from_landing": (jobs.rebuild_raw_from_landing, jobs.REBUILD_RAW_FROM_LANDING_SQL),
+    "validate_landing": (jobs.validate_landing, jobs.VALIDATE_LANDING_SQL),
+    "merge_change_summary": (jobs.merge_change_summary, jobs.MERGE_CHANGE_SUMMARY_SQL),
 }
 
 
@@ -30,7 +32,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(spark_rows(fn(spark, sf001)), duckdb_rows(sql, sf001, TABLES), label=name)
 
 
-@pytest.mark.parametrize("name", ["load_raw", "daily_run"])
+@pytest.mark.parametrize("name", ["load_raw", "daily_run", "validate_landing", "merge_change_summary"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     fn, sql = JOBS[name]
     assert_same_rows(spark_rows(fn(spark, odd)), duckdb_rows(sql, odd, TABLES), label=name)
