@@ -137,19 +137,23 @@ def flat_columns(col: Column, schema: StructType = RECORD_SCHEMA, prefix: str =
     return out
 
 
-def landed_records(pages: DataFrame, index: DataFrame, winners: DataFrame) -> DataFrame:
+def landed_records(pages: DataFrame, winners: DataFrame) -> DataFrame:
     """Flat records of the winning fetches, one row per data element.
 
-    ``ingest_seq = page_offset + position``; NULL data holds no records. Only
-    one saved copy of each page (the smallest ``page_id``) is read, and only
-    pages up to the fetch's cutoff.
+    ``winners`` holds one row per airport-day (``fetch_id``, ``cutoff``), so
+    it is broadcast and the pages are filtered where they are read: only the
+    winning fetches' pages up to their cutoff go further. Saved copies of a
+    page (same fetch and offset) are identical, so one is kept per page
+    before the records are exploded. ``ingest_seq = page_offset + position``;
+    NULL data holds no records.
     """
-    chosen = winners.select("fetch_id", "cutoff")
-    keep = F.col("page_offset") <= F.col("cutoff")
-    selected = index.join(chosen, "fetch_id").where(keep).select("page_id")
-    exploded = pages.join(selected, "page_id", "left_semi").select(
-        "origin", "ds", "page_offset", F.posexplode("data").alias("_pos", "_rec")
+    chosen = F.broadcast(winners.select("fetch_id", "cutoff"))
+    kept = (
+        pages.join(chosen, "fetch_id")
+        .where(F.col("page_offset") <= F.col("cutoff"))
+        .dropDuplicates(["fetch_id", "page_offset"])
     )
+    exploded = kept.select("origin", "ds", "page_offset", F.posexplode("data").alias("_pos", "_rec"))
     return exploded.select(
         "origin",
         "ds",

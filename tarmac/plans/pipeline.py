@@ -142,7 +142,7 @@ def land(
     chosen = winning_fetches(fetch_status(index)).select("origin", "ds", "fetch_id", "cutoff").collect()
     if chosen:
         winners = spark.createDataFrame([tuple(r) for r in chosen], WINNER_SCHEMA)
-        write_landing(landed_records(pages, index, F.broadcast(winners)), layout.landing, fmt)
+        write_landing(landed_records(pages, winners), layout.landing, fmt)
     return {(r.origin, r.ds) for r in chosen}
 
 

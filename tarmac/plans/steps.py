@@ -29,7 +29,7 @@ def page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of each airport-day's winning fetch, in arrival order, every leaf flattened."""
     pages = pages_table(spark, tables_dir)
     index = page_index(pages)
-    return landed_records(pages, index, winning_fetches(fetch_status(index)))
+    return landed_records(pages, winning_fetches(fetch_status(index)))
 
 
 def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def land_stream(
         if not fresh:
             return
         chosen = winners.where(partition_filter([(o, d) for o, d, _ in fresh], ("origin", "ds")))
-        write_landing(landed_records(pages, index, chosen), layout.landing, fmt)
+        write_landing(landed_records(pages, chosen), layout.landing, fmt)
         now = dt.datetime.now(dt.timezone.utc)
         log = [(o, d, f, batch_id, now) for o, d, f in fresh]
         spark.createDataFrame(log, WINNER_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(winner_log)

@@ -210,7 +210,7 @@ def test_fetch_completeness_and_winner_rules(spark):
     winners = {(r.origin): r.fetch_id for r in winning_fetches(fetch_status(page_index(df))).collect()}
     assert winners == {"nqz": 1, "ala": 4}
     index = page_index(df)
-    recs = landed_records(df, index, winning_fetches(fetch_status(index)))
+    recs = landed_records(df, winning_fetches(fetch_status(index)))
     counts = {r[0]: r[1] for r in recs.groupBy("origin").count().collect()}
     assert counts == {"nqz": 200, "ala": 130}
     assert recs.where(F.col("origin") == "nqz").select(F.max("ingest_seq")).collect()[0][0] == 199
