@@ -39,7 +39,7 @@ def mart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_mart(raw_table(spark, tables_dir))
 
 
-_CODES_SQL = ", ".join(f"'{c}'" for c in DOMESTIC_CODES)
+DOMESTIC_CODES_SQL = ", ".join(f"'{c}'" for c in DOMESTIC_CODES)
 
 # The mart rows derived from raw_flights, as a common table expression.
 MART_CTE_SQL = f"""WITH mart AS (
@@ -49,7 +49,7 @@ MART_CTE_SQL = f"""WITH mart AS (
          arrival_airport, arrival_iata, airline_name,
          CAST(hour(departure_scheduled AT TIME ZONE 'UTC') AS BIGINT) AS hour,
          CAST(isodow(flight_date) AS VARCHAR) || '_' || dayname(flight_date) AS weekday,
-         CASE WHEN arrival_iata IN ({_CODES_SQL}) THEN 'Kazakhstan'
+         CASE WHEN arrival_iata IN ({DOMESTIC_CODES_SQL}) THEN 'Kazakhstan'
               ELSE 'International' END AS flight_destination_type
   FROM raw_flights)
 """

@@ -18,11 +18,12 @@ from tarmac.operators.merge import union_all
 from tarmac.plans.exported import landed_table, latest_ds, pages_table, raw_table
 from tarmac.plans.jobs import _typed_sql, new_layout
 from tarmac.plans.pipeline import bootstrap_raw, day_facts, first_failure, land
-from tarmac.plans.reports import MART_CTE_SQL
+from tarmac.plans.reports import DOMESTIC_CODES_SQL, MART_CTE_SQL
 from tarmac.sources.schemas import RAW_COLUMNS
 from tarmac.sources.tables import ensure_raw, read_landing, read_raw
 
 _KEY = ["origin", "flight_date", "departure_scheduled", "arrival_airport"]
+_KEY_SQL = ", ".join(_KEY)
 
 
 def page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,18 +113,29 @@ def ensure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, layout.raw)
 
 
+ENSURE_TABLE_SQL = f"SELECT {', '.join(RAW_COLUMNS)} FROM raw_flights"
+
+
 def raw_scan(spark: SparkSession, tables_dir: str, origins=None) -> DataFrame:
     """The raw history of the listed departure airports (default: all)."""
     raw = raw_table(spark, tables_dir)
     return raw if origins is None else raw.where(F.col("origin").isin(sorted(origins)))
 
 
+RAW_SCAN_SQL = "SELECT * FROM raw_flights"
+
+
 def domestic_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each raw flight's destination code is a listed domestic code (case-sensitive)."""
     raw = raw_table(spark, tables_dir)
     return raw.select(*_KEY, "arrival_iata", F.coalesce(F.col("arrival_iata").isin(*DOMESTIC_CODES), F.lit(False)).alias("domestic"))
 
 
+DOMESTIC_MEMBERSHIP_SQL = f"""SELECT {_KEY_SQL}, arrival_iata,
+       coalesce(arrival_iata IN ({DOMESTIC_CODES_SQL}), false) AS domestic
+FROM raw_flights"""
+
+
 def mart_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart rows derived from the raw history, without writing them."""
     return build_mart(raw_table(spark, tables_dir))
@@ -153,19 +165,37 @@ def fill_delay_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.select(*_KEY, "departure_delay", fill_delay("departure_delay").alias("filled_delay"))
 
 
+FILL_DELAY_SQL = f"""SELECT {_KEY_SQL}, departure_delay,
+       CASE WHEN departure_delay IS NULL OR isnan(departure_delay) THEN 0.0 ELSE departure_delay END AS filled_delay
+FROM raw_flights"""
+
+
 def scheduled_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw flight's scheduled departure hour in UTC."""
     raw = raw_table(spark, tables_dir)
     return raw.select(*_KEY, utc_hour("departure_scheduled").alias("hour"))
 
 
+SCHEDULED_HOUR_SQL = f"""SELECT {_KEY_SQL}, CAST(hour(departure_scheduled AT TIME ZONE 'UTC') AS BIGINT) AS hour
+FROM raw_flights"""
+
+
 def weekday_label_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw flight's weekday label, ``1_Monday`` ... ``7_Sunday``."""
     raw = raw_table(spark, tables_dir)
     return raw.select(*_KEY, weekday_label("flight_date").alias("weekday"))
 
 
+WEEKDAY_LABEL_SQL = f"""SELECT {_KEY_SQL}, CAST(isodow(flight_date) AS VARCHAR) || '_' || dayname(flight_date) AS weekday
+FROM raw_flights"""
+
+
 def destination_type_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw flight's destination type, domestic or international."""
     raw = raw_table(spark, tables_dir)
     return raw.select(*_KEY, "arrival_iata", destination_type("arrival_iata").alias("flight_destination_type"))
+
+
+DESTINATION_TYPE_SQL = f"""SELECT {_KEY_SQL}, arrival_iata,
+       CASE WHEN arrival_iata IN ({DOMESTIC_CODES_SQL}) THEN 'Kazakhstan' ELSE 'International' END AS flight_destination_type
+FROM raw_flights"""
