@@ -19,7 +19,7 @@ from tarmac.plans.exported import landed_table, latest_ds, pages_table, raw_tabl
 from tarmac.plans.jobs import _typed_sql, new_layout
 from tarmac.plans.pipeline import bootstrap_raw, day_facts, first_failure, land
 from tarmac.plans.reports import DOMESTIC_CODES_SQL, MART_CTE_SQL
-from tarmac.sources.schemas import RAW_COLUMNS
+from tarmac.sources.schemas import LOAD_FIELDS, RAW_COLUMNS
 from tarmac.sources.tables import ensure_raw, read_landing, read_raw
 
 _KEY = ["origin", "flight_date", "departure_scheduled", "arrival_airport"]
@@ -66,6 +66,9 @@ def select_load_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select_columns(landed_table(spark, tables_dir))
 
 
+SELECT_COLUMNS_SQL = f"SELECT origin, ds, ingest_seq, {', '.join(LOAD_FIELDS)} FROM landed_flights"
+
+
 def filter_logical_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records whose flight date is their logical date."""
     return for_date(landed_table(spark, tables_dir))
@@ -79,11 +82,27 @@ def normalized_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_names(select_columns(landed_table(spark, tables_dir)))
 
 
+NORMALIZE_NAMES_SQL = (
+    "SELECT origin, ds, ingest_seq, "
+    + ", ".join(f"{c} AS {c.replace('__', '_')}" for c in LOAD_FIELDS)
+    + " FROM landed_flights"
+)
+
+
 def nan_to_null_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load fields with NaN turned into NULL in every floating-point column."""
     return nan_to_null(select_columns(landed_table(spark, tables_dir)))
 
 
+NAN_TO_NULL_SQL = (
+    "SELECT origin, ds, ingest_seq, "
+    + ", ".join(
+        f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c.endswith("__delay") else c for c in LOAD_FIELDS
+    )
+    + " FROM landed_flights"
+)
+
+
 def typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-date landed records typed to the raw history's columns, before de-duplication."""
     return typed(for_date(landed_table(spark, tables_dir)))

@@ -8,6 +8,9 @@ from frames import assert_same_rows, duckdb_rows, spark_rows
 from tarmac.plans import steps
 
 STEPS = {
+    "select_columns": (steps.select_load_columns, steps.SELECT_COLUMNS_SQL),
+    "normalize_names": (steps.normalized_columns, steps.NORMALIZE_NAMES_SQL),
+    "nan_to_null": (steps.nan_to_null_delays, steps.NAN_TO_NULL_SQL),
     "filter_logical_date": (steps.filter_logical_date, steps.FILTER_LOGICAL_DATE_SQL),
     "typed_load": (steps.typed_load, steps.TYPED_LOAD_SQL),
     "dedupe_keep_last": (steps.dedupe_keep_last, steps.DEDUPE_KEEP_LAST_SQL),
@@ -40,3 +43,14 @@ def test_raw_scan_of_listed_airports_keeps_only_them(spark, sf001):
     origins = sorted(r[0] for r in steps.raw_scan(spark, sf001).select("origin").distinct().collect())[:2]
     expected = duckdb_rows(f"{steps.RAW_SCAN_SQL} WHERE origin IN ({', '.join(repr(o) for o in origins)})", sf001, TABLES)
     assert_same_rows(spark_rows(steps.raw_scan(spark, sf001, origins=origins)), expected, label="raw_scan")
+
+
+def test_nan_to_null_leaves_no_nan_and_adds_one_null_per_nan(spark, odd):
+    from pyspark.sql import functions as F
+
+    source = steps.select_load_columns(spark, odd)
+    out = steps.nan_to_null_delays(spark, odd)
+    for c in ("departure__delay", "arrival__delay"):
+        nans, nulls = source.select(F.count_if(F.isnan(c)), F.count_if(F.col(c).isNull())).first()
+        left, now_null = out.select(F.count_if(F.isnan(c)), F.count_if(F.col(c).isNull())).first()
+        assert left == 0 and now_null == nulls + nans, (c, nans, nulls, now_null)
