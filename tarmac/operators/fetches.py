@@ -137,22 +137,34 @@ def flat_columns(col: Column, schema: StructType = RECORD_SCHEMA, prefix: str =
     return out
 
 
-def landed_records(pages: DataFrame, winners: DataFrame) -> DataFrame:
+# Most winners (one row per airport-day) that are shipped whole to every task;
+# with more, the winning pages are found through a shuffle on page_id instead.
+BROADCAST_WINNERS_MAX = 1_000_000
+
+
+def landed_records(pages: DataFrame, winners: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Flat records of the winning fetches, one row per data element.
 
-    ``winners`` holds one row per airport-day (``fetch_id``, ``cutoff``), so
-    it is broadcast and the pages are filtered where they are read: only the
-    winning fetches' pages up to their cutoff go further. Saved copies of a
-    page (same fetch and offset) are identical, so one is kept per page
-    before the records are exploded. ``ingest_seq = page_offset + position``;
-    NULL data holds no records.
+    Without ``index``, ``winners`` (one row per airport-day: ``fetch_id``,
+    ``cutoff``) is broadcast and the pages are filtered where they are read:
+    only the winning fetches' pages up to their cutoff go further, and saved
+    copies of a page (same fetch and offset, identical) are reduced to one.
+    With ``index`` (the pages' ``page_index``), the winners are too many to
+    broadcast: the copy to land of every winning page is picked from the
+    index, and the pages are semi-joined with those ids, a shuffle on a
+    unique key. ``ingest_seq = page_offset + position``; NULL data holds no
+    records.
     """
-    chosen = F.broadcast(winners.select("fetch_id", "cutoff"))
-    kept = (
-        pages.join(chosen, "fetch_id")
-        .where(F.col("page_offset") <= F.col("cutoff"))
-        .dropDuplicates(["fetch_id", "page_offset"])
-    )
+    chosen = winners.select("fetch_id", "cutoff")
+    if index is None:
+        kept = (
+            pages.join(F.broadcast(chosen), "fetch_id")
+            .where(F.col("page_offset") <= F.col("cutoff"))
+            .dropDuplicates(["fetch_id", "page_offset"])
+        )
+    else:
+        ids = index.join(chosen, "fetch_id").where(F.col("page_offset") <= F.col("cutoff")).select("page_id")
+        kept = pages.join(ids, "page_id", "left_semi")
     exploded = kept.select("origin", "ds", "page_offset", F.posexplode("data").alias("_pos", "_rec"))
     return exploded.select(
         "origin",
@@ -160,3 +172,16 @@ def landed_records(pages: DataFrame, winners: DataFrame) -> DataFrame:
         (F.col("page_offset") + F.col("_pos")).alias("ingest_seq"),
         *flat_columns(F.col("_rec")),
     )
+
+
+def winning_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The winners of every airport-day in ``pages`` and the flat records of their pages.
+
+    The winners (``origin``, ``ds``, ``fetch_id``, ``cutoff``) are
+    checkpointed and counted once; their number picks how the records are
+    found (see ``landed_records``).
+    """
+    index = page_index(pages)
+    winners = winning_fetches(fetch_status(index)).select("origin", "ds", "fetch_id", "cutoff").checkpoint()
+    many = winners.count() > BROADCAST_WINNERS_MAX
+    return winners, landed_records(pages, winners, index if many else None)

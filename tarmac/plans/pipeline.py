@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import parse_instant, utc_date
 from tarmac.operators.batch import first_bad_value, for_date, keep_last, on_date_flag, typed
-from tarmac.operators.fetches import fetch_status, landed_records, page_index, restrict, winning_fetches
+from tarmac.operators.fetches import restrict, winning_records
 from tarmac.operators.mart import build_mart
 from tarmac.operators.merge import upsert
 from tarmac.sources.schemas import LANDED_SCHEMA, RAW_COLUMNS, RAW_PARTITION
@@ -123,27 +123,18 @@ def steps_for(spark: SparkSession, layout: Layout, ds: dt.date) -> list:
 # ------------------------------------------------------------------ land
 
 
-WINNER_SCHEMA = "origin STRING, ds DATE, fetch_id BIGINT, cutoff BIGINT"
-
-
-def land(
-    pages: DataFrame, layout: Layout, origins=None, dss=None, fmt: str = "json"
-) -> set[tuple[str, dt.date]]:
+def land(pages: DataFrame, layout: Layout, origins=None, dss=None, fmt: str = "json") -> DataFrame:
     """Write the winning fetch's records of every requested airport-day to the landing area.
 
     Only airport-days with records are replaced; all others stay. The winners
     (one small row per airport-day) are decided from page summaries first;
     the record arrays are then read once, for the winning pages only.
-    Returns the airport-days that have a complete fetch.
+    Returns the airport-days that have a complete fetch (``origin``, ``ds``).
     """
-    spark = pages.sparkSession
-    pages = restrict(pages, origins, dss)
-    index = page_index(pages)
-    chosen = winning_fetches(fetch_status(index)).select("origin", "ds", "fetch_id", "cutoff").collect()
-    if chosen:
-        winners = spark.createDataFrame([tuple(r) for r in chosen], WINNER_SCHEMA)
-        write_landing(landed_records(pages, winners), layout.landing, fmt)
-    return {(r.origin, r.ds) for r in chosen}
+    winners, records = winning_records(restrict(pages, origins, dss))
+    if not winners.isEmpty():
+        write_landing(records, layout.landing, fmt)
+    return winners.select("origin", "ds")
 
 
 # ------------------------------------------------------------------ load
@@ -483,7 +474,7 @@ def combined_landing(spark, pages, landed, layout, days, fmt) -> DataFrame:
     any other uses its already-landed rows.
     """
     origins = set().union(*days.values())
-    fresh = land(pages, layout, origins, sorted(days), fmt)
+    fresh = {tuple(r) for r in land(pages, layout, origins, sorted(days), fmt).collect()}
     wanted = {(o, d) for d, os in days.items() for o in os}
     fresh_rows = read_landing(spark, layout.landing, fmt).where(
         partition_filter(sorted(fresh & wanted), ("origin", "ds"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import DOMESTIC_CODES, destination_type, fill_delay, utc_hour, weekday_label
 from tarmac.operators.batch import for_date, keep_last, nan_to_null, normalize_names, select_columns, typed
-from tarmac.operators.fetches import fetch_status, flat_columns, landed_records, page_index, winning_fetches
+from tarmac.operators.fetches import flat_columns, winning_records
 from tarmac.operators.mart import build_mart
 from tarmac.operators.merge import union_all
 from tarmac.plans.exported import landed_table, latest_ds, pages_table, raw_table
@@ -28,9 +28,7 @@ _KEY_SQL = ", ".join(_KEY)
 
 def page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of each airport-day's winning fetch, in arrival order, every leaf flattened."""
-    pages = pages_table(spark, tables_dir)
-    index = page_index(pages)
-    return landed_records(pages, winning_fetches(fetch_status(index)))
+    return winning_records(pages_table(spark, tables_dir))[1]
 
 
 def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -245,3 +245,16 @@ def test_upsert_with_a_hot_key_updates_every_copy(spark):
     assert {r.departure_delay for r in hot_rows.collect()} == {fresh.departure_delay}
     plain = upsert(target, batch, null_safe=False)
     assert plain.where((F.col("origin") == "nqz") & F.col("arrival_airport").isNull()).count() == n_hot + 1
+
+
+def test_records_found_by_shuffle_equal_records_found_by_broadcast(spark, odd):
+    from frames import assert_same_rows, spark_rows
+    from tarmac.plans.exported import pages_table
+
+    pages = pages_table(spark, odd)
+    index = page_index(pages)
+    winners = winning_fetches(fetch_status(index))
+    by_broadcast = landed_records(pages, winners)
+    by_shuffle = landed_records(pages, winners, index)
+    assert_same_rows(spark_rows(by_shuffle), spark_rows(by_broadcast), label="records")
+    assert by_broadcast.count() == by_broadcast.dropDuplicates(["origin", "ds", "ingest_seq"]).count()
