@@ -144,19 +144,21 @@ def classification_auc(raw: DataFrame, days: int = 7, prior_rows: float = PRIOR_
     return BinaryClassificationEvaluator(rawPredictionCol="p_delayed", labelCol="label").evaluate(scored)
 
 
-def trend_forecast(mart: DataFrame, horizon: int = 7, by: str = "departure_airport") -> DataFrame:
-    """Forecast each group's mean delay over the ``horizon`` days after its last date.
+EPOCH = dt.date(1970, 1, 1)
 
-    A straight line is fitted to the daily mean delays by least squares,
-    weighted by each day's flights. With only one day of history the forecast
-    is that day's mean.
-    """
-    daily = (
+
+def _daily_means(mart: DataFrame, by: str, origin: dt.date = EPOCH) -> DataFrame:
+    """Per group and date: flights ``n``, mean delay ``y`` and ``x``, days since ``origin``."""
+    return (
         mart.where(F.col("flight_date").isNotNull())
         .groupBy(by, "flight_date")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("departure_delay").alias("y"))
-        .withColumn("x", F.unix_date("flight_date").cast("double"))
+        .withColumn("x", F.datediff("flight_date", F.lit(origin)).cast("double"))
     )
+
+
+def _line_sums(daily: DataFrame, by: str) -> DataFrame:
+    """Per group, the weighted sums a least-squares line needs, plus slope and means."""
     sums = daily.groupBy(by).agg(
         F.sum("n").alias("sw"),
         F.sum(F.col("n") * F.col("x")).alias("swx"),
@@ -168,13 +170,69 @@ def trend_forecast(mart: DataFrame, horizon: int = 7, by: str = "departure_airpo
     )
     denom = F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx")
     slope = F.when(denom > 0, (F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy")) / denom).otherwise(0.0)
-    mean_x, mean_y = F.col("swx") / F.col("sw"), F.col("swy") / F.col("sw")
-    future_x = F.unix_date("last_date").cast("double") + F.lit((horizon + 1) / 2.0)
     return sums.select(
+        "*",
+        slope.alias("slope"),
+        (F.col("swx") / F.col("sw")).alias("mean_x"),
+        (F.col("swy") / F.col("sw")).alias("mean_y"),
+    )
+
+
+def trend_forecast(mart: DataFrame, horizon: int = 7, by: str = "departure_airport") -> DataFrame:
+    """Forecast each group's mean delay over the ``horizon`` days after its last date.
+
+    A straight line is fitted to the daily mean delays by least squares,
+    weighted by each day's flights. With only one day of history the forecast
+    is that day's mean.
+    """
+    line = _line_sums(_daily_means(mart, by), by)
+    future_x = F.unix_date("last_date").cast("double") + F.lit((horizon + 1) / 2.0)
+    return line.select(
         by,
         F.date_add("last_date", 1).alias("forecast_start"),
         F.date_add("last_date", horizon).alias("forecast_end"),
-        (mean_y + slope * (future_x - mean_x)).alias("forecast_avg_delay"),
-        slope.alias("trend_per_day"),
+        (F.col("mean_y") + F.col("slope") * (future_x - F.col("mean_x"))).alias("forecast_avg_delay"),
+        F.col("slope").alias("trend_per_day"),
+        "history_days",
+    )
+
+
+def trend_backtest(mart: DataFrame, days: int = 7, by: str = "departure_airport") -> DataFrame:
+    """Score the trend forecast on the last ``days`` distinct flight dates, held out.
+
+    Each group's line is fitted on its days before the held-out window and
+    averaged over the window's calendar span (the line's value at the span's
+    midpoint). It
+    is compared with the window's actual mean delay and with the no-trend
+    forecast, the training mean. One row per group with rows on both sides.
+    """
+    last = mart.select("flight_date").distinct().orderBy(F.col("flight_date").desc()).limit(days)
+    start, end = last.agg(F.min("flight_date"), F.max("flight_date")).collect()[0]
+    if start is None:
+        start = end = EPOCH
+    daily = _daily_means(mart, by, origin=start)
+    line = _line_sums(daily.where(F.col("flight_date") < F.lit(start)), by)
+    mid_x = F.lit((end - start).days / 2.0)
+    forecast = line.select(
+        by,
+        (F.col("mean_y") + F.col("slope") * (mid_x - F.col("mean_x"))).alias("forecast_avg_delay"),
+        F.col("mean_y").alias("baseline_avg_delay"),
+        "history_days",
+    )
+    actual = (
+        daily.where(F.col("flight_date") >= F.lit(start))
+        .groupBy(by)
+        .agg((F.sum(F.col("n") * F.col("y")) / F.sum("n")).alias("actual_avg_delay"), F.sum("n").alias("actual_flights"))
+    )
+    return forecast.join(actual, by).select(
+        by,
+        F.lit(start).alias("holdout_start"),
+        F.lit(end).alias("holdout_end"),
         "history_days",
+        "actual_flights",
+        "actual_avg_delay",
+        "forecast_avg_delay",
+        "baseline_avg_delay",
+        F.abs(F.col("forecast_avg_delay") - F.col("actual_avg_delay")).alias("forecast_abs_error"),
+        F.abs(F.col("baseline_avg_delay") - F.col("actual_avg_delay")).alias("baseline_abs_error"),
     )
