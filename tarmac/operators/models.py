@@ -18,7 +18,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import utc_hour, weekday_label
@@ -182,11 +182,14 @@ def trend_forecast(mart: DataFrame, horizon: int = 7, by: str = "departure_airpo
     """Forecast each group's mean delay over the ``horizon`` days after its last date.
 
     A straight line is fitted to the daily mean delays by least squares,
-    weighted by each day's flights. With only one day of history the forecast
-    is that day's mean.
+    weighted by each day's flights, with days counted from the group's last
+    date (small numbers, so the sums keep their precision). With only one day
+    of history the forecast is that day's mean.
     """
-    line = _line_sums(_daily_means(mart, by), by)
-    future_x = F.unix_date("last_date").cast("double") + F.lit((horizon + 1) / 2.0)
+    daily = _daily_means(mart, by)
+    daily = daily.withColumn("x", F.col("x") - F.max("x").over(Window.partitionBy(by)))
+    line = _line_sums(daily, by)
+    future_x = F.lit((horizon + 1) / 2.0)
     return line.select(
         by,
         F.date_add("last_date", 1).alias("forecast_start"),

@@ -23,6 +23,34 @@ def delay_trend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7)
     return trend_forecast(mart_rows(spark, tables_dir), horizon)
 
 
+_TREND_FIT_SQL = """fit AS (
+  SELECT *, CASE WHEN sw * swxx - swx * swx > 0 THEN (sw * swxy - swx * swy) / (sw * swxx - swx * swx)
+                 ELSE 0.0 END AS slope,
+         swx / sw AS mean_x, swy / sw AS mean_y FROM line)"""
+
+# The forecast over the 7 days after each airport's last date, whose mean day
+# lies 4 days after it.
+DELAY_TREND_FORECAST_SQL = (
+    MART_CTE_SQL
+    + """, daily AS (
+  SELECT departure_airport, flight_date, count(*) AS n, avg(departure_delay) AS y
+  FROM mart WHERE flight_date IS NOT NULL GROUP BY departure_airport, flight_date),
+rel AS (
+  SELECT *, CAST(date_diff('day', max(flight_date) OVER (PARTITION BY departure_airport), flight_date) AS DOUBLE) AS x
+  FROM daily),
+line AS (
+  SELECT departure_airport, sum(n) AS sw, sum(n * x) AS swx, sum(n * y) AS swy, sum(n * x * x) AS swxx,
+         sum(n * x * y) AS swxy, max(flight_date) AS last_date, count(*) AS history_days
+  FROM rel GROUP BY departure_airport),
+"""
+    + _TREND_FIT_SQL
+    + """
+SELECT departure_airport, last_date + 1 AS forecast_start, last_date + 7 AS forecast_end,
+       mean_y + slope * (4.0 - mean_x) AS forecast_avg_delay, slope AS trend_per_day, history_days
+FROM fit"""
+)
+
+
 def delay_trend_forecast_backtest(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """The trend forecast scored per departure airport on the last ``days`` dates, held out.
 
@@ -46,10 +74,9 @@ line AS (
   SELECT departure_airport, sum(n) AS sw, sum(n * x) AS swx, sum(n * y) AS swy, sum(n * x * x) AS swxx,
          sum(n * x * y) AS swxy, count(*) AS history_days
   FROM daily, win WHERE flight_date < win.s GROUP BY departure_airport),
-fit AS (
-  SELECT *, CASE WHEN sw * swxx - swx * swx > 0 THEN (sw * swxy - swx * swy) / (sw * swxx - swx * swx)
-                 ELSE 0.0 END AS slope,
-         swx / sw AS mean_x, swy / sw AS mean_y FROM line),
+"""
+    + _TREND_FIT_SQL
+    + """,
 actual AS (
   SELECT departure_airport, sum(n * y) / sum(n) AS actual_avg_delay, sum(n) AS actual_flights
   FROM daily, win WHERE flight_date >= win.s GROUP BY departure_airport),

@@ -57,6 +57,7 @@ REPORTS = {
     "codeshare_copies": (checks.codeshare_copies, checks.CODESHARE_COPIES_SQL),
     "declared_vs_loaded": (checks.declared_vs_loaded, checks.DECLARED_VS_LOADED_SQL),
     "null_profile_raw": (checks.null_profile_raw, checks.NULL_PROFILE_RAW_SQL),
+    "delay_trend_forecast": (models.delay_trend_forecast, models.DELAY_TREND_FORECAST_SQL),
     "delay_trend_forecast_backtest": (models.delay_trend_forecast_backtest, models.DELAY_TREND_FORECAST_BACKTEST_SQL),
 }
 TABLES = ["raw_flights", "landed_flights", "flight_pages"]
@@ -70,7 +71,7 @@ def test_report_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["delay_by_weekday", "delay_cube", "airline_name_variants", "codeshare_copies", "declared_vs_loaded", "ingest_audit", "key_collision_report",
                                   "late_records_report", "delay_percentiles_by_airline", "top_delayed_routes",
-                                  "delay_trend_forecast_backtest"])
+                                  "delay_trend_forecast", "delay_trend_forecast_backtest"])
 def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
     fn, sql = REPORTS[name]
     assert_same_rows(spark_rows(fn(spark, odd)), duckdb_rows(sql, odd, TABLES), label=name)
