@@ -34,7 +34,7 @@ from tarmac.plans.pipeline import (
 from tarmac.plans.pipeline import daily_run as run_day
 from tarmac.plans.checks import FETCHES_CTE_SQL
 from tarmac.plans.exported import landed_table, latest_ds, pages_table, raw_table
-from tarmac.plans.reports import MART_CTE_SQL
+from tarmac.plans.reports import MART_CTE_SQL, mart_cte_sql
 from tarmac.sources.schemas import RAW_COLUMNS, RAW_KEY, RAW_PARTITION
 from tarmac.sources.tables import (
     new_work_dir,
@@ -383,5 +383,16 @@ def _daily_run_sql() -> str:
 # daily_run for the latest logical date: the mart afterwards.
 DAILY_RUN_SQL = _daily_run_sql()
 
+# mart_incremental_refresh for the latest logical date: the mart of the loaded raw table.
+MART_INCREMENTAL_REFRESH_SQL = mart_cte_sql(f"({LOAD_RAW_SQL})") + "SELECT * FROM mart"
+
+# repair_raw_duplicates: per null-safe key, the largest whole row in column order (NULL fields lowest).
+REPAIR_RAW_DUPLICATES_SQL = f"""SELECT {_RAW_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY {", ".join(RAW_KEY)}
+    ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in RAW_COLUMNS if c not in RAW_KEY)}) AS pos
+  FROM raw_flights)
+WHERE pos = 1"""
+
 # restart_daily_run for the latest logical date: the raw table afterwards.
 RESTART_DAILY_RUN_SQL = _daily_raw_sql(f"ds = {_LATEST_DS_SQL}") + "SELECT * FROM merged"

@@ -41,8 +41,9 @@ def mart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DOMESTIC_CODES_SQL = ", ".join(f"'{c}'" for c in DOMESTIC_CODES)
 
-# The mart rows derived from raw_flights, as a common table expression.
-MART_CTE_SQL = f"""WITH mart AS (
+def mart_cte_sql(source: str = "raw_flights") -> str:
+    """The mart rows derived from ``source`` (a table name or a parenthesised query), as a common table expression."""
+    return f"""WITH mart AS (
   SELECT flight_date, departure_airport, departure_scheduled, departure_actual,
          CASE WHEN departure_delay IS NULL OR isnan(departure_delay) THEN 0.0
               ELSE departure_delay END AS departure_delay,
@@ -51,9 +52,12 @@ MART_CTE_SQL = f"""WITH mart AS (
          CAST(isodow(flight_date) AS VARCHAR) || '_' || dayname(flight_date) AS weekday,
          CASE WHEN arrival_iata IN ({DOMESTIC_CODES_SQL}) THEN 'Kazakhstan'
               ELSE 'International' END AS flight_destination_type
-  FROM raw_flights)
+  FROM {source})
 """
 
+
+MART_CTE_SQL = mart_cte_sql()
+
 _MEASURES_SQL = """CAST(count(*) AS BIGINT) AS flights,
        CAST(count_if(departure_delay > 0) AS BIGINT) AS delayed_flights,
        sum(departure_delay) AS total_delay,

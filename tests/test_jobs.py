@@ -23,6 +23,8 @@ JOBS = {
     "rebuild_raw_from_landing": (jobs.rebuild_raw_from_landing, jobs.REBUILD_RAW_FROM_LANDING_SQL),
     "validate_landing": (jobs.validate_landing, jobs.VALIDATE_LANDING_SQL),
     "merge_change_summary": (jobs.merge_change_summary, jobs.MERGE_CHANGE_SUMMARY_SQL),
+    "mart_incremental_refresh": (jobs.mart_incremental_refresh, jobs.MART_INCREMENTAL_REFRESH_SQL),
+    "repair_raw_duplicates": (jobs.repair_raw_duplicates, jobs.REPAIR_RAW_DUPLICATES_SQL),
 }
 
 
@@ -32,7 +34,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(spark_rows(fn(spark, sf001)), duckdb_rows(sql, sf001, TABLES), label=name)
 
 
-@pytest.mark.parametrize("name", ["load_raw", "daily_run", "validate_landing", "merge_change_summary"])
+@pytest.mark.parametrize("name", ["load_raw", "daily_run", "validate_landing", "merge_change_summary",
+                                  "mart_incremental_refresh", "repair_raw_duplicates"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     fn, sql = JOBS[name]
     assert_same_rows(spark_rows(fn(spark, odd)), duckdb_rows(sql, odd, TABLES), label=name)
