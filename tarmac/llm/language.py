@@ -25,7 +25,7 @@ SAMPLE = 3000
 BUCKETS, WIDTH = 1 << 16, 16
 UNKNOWN = "und"
 #: The share of texts of known languages that a rejection may cost, and the highest confidence that it may ask for.
-REJECTED, MOST_ASKED = 0.001, 0.5
+REJECTED, MOST_ASKED = 0.001, 0.35
 
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 _LETTER = re.compile(r"[^\W\d_]")
