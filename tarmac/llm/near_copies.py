@@ -4,8 +4,8 @@ Two permutations make the whole signature: the first deals a text's shingles to
 second ranks the places, and turning it by one place gives the next coordinate. Texts with
 equal sets are one node from the start. In every bucket of a band each node is first compared with the bucket's
 hub, the node that shares most buckets with others, instead of with all; that settles groups of
-copies of any size in one row per member. Only nodes of a bucket that are still in different components
-are then compared with each other, so no link between components is missed.
+copies of any size in one row per member. Nodes of a hub that are still in different components are then compared with
+each other, unless counts alone show that they differ too much, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -74,19 +74,44 @@ def _shingle_sets(width: int):
     return sets
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough, compared in full."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_shingle_sets(width), "id long, shingles array<long>").checkpoint()
-    common = F.size(F.array_intersect("shingles", "others"))
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their shingle sets and the number of shingles that both have."""
     return (
-        pairs.join(sets.select(F.col("id").alias("a"), "shingles"), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("others")), "b")
-        .where(100 * common >= percent * (F.size("shingles") + F.size("others") - common))
-        .select("a", "b")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
     )
 
 
+def _similar(percent: int, a, b, common):
+    return 100 * common >= percent * (a + b - common)
+
+
+def _across(compared: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one hub's nodes that are in different components and may still be similar.
+
+    `compared` has every node (a) with its hub (b), their sizes and common shingles. Two nodes differ at least in the
+    shingles that one of them has alone in the hub's whole group, and in how many of the hub's shingles they lack. If
+    that is too much for the similarity asked for, the pair is ruled out without being formed.
+    """
+    part = parts.select(F.col("id").alias("a"), F.col("component").alias("part"))
+    hub_part = parts.select(F.col("id").alias("b"), F.col("component").alias("hub_part"))
+    placed = compared.join(part, "a", "left").join(hub_part, "b", "left").select(
+        "a", "b", "size_a", (F.col("size_b") - F.col("common")).alias("lacks"),
+        F.coalesce("part", "a").alias("part"), F.coalesce("hub_part", "b").alias("hub_part"),
+    ).checkpoint()
+    stray = F.col("part") != F.col("hub_part")
+    unsettled = placed.groupBy("b").agg(F.count(F.lit(1)).alias("nodes"), F.max(stray).alias("stray")).where("nodes > 1 AND stray").select("b")
+    placed = placed.join(unsettled, "b").checkpoint()
+    added = _with_sets(placed.select("a", "b"), sets).select("a", "b", F.explode(F.array_except("of_a", "of_b")).alias("shingle"))
+    alone = added.groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("nodes"), F.min("a").alias("a")).where("nodes = 1").groupBy("b", "a").agg(F.count(F.lit(1)).alias("alone"))
+    nodes = placed.join(alone, ["a", "b"], "left").fillna(0, ["alone"]).checkpoint()
+    one = nodes.where(stray).select("b", *(F.col(c).alias(f"its_{c}") for c in ("a", "size_a", "lacks", "part", "alone")))
+    differ = F.col("alone") + F.col("its_alone") + F.abs(F.col("lacks") - F.col("its_lacks"))
+    possible = differ * (100 + percent) <= (F.col("size_a") + F.col("its_size_a")) * (100 - percent)
+    return nodes.join(one, "b").where((F.col("part") != F.col("its_part")) & possible).select(F.least("a", "its_a").alias("a"), F.greatest("a", "its_a").alias("b")).distinct()
+
+
 def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -105,23 +130,13 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     shared = spread.join(crowded, "bucket").checkpoint()
     reach = shared.groupBy("node").agg(F.sum("crowd").alias("reach"))
     hubs = shared.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", -F.col("node"))).alias("top")).select("bucket", (-F.col("top.col2")).alias("hub"))
-    tried = shared.join(hubs, "bucket").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct().checkpoint()
-    links = _similar(tried, docs, width, percent).checkpoint()
-
-    parts = connected(links)
-    placed = shared.join(parts, shared["node"] == parts["id"], "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("part")).checkpoint()
-    # Of a bucket's nodes, those outside its largest part meet all nodes of other parts.
-    sizes = placed.groupBy("bucket", "part").count()
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "part")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1").select("bucket", F.col("top.part").alias("main"))
-    open_ = placed.join(main, "bucket").checkpoint()
-    minor = open_.where("part <> main").select("bucket", F.col("node").alias("one"), F.col("part").alias("its_part"), F.col("n_shingles").alias("its_size"))
-    near_size = F.least("n_shingles", "its_size") * 100 >= F.greatest("n_shingles", "its_size") * percent
-    rest = (
-        open_.join(minor, "bucket").where((F.col("part") != F.col("its_part")) & near_size)
-        .select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti").checkpoint()
-    )
-    parts = connected(links.union(_similar(rest, docs, width, percent)))
+    tried = shared.join(hubs, "bucket").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
+    needed = tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_shingle_sets(width), "id long, shingles array<long>").dropDuplicates(["id"]).checkpoint()
+    compared = _with_sets(tried, sets).select("a", "b", F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"), "common").checkpoint()
+    links = compared.where(_similar(percent, F.col("size_a"), F.col("size_b"), F.col("common"))).select("a", "b")
+    rest = _with_sets(_across(compared, connected(links), sets, percent), sets)
+    parts = connected(links.union(rest.where(_similar(percent, F.size("of_a"), F.size("of_b"), F.col("common"))).select("a", "b")))
     roots = nodes.join(parts, nodes["node"] == parts["id"], "left").select("set_key", F.coalesce("component", "node").alias("root")).checkpoint()
     found = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(roots, "set_key", "left")
     root = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
