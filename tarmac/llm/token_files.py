@@ -9,35 +9,59 @@ and how many ids come before the block in its part of the order. `parts` has how
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import huffman
 from tarmac.llm.recent import Recent
 from tarmac.llm.tables import read, shared_folder
-from tarmac.llm.token_automaton import tokenizer_file
+from tarmac.llm.token_automaton import byte_of_character, tokenizer_file
 
 BLOCK_IDS = 1 << 20
 END = 1
+#: Texts that are in NFC as they are, and have one lower-case form.
+LATIN = re.compile(r"[\x00-\u024f]*")
+#: How the lower-case vocabulary splits a text into words.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _BLOCK = "part int, before long, doc_ids array<long>, lengths array<long>, marks binary, payload binary"
 
 
+def run_encoder(path: str):
+    """A function from a text without spaces to its ids as bytes, for vocabularies of lower-case words in NFC.
+
+    A Latin text is cut into words as the tokenizer cuts it, and the library's model encodes each new word once. Others, and
+    those that may hold added tokens, go through the whole tokenizer.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    model = tokenizer.model
+    characters = {b: c for c, b in byte_of_character().items()}
+    packed = lambda ids: np.array(ids, "<u4").tobytes()
+    word = Recent(lambda text: packed([t.id for t in model.tokenize("".join(map(characters.__getitem__, text.encode())))]))
+
+    def encode(run: str) -> bytes:
+        if "<|" in run or not LATIN.fullmatch(run):
+            return packed(tokenizer.encode(run, add_special_tokens=False).ids)
+        return b"".join(map(word.__getitem__, WORDS.findall(run.lower())))
+
+    return encode
+
+
 def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         end = np.array([end_id], "<u4").tobytes()
-        # This vocabulary drops white space, so what stands between spaces is encoded on its own, once.
-        known = Recent(lambda run: np.array(tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes())
+        known = Recent(run_encoder(path))  # white space is dropped, so what stands between spaces is encoded on its own
         for batch in batches:
             ids = [b"".join(map(known.__getitem__, (text.as_py() or "").split(" "))) + end for text in batch.column(1)]
             packed = [pa.compress(x, "zstd", asbytes=True) for x in ids]
