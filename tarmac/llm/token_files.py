@@ -26,15 +26,17 @@ from tarmac.llm.token_automaton import byte_of_character, tokenizer_file
 
 BLOCK_IDS = 1 << 20
 END = 1
-#: Texts that are in NFC as they are, and have one lower-case form.
-LATIN = re.compile(r"[\x00-\u024f]*")
+#: Words kept per generation; frequent ones stay.
+KNOWN = 350_000
+#: Texts that are in NFC as they are, and have one lower-case form; Python alone takes the characters 28 to 31 for white space.
+LATIN = re.compile(r"[\x00-\x1b\x20-\u024f]*")
 #: How the lower-case vocabulary splits a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _BLOCK = "part int, before long, doc_ids array<long>, lengths array<long>, marks binary, payload binary"
 
 
-def run_encoder(path: str):
-    """A function from a text without spaces to its ids as bytes, for vocabularies of lower-case words in NFC.
+def text_encoder(path: str):
+    """A function from a text to its ids as bytes, for vocabularies of lower-case words without white space.
 
     A Latin text is cut into words as the tokenizer cuts it, and the library's model encodes each new word once. Others, and
     those that may hold added tokens, go through the whole tokenizer.
@@ -48,22 +50,22 @@ def run_encoder(path: str):
     model = tokenizer.model
     characters = {b: c for c, b in byte_of_character().items()}
     packed = lambda ids: np.array(ids, "<u4").tobytes()
-    word = Recent(lambda text: packed([t.id for t in model.tokenize("".join(map(characters.__getitem__, text.encode())))]))
+    word = Recent(lambda text: packed([t.id for t in model.tokenize("".join(map(characters.__getitem__, text.encode())))]), KNOWN)
+    run = Recent(lambda text: b"".join(map(word.__getitem__, WORDS.findall(text))), KNOWN)
 
-    def encode(run: str) -> bytes:
-        if "<|" in run or not LATIN.fullmatch(run):
-            return packed(tokenizer.encode(run, add_special_tokens=False).ids)
-        return b"".join(map(word.__getitem__, WORDS.findall(run.lower())))
+    def encode(text: str) -> bytes:
+        if "<|" in text or not LATIN.fullmatch(text):
+            return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(run.__getitem__, text.lower().split()))
 
     return encode
 
 
 def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
-        known = Recent(run_encoder(path))  # white space is dropped, so what stands between spaces is encoded on its own
+        end, encode = np.array([end_id], "<u4").tobytes(), text_encoder(path)
         for batch in batches:
-            ids = [b"".join(map(known.__getitem__, (text.as_py() or "").split(" "))) + end for text in batch.column(1)]
+            ids = [encode(text.as_py() or "") + end for text in batch.column(1)]
             packed = [pa.compress(x, "zstd", asbytes=True) for x in ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "packed"])
 
