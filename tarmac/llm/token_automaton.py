@@ -26,8 +26,8 @@ from tarmac.llm.tables import read
 
 #: How byte-level vocabularies split a text before any merge.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Spaces that may belong to a longer run of white space.
-JOINED_SPACE = re.compile(r" \s")
+#: White space that does not stand alone between two words.
+JOINED_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 FOLLOWS_KEPT = 1 << 20
 
 
@@ -67,6 +67,7 @@ class TokenAutomaton:
             self.merged.setdefault((u, v), turn)
         self.last_turn = len(spec["model"]["merges"])
         self.follows: dict[tuple[int, int], bool] = {}
+        self.known = Recent(lambda word: self.encode_word(word.encode()))
 
     def _spell(self, token: int) -> None:
         node = 0
@@ -135,7 +136,7 @@ class TokenAutomaton:
                 ids.append(self.added[part])
             else:
                 for word in WORDS.findall(part):
-                    ids += self.encode_word(word.encode())
+                    ids += self.known[word]
         return ids
 
     def decode(self, ids) -> str:
@@ -151,7 +152,8 @@ def _encoder(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = automaton(path)
         packed = lambda text: np.array(tokens.encode(text), np.int32).tobytes()
-        spaced = Recent(lambda run: packed(" " + run))  # what follows a single space is encoded on its own
+        # Single spaces and line ends are borders between words, so what stands between them is encoded on its own.
+        first, spaced, line_end = Recent(packed), Recent(lambda run: packed(" " + run)), packed("\n")
         for batch in batches:
             ids, ends = [], [0]
             for text in batch.column(1):
@@ -159,8 +161,8 @@ def _encoder(path: str):
                 if JOINED_SPACE.search(text):
                     found = packed(text)
                 else:
-                    first, *runs = text.split(" ")
-                    found = packed(first) + b"".join(map(spaced.__getitem__, runs))
+                    lines = (line.split(" ") for line in text.split("\n"))
+                    found = line_end.join([first[runs[0]] + b"".join(map(spaced.__getitem__, runs[1:])) for runs in lines])
                 ids.append(found)
                 ends.append(ends[-1] + len(found) // 4)
             lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -173,7 +175,8 @@ def _decoder(path: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = automaton(path)
         for batch in batches:
-            texts = [tokens.decode(ids.values.to_pylist() if ids.values is not None else []) for ids in batch.column(1)]
+            values, ends = batch.column(1).values.to_numpy().tolist(), batch.column(1).offsets.to_pylist()
+            texts = [tokens.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
 
     return decode
