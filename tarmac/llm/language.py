@@ -69,7 +69,7 @@ def train(texts: list[bytes], languages: list[str], rounds: int = 6, seed: int =
     fitted = np.arange(len(texts)) % 4 != 3
     embeddings = rng.normal(0, 0.1, (BUCKETS, WIDTH))
     output = np.zeros((WIDTH, len(names)))
-    runs = [subwords([x])[0] for x in texts]
+    runs = [subwords([x])[0].astype(np.uint16) for x in texts]
     rows = np.flatnonzero(fitted)
     for turn in range(rounds):
         pace = 0.5 * (1 - turn / rounds)
