@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import (
     clean_delay,
     date_text,
-    is_digits,
     parse_date,
     parse_instant,
     parse_number,
@@ -64,7 +63,7 @@ def value_checks() -> dict[str, Column]:
     checks = {
         "flight_date": F.col("flight_date").isNotNull()
         & parse_date("flight_date").isNull(),
-        "flight__number": F.col("flight__number").isNotNull() & ~is_digits("flight__number"),
+        "flight__number": F.col("flight__number").isNotNull() & parse_number("flight__number").isNull(),
     }
     for c in INSTANT_FIELDS:
         checks[c] = F.col(c).isNotNull() & parse_instant(c).isNull()

@@ -14,6 +14,8 @@ explode the winning pages.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -137,34 +139,20 @@ def flat_columns(col: Column, schema: StructType = RECORD_SCHEMA, prefix: str =
     return out
 
 
-# Most winners (one row per airport-day) that are shipped whole to every task;
-# with more, the winning pages are found through a shuffle on page_id instead.
-BROADCAST_WINNERS_MAX = 1_000_000
+def winning_pages(index: DataFrame, winners: DataFrame) -> DataFrame:
+    """Ids of the pages to land: one copy of every page of a winning fetch, up to its cutoff."""
+    chosen = winners.select("fetch_id", "cutoff")
+    return index.join(chosen, "fetch_id").where(F.col("page_offset") <= F.col("cutoff")).select("page_id")
 
 
-def landed_records(pages: DataFrame, winners: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """Flat records of the winning fetches, one row per data element.
+def landed_records(pages: DataFrame, page_ids: DataFrame) -> DataFrame:
+    """Flat records of the listed pages, one row per data element.
 
-    Without ``index``, ``winners`` (one row per airport-day: ``fetch_id``,
-    ``cutoff``) is broadcast and the pages are filtered where they are read:
-    only the winning fetches' pages up to their cutoff go further, and saved
-    copies of a page (same fetch and offset, identical) are reduced to one.
-    With ``index`` (the pages' ``page_index``), the winners are too many to
-    broadcast: the copy to land of every winning page is picked from the
-    index, and the pages are semi-joined with those ids, a shuffle on a
-    unique key. ``ingest_seq = page_offset + position``; NULL data holds no
-    records.
+    ``ingest_seq = page_offset + position``; NULL data holds no records. The pages are semi-joined with
+    the ids. Ids read from a written table have a known size, so Spark sends them to the pages when
+    they are small and record arrays stay where they are read.
     """
-    chosen = winners.select("fetch_id", "cutoff")
-    if index is None:
-        kept = (
-            pages.join(F.broadcast(chosen), "fetch_id")
-            .where(F.col("page_offset") <= F.col("cutoff"))
-            .dropDuplicates(["fetch_id", "page_offset"])
-        )
-    else:
-        ids = index.join(chosen, "fetch_id").where(F.col("page_offset") <= F.col("cutoff")).select("page_id")
-        kept = pages.join(ids, "page_id", "left_semi")
+    kept = pages.join(page_ids, "page_id", "left_semi")
     exploded = kept.select("origin", "ds", "page_offset", F.posexplode("data").alias("_pos", "_rec"))
     return exploded.select(
         "origin",
@@ -174,14 +162,13 @@ def landed_records(pages: DataFrame, winners: DataFrame, index: DataFrame | None
     )
 
 
-def winning_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def winning_records(pages: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """The winners of every airport-day in ``pages`` and the flat records of their pages.
 
-    The winners (``origin``, ``ds``, ``fetch_id``, ``cutoff``) are
-    checkpointed and counted once; their number picks how the records are
-    found (see ``landed_records``).
+    Winners have ``origin``, ``ds``, ``fetch_id`` and ``cutoff``. The ids of their pages are written to a new folder in ``work_dir``.
     """
     index = page_index(pages)
     winners = winning_fetches(fetch_status(index)).select("origin", "ds", "fetch_id", "cutoff").checkpoint()
-    many = winners.count() > BROADCAST_WINNERS_MAX
-    return winners, landed_records(pages, winners, index if many else None)
+    ids_dir = f"{work_dir}/_winning_pages/{uuid.uuid4().hex}"
+    winning_pages(index, winners).write.parquet(ids_dir)
+    return winners, landed_records(pages, pages.sparkSession.read.schema("page_id LONG").parquet(ids_dir))

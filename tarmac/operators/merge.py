@@ -63,13 +63,11 @@ def change_summary(target: DataFrame, batch: DataFrame, keys=RAW_KEY, by=("origi
     row in any column (NULLs equal).
     """
     columns = target.columns
-    t = target.select(*columns, F.lit(True).alias("_in_target")).alias("t")
-    b = batch.alias("b")
-    joined = b.join(t, key_condition("b", "t", keys, True), "left")
-    matched = F.col("t._in_target").isNotNull()
+    b, t = batch.alias("b"), target.alias("t")
     same = reduce(lambda x, y: x & y, [F.col(f"b.{c}").eqNullSafe(F.col(f"t.{c}")) for c in columns])
-    return joined.groupBy(*[F.col(f"b.{c}").alias(c) for c in by]).agg(
-        F.count_if(~matched).alias("inserted"),
-        F.count_if(matched).alias("matched"),
-        F.count_if(matched & ~same).alias("changed"),
-    )
+    place = [F.col(f"b.{c}").alias(c) for c in by]
+    # The day's batch is the small side of both joins; a much repeated key enters the second one once.
+    found = t.join(b, key_condition("t", "b", keys, True)).select(*place, F.lit(0).alias("new"), F.lit(1).alias("hit"), (~same).cast("int").alias("differs"))
+    known = t.select(*keys).distinct()
+    new = b.join(known.alias("k"), key_condition("b", "k", keys, True), "left_anti").select(*place, F.lit(1).alias("new"), F.lit(0).alias("hit"), F.lit(0).alias("differs"))
+    return found.unionByName(new).groupBy(*by).agg(F.sum("new").alias("inserted"), F.sum("hit").alias("matched"), F.sum("differs").alias("changed"))

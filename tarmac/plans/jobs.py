@@ -30,6 +30,7 @@ from tarmac.plans.pipeline import (
     rebuild_raw,
     refresh_mart,
     refresh_mart_partitions,
+    replace_raw_partitions,
 )
 from tarmac.plans.pipeline import daily_run as run_day
 from tarmac.plans.checks import FETCHES_CTE_SQL
@@ -42,7 +43,6 @@ from tarmac.sources.tables import (
     read_landing,
     read_mart,
     read_raw,
-    write_raw_partitions,
 )
 
 
@@ -220,7 +220,7 @@ def repair_raw_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     if parts:
         affected = read_raw(spark, layout.raw).where(partition_filter(parts))
-        write_raw_partitions(one_row_per_key(affected).checkpoint(), layout.raw)
+        replace_raw_partitions(spark, one_row_per_key(affected).checkpoint(), layout.raw, parts)
     return read_raw(spark, layout.raw)
 
 

@@ -27,6 +27,7 @@ from tarmac.operators.mart import build_mart
 from tarmac.operators.merge import upsert
 from tarmac.sources.schemas import LANDED_SCHEMA, RAW_COLUMNS, RAW_PARTITION
 from tarmac.sources.tables import (
+    clear_partitions,
     ensure_raw,
     partition_filter,
     read_landing,
@@ -131,7 +132,7 @@ def land(pages: DataFrame, layout: Layout, origins=None, dss=None, fmt: str = "j
     the record arrays are then read once, for the winning pages only.
     Returns the airport-days that have a complete fetch (``origin``, ``ds``).
     """
-    winners, records = winning_records(restrict(pages, origins, dss))
+    winners, records = winning_records(restrict(pages, origins, dss), layout.root)
     if not winners.isEmpty():
         write_landing(records, layout.landing, fmt)
     return winners.select("origin", "ds")
@@ -225,6 +226,7 @@ def load_days(
     if not null_safe and len(days) > 1:
         raise ValueError("plain-equality upserts must be applied one date at a time")
     run_id = run_id or uuid.uuid4().hex[:12]
+    finish_pending(spark, layout)
     landing = days_landing(landing, days)
     facts = day_facts(landing) if facts is None else facts
     failure = first_failure(facts, days)
@@ -232,28 +234,38 @@ def load_days(
     parts: list[tuple] = []
     if good:
         ensure_raw(spark, layout.raw)
-        parts = touched_partitions(facts, good)
-        if parts:
-            parts = sorted(
-                set(parts) | set(misplaced_partitions(spark, layout, parts)),
-                key=lambda p: (p[0], p[1] is None, p[1] or dt.date.min),
-            )
-            rows = typed(for_date(days_landing(landing, good)))
-            batch = keep_last(rows, order=("ds", "ingest_seq")).select(*RAW_COLUMNS)
-            target = read_raw(spark, layout.raw).where(partition_filter(parts))
-            merged = upsert(target, batch, null_safe=null_safe)
-            stage = layout.stage(max(good), run_id)
-            write_raw_full(merged, stage)
-            record_days(spark, layout, run_id, good, "load-staged", parts, stage)
-            publish(spark, layout, stage)
-            record_days(spark, layout, run_id, good, "load-published", parts, stage)
-        else:
-            record_days(spark, layout, run_id, good, "load-published", parts, None)
+        parts, stage = stage_days(spark, landing, layout, good, facts, run_id, null_safe)
+        if stage:
+            publish(spark, layout, stage, parts)
+        record_days(spark, layout, run_id, good, "load-published", parts, stage)
     if failure is not None:
         raise LoadError(failure[1])
     return parts
 
 
+def stage_days(
+    spark: SparkSession, landing: DataFrame, layout: Layout, days: dict, facts: list, run_id: str, null_safe: bool = True
+) -> tuple[list[tuple], str | None]:
+    """Merge the listed dates with the raw partitions they touch, in a stage folder that the journal names.
+
+    Returns the partitions read and the folder; no folder if the dates hold no batch rows.
+    """
+    parts = touched_partitions(facts, days)
+    if not parts:
+        return parts, None
+    parts = sorted(
+        set(parts) | set(misplaced_partitions(spark, layout, parts)),
+        key=lambda p: (p[0], p[1] is None, p[1] or dt.date.min),
+    )
+    rows = typed(for_date(days_landing(landing, days)))
+    batch = keep_last(rows, order=("ds", "ingest_seq")).select(*RAW_COLUMNS)
+    target = read_raw(spark, layout.raw).where(partition_filter(parts))
+    stage = layout.stage(max(days), run_id)
+    write_raw_full(upsert(target, batch, null_safe=null_safe), stage)
+    record_days(spark, layout, run_id, days, "load-staged", parts, stage)
+    return parts, stage
+
+
 def record_days(spark, layout, run_id, days, step, parts, stage) -> None:
     rows = [
         (run_id, d, step, sorted(o), [{"origin": a, "sched_date": b} for a, b in parts], stage,
@@ -285,9 +297,16 @@ def load(
     return load_days(spark, landing, layout, {ds: set(origins)}, null_safe, run_id, facts)
 
 
-def publish(spark: SparkSession, layout: Layout, stage: str) -> None:
-    """Copy a staged set of merged partitions over the raw table's partitions."""
-    write_raw_partitions(read_raw(spark, stage), layout.raw)
+def publish(spark: SparkSession, layout: Layout, stage: str, parts: list[tuple]) -> None:
+    """Put a stage's merged partitions in place of the raw partitions ``parts`` it was made from."""
+    replace_raw_partitions(spark, read_raw(spark, stage), layout.raw, parts)
+
+
+def replace_raw_partitions(spark: SparkSession, rows: DataFrame, raw_dir: str, parts: list[tuple]) -> None:
+    """Write ``rows`` over their raw partitions and clear those of ``parts`` that no row is left in."""
+    filled = {tuple(r) for r in rows.select(*RAW_PARTITION).distinct().collect()}
+    write_raw_partitions(rows, raw_dir)
+    clear_partitions(spark, raw_dir, [p for p in parts if tuple(p) not in filled])
 
 
 # ------------------------------------------------------------------ mart
@@ -412,22 +431,33 @@ def daily_run(
     return parts
 
 
+def pending_loads(spark: SparkSession, layout: Layout) -> list:
+    """Journal records of loads that were staged but not published, one per run and date, oldest first."""
+    steps = journal(spark, layout)
+    published = steps.where(F.col("step") == "load-published").select("run_id")
+    return steps.where(F.col("step") == "load-staged").join(published, "run_id", "left_anti").orderBy("written_at").collect()
+
+
+def finish_pending(spark: SparkSession, layout: Layout) -> dict[tuple, list[tuple]]:
+    """Publish what an earlier load staged before it stopped.
+
+    Every load does this first, so a stage is never older than the raw table it goes into. Returns the
+    raw partitions written by logical date and origins.
+    """
+    done, runs = {}, {}
+    for r in pending_loads(spark, layout):
+        parts = [(p.origin, p.sched_date) for p in r.partitions]
+        runs.setdefault(r.run_id, (r.stage, parts, {}))[2][r.ds] = set(r.origins)
+        done[r.ds, frozenset(r.origins)] = parts
+    for run_id, (stage, parts, days) in runs.items():
+        publish(spark, layout, stage, parts)
+        record_days(spark, layout, run_id, days, "load-published", parts, stage)
+    return done
+
+
 def resume_pending(spark: SparkSession, layout: Layout, ds: dt.date, origins) -> list[tuple] | None:
-    """Publish a load of ``ds`` that was staged but not published; None if there is none."""
-    staged, published = {}, set()
-    for r in steps_for(spark, layout, ds):
-        if r.step == "load-staged" and set(r.origins) == set(origins):
-            staged[r.run_id] = r
-        elif r.step == "load-published":
-            published.add(r.run_id)
-    pending = [r for run, r in staged.items() if run not in published]
-    if not pending:
-        return None
-    last = pending[-1]
-    publish(spark, layout, last.stage)
-    parts = [(p.origin, p.sched_date) for p in last.partitions]
-    record_step(spark, layout, last.run_id, ds, "load-published", origins, parts, last.stage)
-    return parts
+    """Finish stopped loads; the partitions written if one of them was this date's for these origins, else None."""
+    return finish_pending(spark, layout).get((ds, frozenset(origins)))
 
 
 def backfill(
@@ -443,19 +473,19 @@ def backfill(
     """Land and load every date from ``first`` to ``last`` as ascending daily runs would.
 
     All airport-days are landed in one job; the dates are then merged in
-    ascending order (later dates win) and published together. Dates the
-    journal shows as published are skipped, so a stopped backfill resumes
-    after the last finished date. A date where no requested origin has pages
+    ascending order (later dates win) and published together. Airport-days
+    that the journal shows as published are skipped, so a stopped backfill resumes
+    after the last finished one. A date where no requested origin has pages
     or landed rows is skipped; a date that cannot load stops the job after the
     dates before it are published. The mart is rebuilt once at the end.
     Returns the dates loaded by this call.
     """
-    done = {
-        r[0]
-        for r in journal(spark, layout).where(F.col("step") == "load-published").select("ds").distinct().collect()
-    }
+    finish_pending(spark, layout)
+    published = journal(spark, layout).where(F.col("step") == "load-published")
+    done = {tuple(r) for r in published.select("ds", F.explode("origins")).distinct().collect()}
     present = available_days(pages, landed, origins)
-    days = {d: o for d, o in present.items() if first <= d <= last and d not in done}
+    asked = {d: set(origins) if origins is not None else found for d, found in present.items() if first <= d <= last}
+    days = {d: left for d, wanted in asked.items() if (left := {o for o in wanted if (d, o) not in done})}
     if days:
         landing = combined_landing(spark, pages, landed, layout, days, fmt)
         try:

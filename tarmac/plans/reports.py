@@ -27,7 +27,7 @@ from tarmac.operators.reports import (
     top_groups,
     top_n_per_group,
 )
-from tarmac.sources.schemas import RAW_SCHEMA
+from tarmac.sources.schemas import RAW_COLUMNS, RAW_SCHEMA
 from tarmac.sources.tables import read_parquet, table_path
 
 
@@ -550,10 +550,12 @@ def stratified_sample_by_origin(
 ) -> DataFrame:
     """Each raw row kept independently with probability ``fraction`` (the same for every origin).
 
-    Bernoulli sampling in every scan task; no shuffle. The same seed and the
-    same input files give the same rows.
+    Whether a row is kept follows from a hash of the seed, its file and its place there; no
+    shuffle. The same seed and input files give the same rows however the files are split.
     """
-    return raw_table(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    kept = F.pmod(place, F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30)))
+    return read_parquet(spark, table_path(tables_dir, "raw_flights"), RAW_SCHEMA).where(kept).select(*RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- raw-history reports

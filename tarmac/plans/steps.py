@@ -14,13 +14,12 @@ from tarmac.functions.columns import DOMESTIC_CODES, destination_type, fill_dela
 from tarmac.operators.batch import for_date, keep_last, nan_to_null, normalize_names, select_columns, typed
 from tarmac.operators.fetches import flat_columns, winning_records
 from tarmac.operators.mart import build_mart
-from tarmac.operators.merge import union_all
 from tarmac.plans.exported import landed_table, latest_ds, pages_table, raw_table
 from tarmac.plans.jobs import _typed_sql, new_layout
 from tarmac.plans.pipeline import bootstrap_raw, day_facts, first_failure, land
 from tarmac.plans.reports import DOMESTIC_CODES_SQL, MART_CTE_SQL
 from tarmac.sources.schemas import LOAD_FIELDS, RAW_COLUMNS
-from tarmac.sources.tables import ensure_raw, read_landing, read_raw
+from tarmac.sources.tables import ensure_raw, new_work_dir, read_landing, read_raw
 
 _KEY = ["origin", "flight_date", "departure_scheduled", "arrival_airport"]
 _KEY_SQL = ", ".join(_KEY)
@@ -28,7 +27,7 @@ _KEY_SQL = ", ".join(_KEY)
 
 def page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of each airport-day's winning fetch, in arrival order, every leaf flattened."""
-    return winning_records(pages_table(spark, tables_dir))[1]
+    return winning_records(pages_table(spark, tables_dir), new_work_dir(spark, "page-scan"))[1]
 
 
 def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,16 +160,13 @@ def mart_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 MART_PROJECTION_SQL = MART_CTE_SQL + "SELECT * FROM mart"
 
 
-def union_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mart rows built per departure airport and concatenated, duplicates kept.
+def union_origins(spark: SparkSession, tables_dir: str, origins=None) -> DataFrame:
+    """Mart rows of the requested departure airports (default: all), duplicates kept.
 
-    Equal to ``mart_projection``: the partitioned raw table makes the
-    per-airport split a folder filter, and the union a plain concatenation.
+    The airports live in one table, so one scan with a filter gives what concatenating a mart per airport would.
     """
     raw = raw_table(spark, tables_dir)
-    origins = sorted(r[0] for r in raw.select("origin").distinct().collect())
-    frames = [build_mart(raw.where(F.col("origin") == F.lit(o))) for o in origins]
-    return union_all(frames) if frames else build_mart(raw)
+    return build_mart(raw if origins is None else raw.where(F.col("origin").isin(sorted(origins))))
 
 
 UNION_ORIGINS_SQL = MART_PROJECTION_SQL

@@ -17,6 +17,7 @@ DataFrame are replaced; all others stay.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -171,6 +172,27 @@ def write_raw_partitions(rows: DataFrame, raw_dir: str) -> None:
     )
 
 
+def clear_partitions(
+    spark: SparkSession, table_dir: str, partitions, columns: tuple[str, ...] = RAW_PARTITION, fmt: str = "parquet"
+) -> None:
+    """Leave the listed partitions without rows, where they exist.
+
+    A dynamic overwrite replaces only partitions that the new rows fall into, so one whose last row
+    has moved away is overwritten here by an empty file.
+    """
+    for values in partitions:
+        names = (
+            f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else quote(str(v), safe=' ')}" for c, v in zip(columns, values)
+        )
+        folder = "/".join([table_dir, *names])
+        if table_exists(spark, folder):
+            spark.createDataFrame([], "ingest_seq LONG" if fmt == "json" else _without(RAW_SCHEMA, columns)).write.mode("overwrite").format(fmt).save(folder)
+
+
+def _without(schema: StructType, columns) -> StructType:
+    return StructType([f for f in schema.fields if f.name not in columns])
+
+
 def write_raw_full(rows: DataFrame, raw_dir: str) -> None:
     """Write a whole raw table to a new path."""
     (

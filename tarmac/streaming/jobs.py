@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -21,10 +22,10 @@ from pyspark.sql.types import StructType
 
 from tarmac.functions.columns import fill_delay, weekday_label
 from tarmac.operators.audit import ingest_audit
-from tarmac.operators.fetches import fetch_status, landed_records, page_index, page_records, winning_fetches
+from tarmac.operators.fetches import fetch_status, landed_records, page_index, page_records, winning_fetches, winning_pages
 from tarmac.plans.pipeline import Layout, load_days
 from tarmac.sources.schemas import DT, L, LANDED_SCHEMA, PAGE_SCHEMA, RAW_PARTITION, S, TS, struct
-from tarmac.sources.tables import partition_filter, read_raw, write_landing
+from tarmac.sources.tables import clear_partitions, partition_filter, read_raw, write_landing
 from tarmac.streaming.stores import append, read_store, run_to_end, stream_source
 
 # Light summary of a page: everything the audit needs, without the records.
@@ -84,7 +85,11 @@ def land_stream(
         if not fresh:
             return
         chosen = winners.where(partition_filter([(o, d) for o, d, _ in fresh], ("origin", "ds")))
-        write_landing(landed_records(pages, chosen), layout.landing, fmt)
+        ids_dir = f"{layout.root}/_stream/winning_pages/{uuid.uuid4().hex}"
+        winning_pages(index, chosen).write.parquet(ids_dir)
+        write_landing(landed_records(pages, spark.read.schema("page_id LONG").parquet(ids_dir)), layout.landing, fmt)
+        empty = [(r.origin, r.ds) for r in chosen.where(F.coalesce("received", F.lit(0)) == 0).select("origin", "ds").collect()]
+        clear_partitions(spark, layout.landing, empty, ("origin", "ds"), fmt)
         now = dt.datetime.now(dt.timezone.utc)
         log = [(o, d, f, batch_id, now) for o, d, f in fresh]
         spark.createDataFrame(log, WINNER_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(winner_log)

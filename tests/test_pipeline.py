@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from rows import landed_frame, landed_row, page, pages_frame, record
 from tarmac.operators.batch import daily_batch, keep_last, typed, for_date
-from tarmac.operators.fetches import fetch_status, landed_records, page_index, winning_fetches
+from tarmac.operators.fetches import fetch_status, landed_records, page_index, winning_fetches, winning_pages
 from tarmac.operators.mart import build_mart
 from tarmac.operators.merge import upsert
 from tarmac.operators.reports import delay_stats
 from tarmac.plans.pipeline import (
     Layout,
     LoadError,
+    backfill,
+    bootstrap_raw,
     changed_partitions,
     daily_run,
+    day_facts,
     land,
     load,
     record_days,
     refresh_mart,
     refresh_mart_partitions,
+    stage_days,
 )
 from tarmac.sources.schemas import RAW_SCHEMA
 from tarmac.sources.tables import read_landing, read_mart, read_raw, write_raw_full
@@ -210,7 +214,7 @@ def test_fetch_completeness_and_winner_rules(spark):
     winners = {(r.origin): r.fetch_id for r in winning_fetches(fetch_status(page_index(df))).collect()}
     assert winners == {"nqz": 1, "ala": 4}
     index = page_index(df)
-    recs = landed_records(df, winning_fetches(fetch_status(index)))
+    recs = landed_records(df, winning_pages(index, winning_fetches(fetch_status(index))))
     counts = {r[0]: r[1] for r in recs.groupBy("origin").count().collect()}
     assert counts == {"nqz": 200, "ala": 130}
     assert recs.where(F.col("origin") == "nqz").select(F.max("ingest_seq")).collect()[0][0] == 199
@@ -247,14 +251,56 @@ def test_upsert_with_a_hot_key_updates_every_copy(spark):
     assert plain.where((F.col("origin") == "nqz") & F.col("arrival_airport").isNull()).count() == n_hot + 1
 
 
-def test_records_found_by_shuffle_equal_records_found_by_broadcast(spark, odd):
-    from frames import assert_same_rows, spark_rows
+def test_the_smallest_copy_of_a_page_lands_and_record_arrays_stay_put(spark, odd, scratch):
+    from tarmac.operators.fetches import winning_records
     from tarmac.plans.exported import pages_table
 
     pages = pages_table(spark, odd)
-    index = page_index(pages)
-    winners = winning_fetches(fetch_status(index))
-    by_broadcast = landed_records(pages, winners)
-    by_shuffle = landed_records(pages, winners, index)
-    assert_same_rows(spark_rows(by_shuffle), spark_rows(by_broadcast), label="records")
-    assert by_broadcast.count() == by_broadcast.dropDuplicates(["origin", "ds", "ingest_seq"]).count()
+    _, records = winning_records(pages, scratch)
+    assert records.count() == records.dropDuplicates(["origin", "ds", "ingest_seq"]).count() > 0
+    assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+
+
+def flight(ds, seq, airport, hour, **more):
+    """A made-up landed record that leaves at an hour of its logical date."""
+    return landed_row("nqz", ds, seq, **{"flight_date": ds.isoformat(), "flight__number": "7", "arrival__airport": airport,
+                                         "departure__scheduled": f"{ds.isoformat()}T{hour:02d}:00:00+00:00"} | more)
+
+
+def test_rerunning_a_stopped_date_keeps_what_a_later_date_loaded(spark, scratch):
+    layout, day2 = Layout(scratch), DS + dt.timedelta(days=1)
+    first = landed_frame(spark, [flight(DS, 1, "Almaty", 6)])
+    later = landed_frame(spark, [flight(day2, 1, "Aktau", 7, departure__scheduled="2024-04-01T23:00:00+00:00")])
+    write_raw_full(empty_raw(spark), layout.raw)
+    stage_days(spark, first, layout, {DS: {"nqz"}}, day_facts(first), "stopped")
+    load(spark, later, layout, day2)
+    daily_run(spark, pages_frame(spark, []), first, layout, DS, origins={"nqz"})
+    assert {r.arrival_airport for r in read_raw(spark, layout.raw).collect()} == {"Almaty", "Aktau"}
+
+
+def test_a_partition_whose_only_row_moves_is_cleared(spark, scratch):
+    layout = Layout(scratch)
+    landed = landed_frame(spark, [flight(DS, 1, "Almaty", 6)])
+    misplaced = daily_batch(landed).withColumn("sched_date", F.lit(dt.date(2024, 3, 30)))
+    bootstrap_raw(spark, misplaced, layout)
+    load(spark, landed, layout, DS)
+    assert [r.sched_date for r in read_raw(spark, layout.raw).collect()] == [DS]
+
+
+def test_backfill_of_one_airport_then_all_loads_all(spark, scratch):
+    layout = Layout(scratch)
+    rows = landed_frame(spark, [flight(DS, 1, "Almaty", 6), landed_row("ala", DS, 1, flight_date="2024-04-01", flight__number="8", departure__scheduled="2024-04-01T06:00:00+00:00")])
+    none = pages_frame(spark, [])
+    backfill(spark, none, rows, layout, DS, DS, {"nqz"})
+    backfill(spark, none, rows, layout, DS, DS)
+    assert {r.origin for r in read_raw(spark, layout.raw).collect()} == {"nqz", "ala"}
+    with pytest.raises(LoadError):
+        backfill(spark, none, rows, layout, DS, DS, {"ala", "cit"})
+
+
+@pytest.mark.parametrize("number", ["99999999999999999999", "871\n"])
+def test_a_number_that_cannot_be_cast_fails_the_load(spark, scratch, number):
+    layout = Layout(scratch)
+    with pytest.raises(LoadError):
+        load(spark, landed_frame(spark, [flight(DS, 1, "Almaty", 6, flight__number=number)]), layout, DS)
+    assert read_raw(spark, layout.raw).count() == 0

@@ -162,3 +162,16 @@ def test_forecast_has_one_row_per_airport(spark, sf001):
     airports = reports.mart_rows(spark, sf001).where(F.col("flight_date").isNotNull()).select("departure_airport").distinct().count()
     assert fc.count() == airports
     assert fc.where(F.col("forecast_avg_delay").isNull()).count() == 0
+
+
+def test_the_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    from tarmac.plans.reports import stratified_sample_by_origin
+
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = sorted(map(repr, stratified_sample_by_origin(spark, sf001, 0.1).collect()))
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        assert sorted(map(repr, stratified_sample_by_origin(spark, sf001, 0.1).collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert whole
