@@ -115,7 +115,7 @@ def audit_stream(spark: SparkSession, pages_path: str, layout: Layout, files_per
         if not days:
             return
         dss = sorted({d for _, d in days})
-        summaries = read_store(spark, store, PAGE_SUMMARY_SCHEMA, ["page_id"]).where(F.col("ds").isin(dss))
+        summaries = read_store(spark, store, PAGE_SUMMARY_SCHEMA, ["page_id"], dss=dss)
         status = fetch_status(page_index(summaries))
         (
             ingest_audit(status, winning_fetches(status))

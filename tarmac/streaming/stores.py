@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.sources.tables import partition_filter
@@ -41,9 +42,9 @@ def append(batch: DataFrame, store: str) -> list[tuple[str, dt.date]]:
 
 
 def read_store(
-    spark: SparkSession, store: str, schema: StructType, key: list[str], days=None
+    spark: SparkSession, store: str, schema: StructType, key: list[str], days=None, dss=None
 ) -> DataFrame:
-    """Rows of the store (optionally only some airport-days), one per ``key``."""
+    """Rows of the store (optionally only some airport-days or logical dates), one per ``key``."""
     try:
         df = spark.read.schema(schema).option("basePath", store).parquet(store)
     except AnalysisException as exc:
@@ -52,6 +53,8 @@ def read_store(
         return spark.createDataFrame([], schema)
     if days is not None:
         df = df.where(partition_filter(sorted(days), ("origin", "ds")))
+    if dss is not None:
+        df = df.where(F.col("ds").isin(sorted(dss)))
     return df.dropDuplicates(key).select(*schema.fieldNames())
 
 
