@@ -13,6 +13,7 @@ import functools
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,11 @@ from tarmac.llm.tables import read
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: White space that does not stand alone between two words.
 JOINED_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
-FOLLOWS_KEPT = 1 << 20
+FOLLOWS_KEPT = 1 << 18
+#: No token has more bytes.
+LONGEST = 512
+#: Tasks pass texts on when they hold so many ids.
+BATCH_IDS = 1 << 20
 
 
 def byte_of_character() -> dict[str, int]:
@@ -53,8 +58,7 @@ class TokenAutomaton:
             self.labels[i] = token.encode()
         self.born, self.left, self.right = [0] * size, [0] * size, [0] * size
         self.merged: dict[tuple[int, int], int] = {}
-        self.arcs: dict[int, int] = {}  # (node of the spelling tree, byte) -> node
-        self.ends: list[int] = [-1]
+        self.tree: dict[int, list] = {}  # byte -> [token that ends here or -1, what may come next]
         for token, i in vocabulary.items():
             if len(token) == 1:
                 self._spell(i)
@@ -65,19 +69,17 @@ class TokenAutomaton:
                 self.born[w], self.left[w], self.right[w] = turn, u, v
                 self._spell(w)
             self.merged.setdefault((u, v), turn)
-        self.last_turn = len(spec["model"]["merges"])
-        self.follows: dict[tuple[int, int], bool] = {}
-        self.known = Recent(lambda word: self.encode_word(word.encode()))
+        last_turn = len(spec["model"]["merges"])
+        self.follows = Recent(lambda pair: self._open(*pair, last_turn), FOLLOWS_KEPT)
+        self.known = Recent(self._pack)
+        self.spaced = Recent(lambda run: self._pack(" " + run), 400_000)  # most words follow a space, which is part of them
 
     def _spell(self, token: int) -> None:
-        node = 0
+        tree = self.tree
         for byte in self.labels[token]:
-            key = node << 8 | byte
-            if key not in self.arcs:
-                self.arcs[key] = len(self.ends)
-                self.ends.append(-1)
-            node = self.arcs[key]
-        self.ends[node] = token
+            node = tree.setdefault(byte, [-1, {}])
+            tree = node[1]
+        node[0] = token
 
     def _open(self, x: int, y: int, turn: int) -> bool:
         """Whether state x has the arc y after the first `turn` merges."""
@@ -92,52 +94,61 @@ class TokenAutomaton:
                 return False  # of three equal tokens the first two merge
             x, y = (self.right[x] if a >= b else x), (self.left[y] if b >= a else y)
 
-    def _from(self, word: bytes, at: int) -> Iterator[int]:
-        """Tokens spelled from a place on, the longest first."""
-        node, found = 0, []
-        for byte in word[at : at + 512] if len(word) > 512 else word[at:] if at else word:
-            node = self.arcs.get(node << 8 | byte)
-            if node is None:
+    def _from(self, rest: bytes) -> list[int]:
+        """Tokens that `rest` starts with, the longest last."""
+        tree, found = self.tree, []
+        for byte in rest:
+            if byte not in tree:
                 break
-            if self.ends[node] >= 0:
-                found.append(self.ends[node])
-        return reversed(found)
+            token, tree = tree[byte]
+            if token >= 0:
+                found.append(token)
+        return found
 
     def encode_word(self, word: bytes) -> list[int]:
         """The labels of the one path that spells the word. A place that leads nowhere is entered once."""
-        path, closed = [(0, -1, self._from(word, 0))], set()
-        while path:
-            at, last, tokens = path[-1]
-            for token in tokens:
-                end = at + len(self.labels[token])
-                if end in closed:
-                    continue
-                if last >= 0:
-                    known = self.follows.get((last, token))
-                    if known is None:
-                        if len(self.follows) >= FOLLOWS_KEPT:
-                            self.follows.clear()
-                        known = self.follows[last, token] = self._open(last, token, self.last_turn)
-                    if not known:
-                        continue
-                if end == len(word):
-                    return [step[1] for step in path[1:]] + [token]
-                path.append((end, token, self._from(word, end)))
-                break
-            else:
+        labels, follows = self.labels, self.follows
+        at, path, choices, closed = 0, [], [self._from(word[:LONGEST])], set()
+        while choices:
+            if not choices[-1]:
                 closed.add(at)
-                path.pop()
+                choices.pop()
+                at -= len(labels[path.pop()]) if path else 0
+                continue
+            token = choices[-1].pop()
+            end = at + len(labels[token])
+            if end in closed or path and not follows[path[-1], token]:
+                continue
+            path.append(token)
+            if end == len(word):
+                return path
+            at = end
+            choices.append(self._from(word[at : at + LONGEST]))
         raise ValueError("the vocabulary lacks a byte of this word")
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for part in self.split_added.split(text) if self.split_added else [text]:
-            if part in self.added:
-                ids.append(self.added[part])
-            else:
-                for word in WORDS.findall(part):
-                    ids += self.known[word]
-        return ids
+    def _pack(self, text: str) -> bytes:
+        """The ids of a text without added tokens, as 32-bit numbers."""
+        plain = text[1:].isalpha() and (text[0] == " " or text[0].isalpha())
+        words = [text] if plain else WORDS.findall(text)
+        if len(words) == 1:
+            return array("i", self.encode_word(text.encode())).tobytes()
+        return b"".join([self.spaced[w[1:]] if w[0] == " " else self.known[w] for w in words])
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit numbers.
+
+        Single spaces and line ends are borders between words, so what stands between them is encoded on its own.
+        """
+        if self.split_added and self.split_added.search(text):
+            parts = self.split_added.split(text)
+            return b"".join([array("i", [self.added[x]]).tobytes() if x in self.added else self.encode(x) for x in parts])
+        if JOINED_SPACE.search(text):
+            return self._pack(text)
+        lines = []
+        for line in text.split("\n"):
+            first, *others = line.split(" ")
+            lines.append(self.known[first] + b"".join(map(self.spaced.__getitem__, others)))
+        return self.known["\n"].join(lines)
 
     def decode(self, ids) -> str:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
@@ -151,22 +162,15 @@ def automaton(path: str) -> TokenAutomaton:
 def _encoder(path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = automaton(path)
-        packed = lambda text: np.array(tokens.encode(text), np.int32).tobytes()
-        # Single spaces and line ends are borders between words, so what stands between them is encoded on its own.
-        first, spaced, line_end = Recent(packed), Recent(lambda run: packed(" " + run)), packed("\n")
         for batch in batches:
-            ids, ends = [], [0]
-            for text in batch.column(1):
-                text = text.as_py() or ""
-                if JOINED_SPACE.search(text):
-                    found = packed(text)
-                else:
-                    lines = (line.split(" ") for line in text.split("\n"))
-                    found = line_end.join([first[runs[0]] + b"".join(map(spaced.__getitem__, runs[1:])) for runs in lines])
-                ids.append(found)
-                ends.append(ends[-1] + len(found) // 4)
-            lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists.cast(pa.list_(pa.int32()))], ["doc_id", "token_ids"])
+            first, ids, ends = 0, [], [0]
+            for i, text in enumerate(batch.column(1), 1):
+                ids.append(tokens.encode(text.as_py() or ""))
+                ends.append(ends[-1] + len(ids[-1]) // 4)
+                if ends[-1] >= BATCH_IDS or i == len(batch):
+                    lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, i - first), lists.cast(pa.list_(pa.int32()))], ["doc_id", "token_ids"])
+                    first, ids, ends = i, [], [0]
 
     return encode
 
@@ -201,8 +205,10 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
 
 
 def encoded_and_decoded(docs: DataFrame, path: str) -> DataFrame:
-    """Digests of every text's tokens and of what they decode to."""
-    both = decode_documents(encode_documents(docs, path), path)
+    """Digests of every text's tokens and of what they decode to. One Python process of a task does both."""
+    encode, decode = _encoder(path), _decoder(path)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    both = rows.mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, token_ids array<int>, decoded string")
     return both.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
