@@ -8,9 +8,11 @@ and how many ids come before the block in its part of the order. `parts` has how
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +29,7 @@ from tarmac.llm.token_automaton import byte_of_character, tokenizer_file
 BLOCK_IDS = 1 << 20
 END = 1
 #: Words kept per generation; frequent ones stay.
-KNOWN = 350_000
+KNOWN = 600_000
 #: Texts that are in NFC as they are, and have one lower-case form; Python alone takes the characters 28 to 31 for white space.
 LATIN = re.compile(r"[\x00-\x1b\x20-\u024f]*")
 #: How the lower-case vocabulary splits a text into words.
@@ -35,11 +37,12 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 _BLOCK = "part int, before long, doc_ids array<long>, lengths array<long>, marks binary, payload binary"
 
 
+@functools.lru_cache(maxsize=1)
 def text_encoder(path: str):
     """A function from a text to its ids as bytes, for vocabularies of lower-case words without white space.
 
     A Latin text is cut into words as the tokenizer cuts it, and the library's model encodes each new word once. Others, and
-    those that may hold added tokens, go through the whole tokenizer.
+    those that may hold added tokens, go through the whole tokenizer. A process keeps its encoder, and the words it knows, for later tasks.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -49,14 +52,22 @@ def text_encoder(path: str):
     tokenizer.no_padding()
     model = tokenizer.model
     characters = {b: c for c, b in byte_of_character().items()}
-    packed = lambda ids: np.array(ids, "<u4").tobytes()
-    word = Recent(lambda text: packed([t.id for t in model.tokenize("".join(map(characters.__getitem__, text.encode())))]), KNOWN)
-    run = Recent(lambda text: b"".join(map(word.__getitem__, WORDS.findall(text))), KNOWN)
+
+    def encode_run(text: str) -> bytes:
+        plain = text.isalpha()
+        words = [text] if plain else WORDS.findall(text)
+        if len(words) != 1:
+            return b"".join(map(known.__getitem__, words))
+        if not (plain and text.isascii()):  # plain letters are written as themselves
+            text = text.encode().decode("latin-1").translate(characters)
+        return array("I", [t.id for t in model.tokenize(text)]).tobytes()
+
+    known = Recent(encode_run, KNOWN)
 
     def encode(text: str) -> bytes:
         if "<|" in text or not LATIN.fullmatch(text):
-            return packed(tokenizer.encode(text, add_special_tokens=False).ids)
-        return b"".join(map(run.__getitem__, text.lower().split()))
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(known.__getitem__, text.lower().split()))
 
     return encode
 
