@@ -91,12 +91,16 @@ def train(texts: list[bytes], languages: list[str], rounds: int = 6, seed: int =
     model = LanguageModel(names, np.ascontiguousarray((embeddings @ output).T.astype(np.float32)))
     rest = np.flatnonzero(~fitted)
     if len(rest) and len(names) > 1:
+        def confidences(sharpness: float) -> np.ndarray:
+            scaled = dataclasses.replace(model, sharpness=sharpness)
+            return np.concatenate([scaled.confidences([texts[i]]) for i in rest])  # one at a time takes little memory
+
         def loss(sharpness: float) -> float:
-            found = dataclasses.replace(model, sharpness=sharpness).confidences([texts[i] for i in rest])
+            found = confidences(sharpness)
             return -np.log(np.maximum(1e-9, found[np.arange(len(rest)), target[rest]])).mean()
 
         model.sharpness = min((0.5, 1.0, 2.0, 4.0, 8.0), key=loss)
-        model.least = float(min(MOST_ASKED, np.quantile(model.confidences([texts[i] for i in rest]).max(axis=1), REJECTED)))
+        model.least = float(min(MOST_ASKED, np.quantile(confidences(model.sharpness).max(axis=1), REJECTED)))
     return model
 
 
