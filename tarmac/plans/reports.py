@@ -9,7 +9,7 @@ projection; no shuffle), so they always describe the current history. Each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import DOMESTIC_CODES, fill_delay, week_start
@@ -613,3 +613,30 @@ DELAY_RECOVERY_BY_AIRLINE_SQL = """SELECT airline_name, CAST(count(*) AS BIGINT)
 FROM raw_flights WHERE departure_delay IS NOT NULL AND arrival_delay IS NOT NULL
 GROUP BY airline_name"""
 
+
+def congestion_delay(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """Departure delay by how many other flights of the airport are scheduled within `minutes` before or after.
+
+    Flights are first counted per scheduled time, so the window sorts an airport's distinct times, not its flights.
+    """
+    delay = fill_delay(F.col("departure_delay"))
+    times = raw_table(spark, tables_dir).where("departure_scheduled IS NOT NULL").groupBy("origin", "departure_scheduled").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(delay > 0).alias("delayed_flights"), F.sum(delay).alias("total"),
+    )
+    span = minutes * 60_000_000
+    around = Window.partitionBy("origin").orderBy(F.unix_micros("departure_scheduled")).rangeBetween(-span, span)
+    return times.withColumn("nearby", F.sum("flights").over(around) - 1).groupBy("origin", "nearby").agg(
+        F.sum("flights").alias("flights"),
+        F.sum("delayed_flights").alias("delayed_flights"),
+        (F.sum("total") / F.sum("flights")).alias("avg_delay"),
+    )
+
+
+CONGESTION_DELAY_SQL = """WITH flights AS (
+    SELECT origin, CASE WHEN departure_delay IS NULL OR isnan(departure_delay) THEN 0 ELSE departure_delay END AS d,
+           count(*) OVER (PARTITION BY origin ORDER BY departure_scheduled
+                          RANGE BETWEEN INTERVAL 30 MINUTE PRECEDING AND INTERVAL 30 MINUTE FOLLOWING) - 1 AS nearby
+    FROM raw_flights WHERE departure_scheduled IS NOT NULL)
+SELECT origin, CAST(nearby AS BIGINT) AS nearby, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(*) FILTER (WHERE d > 0) AS BIGINT) AS delayed_flights, avg(d) AS avg_delay
+FROM flights GROUP BY origin, nearby"""

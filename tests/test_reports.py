@@ -44,6 +44,7 @@ REPORTS = {
     "delay_percentiles_by_airline": (reports.delay_percentiles_by_airline, reports.DELAY_PERCENTILES_BY_AIRLINE_SQL),
     "airline_destination_count": (reports.airline_destination_count, reports.AIRLINE_DESTINATION_COUNT_SQL),
     "arrival_delay_by_destination": (reports.arrival_delay_by_destination, reports.ARRIVAL_DELAY_BY_DESTINATION_SQL),
+    "congestion_delay": (reports.congestion_delay, reports.CONGESTION_DELAY_SQL),
     "delay_recovery_by_airline": (reports.delay_recovery_by_airline, reports.DELAY_RECOVERY_BY_AIRLINE_SQL),
     "ingest_audit": (checks.ingest_audit, checks.INGEST_AUDIT_SQL),
     "incomplete_fetches": (checks.incomplete_fetches, checks.INCOMPLETE_FETCHES_SQL),
