@@ -26,6 +26,7 @@ from tarmac.operators.fetches import restrict, winning_records
 from tarmac.operators.mart import build_mart
 from tarmac.operators.merge import upsert
 from tarmac.sources.schemas import LANDED_SCHEMA, RAW_COLUMNS, RAW_PARTITION
+from tarmac.sources.line_files import read_line_files
 from tarmac.sources.tables import (
     clear_partitions,
     ensure_raw,
@@ -141,6 +142,15 @@ def land(pages: DataFrame, layout: Layout, origins=None, dss=None, fmt: str = "j
 # ------------------------------------------------------------------ load
 
 
+def adopt_line_files(spark: SparkSession, source_dir: str, layout: Layout, fmt: str = "json") -> DataFrame:
+    """Take over landing files ordered only by their lines, and return the landing.
+
+    Their airport-days replace those in the landing; the source files stay as they are.
+    """
+    write_landing(read_line_files(spark, source_dir), layout.landing, fmt)
+    return read_landing(spark, layout.landing, fmt)
+
+
 def day_landing(landing: DataFrame, ds: dt.date, origins=None) -> DataFrame:
     day = landing.where(F.col("ds") == F.lit(ds))
     if origins is not None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import DOMESTIC_CODES, fill_delay, week_start
 from tarmac.operators.batch import keep_last
+from tarmac.operators.flown import operating_flights as flown
 from tarmac.operators.mart import build_mart
 from tarmac.operators.reports import (
     cumulative_delay,
@@ -28,7 +29,7 @@ from tarmac.operators.reports import (
     top_n_per_group,
 )
 from tarmac.sources.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tarmac.sources.tables import read_parquet, table_path
+from tarmac.sources.tables import read_landed_table, read_parquet, table_path
 
 
 def raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -640,3 +641,31 @@ CONGESTION_DELAY_SQL = """WITH flights AS (
 SELECT origin, CAST(nearby AS BIGINT) AS nearby, CAST(count(*) AS BIGINT) AS flights,
        CAST(count(*) FILTER (WHERE d > 0) AS BIGINT) AS delayed_flights, avg(d) AS avg_delay
 FROM flights GROUP BY origin, nearby"""
+
+
+def operating_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed flights once each, however many airlines sold them, with the delay credited to the operating airline."""
+    return flown(read_landed_table(spark, table_path(tables_dir, "landed_flights")))
+
+
+OPERATING_FLIGHTS_SQL = """WITH records AS (
+  SELECT DISTINCT ON (origin, ds, ingest_seq) *, coalesce(flight__codeshared__flight_iata, flight__iata) AS designator,
+         CASE WHEN isnan(departure__delay) THEN NULL ELSE departure__delay END AS delay
+  FROM landed_flights WHERE flight_date = strftime(ds, '%Y-%m-%d')),
+numbered AS (
+  SELECT *, CASE WHEN designator IS NULL THEN ingest_seq END AS unnamed,
+         row_number() OVER (PARTITION BY origin, ds, designator, CASE WHEN designator IS NULL THEN ingest_seq END
+                            ORDER BY ingest_seq DESC) AS place
+  FROM records),
+sold AS (
+  SELECT origin, ds, designator, unnamed, arg_max(delay, ingest_seq) FILTER (WHERE delay IS NOT NULL) AS delay,
+         count(DISTINCT flight__iata) AS sold_as
+  FROM numbered GROUP BY ALL)
+SELECT n.origin, n.ds AS flight_date, n.designator AS flight_iata,
+       CASE WHEN n.flight__codeshared__flight_iata IS NOT NULL THEN n.flight__codeshared__airline_iata
+            ELSE n.airline__iata END AS airline_iata,
+       TRY_CAST(n.departure__scheduled AS TIMESTAMPTZ) AS departure_scheduled, n.arrival__iata AS arrival_iata,
+       s.delay AS departure_delay, s.sold_as
+FROM numbered n JOIN sold s ON n.origin = s.origin AND n.ds = s.ds
+     AND n.designator IS NOT DISTINCT FROM s.designator AND n.unnamed IS NOT DISTINCT FROM s.unnamed
+WHERE n.place = 1"""

@@ -55,6 +55,7 @@ REPORTS = {
     "duplicate_raw_keys": (checks.duplicate_raw_keys, checks.DUPLICATE_RAW_KEYS_SQL),
     "delay_consistency_check": (checks.delay_consistency_check, checks.DELAY_CONSISTENCY_CHECK_SQL),
     "airline_name_variants": (checks.airline_name_variants, checks.AIRLINE_NAME_VARIANTS_SQL),
+    "operating_flights": (reports.operating_flights, reports.OPERATING_FLIGHTS_SQL),
     "codeshare_copies": (checks.codeshare_copies, checks.CODESHARE_COPIES_SQL),
     "declared_vs_loaded": (checks.declared_vs_loaded, checks.DECLARED_VS_LOADED_SQL),
     "null_profile_raw": (checks.null_profile_raw, checks.NULL_PROFILE_RAW_SQL),
@@ -70,7 +71,7 @@ def test_report_matches_reference_sql(spark, sf001, name):
     assert_same_rows(spark_rows(fn(spark, sf001)), duckdb_rows(sql, sf001, TABLES), label=name)
 
 
-@pytest.mark.parametrize("name", ["delay_by_weekday", "delay_cube", "airline_name_variants", "codeshare_copies", "declared_vs_loaded", "ingest_audit", "key_collision_report",
+@pytest.mark.parametrize("name", ["delay_by_weekday", "delay_cube", "airline_name_variants", "codeshare_copies", "operating_flights", "declared_vs_loaded", "ingest_audit", "key_collision_report",
                                   "late_records_report", "delay_percentiles_by_airline", "top_delayed_routes",
                                   "delay_trend_forecast", "delay_trend_forecast_backtest"])
 def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
