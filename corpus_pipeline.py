@@ -25,9 +25,14 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def _keep(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """The rows of `docs` that `marked` keeps; those without an id cannot be told apart and stay."""
-    gone = marked.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of `docs` that `marked` keeps; those without an id cannot be told apart and stay.
+
+    The ids that go are written first, so Spark knows their size and moves the texts for the join only where it must.
+    """
+    spark = docs.sparkSession
+    gone = f"{shared_folder(spark)}/dropped-{uuid.uuid4().hex}"
+    marked.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct().write.parquet(gone)
+    return docs.join(spark.read.parquet(gone), "doc_id", "left_anti").select(*docs.columns)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
