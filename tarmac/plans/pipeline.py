@@ -331,12 +331,14 @@ def refresh_mart(spark: SparkSession, layout: Layout, origins=None) -> None:
 
 
 def refresh_mart_partitions(spark: SparkSession, layout: Layout, parts: list[tuple]) -> None:
-    """Recompute only the mart dates that hold the listed raw partitions."""
+    """Recompute only the mart dates that hold the listed raw partitions; a date without rows left is cleared."""
     dates = sorted({(d,) for _, d in parts}, key=lambda v: (v[0] is None, v[0] or dt.date.min))
     if not dates:
         return
     raw = read_raw(spark, layout.raw).where(partition_filter(dates, ("sched_date",)))
     write_mart(build_mart(raw, keep_partition=True), layout.mart, partitions_only=True)
+    filled = {tuple(r) for r in raw.select("sched_date").distinct().collect()}
+    clear_partitions(spark, layout.mart, [d for d in dates if d not in filled], ("sched_date",))
 
 
 def changed_partitions(before: DataFrame, after: DataFrame) -> list[tuple]:

@@ -26,6 +26,7 @@ from tarmac.plans.pipeline import (
     record_days,
     refresh_mart,
     refresh_mart_partitions,
+    replace_raw_partitions,
     stage_days,
 )
 from tarmac.sources.schemas import RAW_SCHEMA
@@ -304,3 +305,17 @@ def test_a_number_that_cannot_be_cast_fails_the_load(spark, scratch, number):
     with pytest.raises(LoadError):
         load(spark, landed_frame(spark, [flight(DS, 1, "Almaty", 6, flight__number=number)]), layout, DS)
     assert read_raw(spark, layout.raw).count() == 0
+
+
+def test_a_mart_date_whose_last_row_is_gone_is_cleared(spark, scratch):
+    layout = Layout(scratch)
+    days = [dt.date(2024, 4, 1), dt.date(2024, 4, 2)]
+    rows = [landed_row("nqz", d, 1, flight_date=str(d), departure__scheduled=f"{d}T10:00:00+00:00", arrival__airport="Almaty") for d in days]
+    for day in days:
+        load(spark, landed_frame(spark, rows), layout, day)
+    refresh_mart(spark, layout)
+    assert read_mart(spark, layout.mart).count() == 2
+    gone = [("nqz", days[0])]
+    replace_raw_partitions(spark, spark.createDataFrame([], RAW_SCHEMA), layout.raw, gone)
+    refresh_mart_partitions(spark, layout, gone)
+    assert [r.flight_date for r in read_mart(spark, layout.mart).collect()] == [days[1]]
