@@ -27,17 +27,36 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style noscript template svg select button textarea iframe object canvas".split())
 #: Elements that end when the next of the given ones starts.
-ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"}}
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": BLOCKS - {"title"}}
 #: What names of elements, classes and roles say about a branch.
 CONTENT_NAMES = frozenset("article main".split())
-OTHER_NAMES = frozenset("head nav header footer aside form menu".split())
+OTHER_NAMES = frozenset("head nav header footer aside menu".split())
 OTHER_CLASSES = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|sidebar|aside|widget|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus|login|search|pagination)($|[\s_-])", re.I
+    r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|sidebar|aside|widget|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus|login|search|pagination)(?=$|[\s_-])", re.I
 )
+#: Classes that say how a page is laid out (`has-sidebar`), not what the element holds.
+LAYOUT_CLASSES = re.compile(r"(?<![^\s_-])(has|no|with|without)[_-]\S+", re.I)
+#: Classes of an `article` that is no article of the page's own; others name its topics (`tag-login`).
+REMARK_CLASSES = re.compile(r"(^|\s)(ads?|sponsor\w*|promo\w*|related|comments?|reply|replies)($|[\s_-])", re.I)
+#: An article inside one of these belongs to it: a comment on the article around it, a teaser at the side.
+CLOSED = frozenset("head nav footer aside menu article".split())
 FEWEST_PAGES = 8
 LEAST_IMPORTANCE = 0.6
 
 
+def _names_other(tag: str, names: str, in_article: bool) -> bool:
+    """Whether an element's name, classes or id say that it holds something else than the main text."""
+    if tag in ("html", "body", "main"):
+        return False  # what their classes say holds for the page
+    if tag == "article":
+        return bool(REMARK_CLASSES.search(names))
+    names = LAYOUT_CLASSES.sub(" ", names)
+    if in_article:
+        # an article's own header holds its title
+        return tag == "form" or tag in OTHER_NAMES - {"header"} or any(m[2].lower() not in ("header", "headers") for m in OTHER_CLASSES.finditer(names))
+    return tag in OTHER_NAMES or bool(OTHER_CLASSES.search(names))
+
+
 def _number(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
@@ -77,10 +96,10 @@ class _Page(HTMLParser):
             _, path, says = self.open[-1]
             given = dict(attrs)
             names = re.sub(r"\d+", "", f"{given.get('class') or ''} {given.get('role') or ''}").strip()
-            if OTHER_CLASSES.search(f"{names} {given.get('id') or ''}") or tag in OTHER_NAMES and not (tag == "header" and says > 0):
+            if _names_other(tag, f"{names} {given.get('id') or ''}", says > 0):
                 says = -1
-            elif says == 0 and (tag in CONTENT_NAMES or given.get("role") == "main"):
-                says = 1
+            elif (tag in CONTENT_NAMES or given.get("role") == "main") and not any(name in CLOSED for name, _, _ in self.open):
+                says = 1  # whatever the elements around it are called
             kind = f"{tag}.{names}" if names else tag
             self.children.setdefault(path, []).append(kind)
             if tag not in VOID:

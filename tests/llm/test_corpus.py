@@ -159,6 +159,16 @@ def test_page_text(spark):
     assert [found[10 + i] for i in range(20)] == [prose(i, 9) for i in range(20)]  # what comes back on every page goes
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<body class='has-sidebar'>", ""), ("<body><div class='no-sidebar'>", "</div>"), ("<body><form id='page'><div id='header-and-menu'>", "</div></form>"),
+    ("<head><title>T</title>", ""), ("<body><main class='with-banner'>", "<aside><article>Teaser</article></aside></main>"),
+])
+def test_articles_inside_wrappers(spark, before, after):
+    html = f"<html>{before}<nav>Home</nav><article class='post tag-login'><header class='entry-header'><h1>Title</h1></header><p>Story<div class='comments'><article>First!</article></div></article>{after}"
+    blocks = page_text.extract_text(spark.createDataFrame([(1, "http://a.org/1", html)], "page_id long, url string, html string")).first().text
+    assert blocks == "Title\nStory"
+
+
 def test_pipeline_and_empty_tables(spark, corpus, scratch):
     for number, docs in enumerate((table(spark, corpus), table(spark, corpus).limit(0))):
         columns = docs.columns
