@@ -2,8 +2,9 @@
 
 The pages of a host are merged into one tree of elements. A node there counts how evenly its texts and the
 arrangements of its children spread over the host's pages: what an article says differs from page to page (high
-entropy), while menus and notices come back (low entropy). An element's own name is evidence too: HTML says what
-`nav`, `footer` or `article` hold, which decides on hosts with a few pages only. Branches of low importance are then removed from every page.
+entropy), while menus and notices come back (low entropy). Names are evidence too: HTML says what `nav`, `footer`
+or `article` hold. The more pages a node is on, the more its entropy weighs against its names. Branches for which both
+together speak too little are then removed from every page.
 """
 
 from __future__ import annotations
@@ -40,8 +41,11 @@ LAYOUT_CLASSES = re.compile(r"(?<![^\s_-])(has|no|with|without)[_-]\S+", re.I)
 REMARK_CLASSES = re.compile(r"(^|\s)(ads?|sponsor\w*|promo\w*|related|comments?|reply|replies)($|[\s_-])", re.I)
 #: An article inside one of these belongs to it: a comment on the article around it, a teaser at the side.
 CLOSED = frozenset("head nav footer aside menu article".split())
-FEWEST_PAGES = 8
+#: What names add to a node's importance, in hundredths: inside an article, unnamed, named as something else, and besides for all that is beside an article. What is in `head` is never shown.
+INSIDE, UNNAMED, OTHER, BESIDE, HIDDEN = 45, 25, -30, -50, -1000
+#: Importance that speaks neither for nor against a node, and the number of further pages at which it has half its weight.
 LEAST_IMPORTANCE = 0.6
+HALF_WEIGHT = 2
 
 
 def _names_other(tag: str, names: str, in_article: bool) -> bool:
@@ -50,10 +54,10 @@ def _names_other(tag: str, names: str, in_article: bool) -> bool:
         return False  # what their classes say holds for the page
     if tag == "article":
         return bool(REMARK_CLASSES.search(names))
-    names = LAYOUT_CLASSES.sub(" ", names)
+    names = LAYOUT_CLASSES.sub(" ", names) if len(names) > 1 else ""
     if in_article:
         # an article's own header holds its title
-        return tag == "form" or tag in OTHER_NAMES - {"header"} or any(m[2].lower() not in ("header", "headers") for m in OTHER_CLASSES.finditer(names))
+        return tag == "form" or tag != "header" and tag in OTHER_NAMES or any(m[2].lower() not in ("header", "headers") for m in OTHER_CLASSES.finditer(names))
     return tag in OTHER_NAMES or bool(OTHER_CLASSES.search(names))
 
 
@@ -62,11 +66,11 @@ def _number(text: str) -> int:
 
 
 class _Page(HTMLParser):
-    """Blocks of a page as [path, text, says]: says is 1 inside the article, -1 inside a branch named as something else."""
+    """Blocks of a page as [path, text, says]: says is what names say for or against the block, in hundredths."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = [("", "", 0)]
+        self.open: list[tuple[str, str, int]] = [("", "", UNNAMED)]
         self.blocks: list[list] = []
         self.children: dict[str, list[str]] = {}
         self.text: list[str] = []
@@ -74,9 +78,9 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
-        if any(says > 0 for _, _, says in self.blocks):
+        if any(says == INSIDE for _, _, says in self.blocks):
             for block in self.blocks:
-                block[2] = block[2] or -1  # beside an article
+                block[2] += BESIDE if block[2] != INSIDE else 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -96,10 +100,12 @@ class _Page(HTMLParser):
             _, path, says = self.open[-1]
             given = dict(attrs)
             names = re.sub(r"\d+", "", f"{given.get('class') or ''} {given.get('role') or ''}").strip()
-            if _names_other(tag, f"{names} {given.get('id') or ''}", says > 0):
-                says = -1
+            if tag == "head" or says == HIDDEN:
+                says = HIDDEN
+            elif _names_other(tag, f"{names} {given.get('id') or ''}", says == INSIDE):
+                says = OTHER
             elif (tag in CONTENT_NAMES or given.get("role") == "main") and not any(name in CLOSED for name, _, _ in self.open):
-                says = 1  # whatever the elements around it are called
+                says = INSIDE  # whatever the elements around it are called
             kind = f"{tag}.{names}" if names else tag
             self.children.setdefault(path, []).append(kind)
             if tag not in VOID:
@@ -135,9 +141,9 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for path, text, says in page.blocks:
                 texts.setdefault((path, says), set()).add(text)
             for (path, says), own in texts.items():
-                node, parent = _number(f"{path} {says}"), path.rpartition("/")[0]
+                node = _number(f"{path} {says}")
                 rows += [(host, node, says, False, _number(text), i == 0) for i, text in enumerate(sorted(own))]
-                rows.append((host, node, says, True, _number(" ".join(page.children.get(parent, ()))), True))
+                rows.append((host, node, says, True, _number(" ".join(page.children.get(path, ()))), True))
         kinds = [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.bool_()]
         columns = list(zip(*rows, strict=True)) or [[]] * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "node", "says", "style", "feature", "first"])
@@ -158,8 +164,11 @@ def style_trees(pages: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("style"), F.col("pages"))).alias("pages"),
         _importance(~F.col("style")).alias("content"), _importance(F.col("style")).alias("presentation"),
     )
-    varied = (F.col("pages") < FEWEST_PAGES) | (F.greatest("content", "presentation") >= LEAST_IMPORTANCE)
-    return nodes.withColumn("kept", (F.col("says") > 0) | (F.col("says") == 0) & F.coalesce(varied, F.lit(True)))
+    further = F.col("pages") - 1
+    weight = further / (further + HALF_WEIGHT)
+    # on a single page only the names speak
+    entropy = F.coalesce(weight * (F.greatest("content", "presentation") - LEAST_IMPORTANCE), F.lit(0.0))
+    return nodes.withColumn("kept", entropy + F.col("says") / 100 >= 0)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -169,6 +169,20 @@ def test_articles_inside_wrappers(spark, before, after):
     assert blocks == "Title\nStory"
 
 
+def test_importance_weighs_against_names(spark):
+    def texts(html, pages):
+        rows = [(i, f"http://a.org/{i}", html.format(prose(i, 9))) for i in range(pages)]
+        found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        return [r.text for r in sorted(found)]
+
+    story = [prose(i, 9) for i in range(20)]
+    assert texts("<article><p>{}</p><div class='box'>Read our terms</div></article>", 20) == story
+    assert texts("<div class='story'>{}</div><article>Same card</article>", 20) == story
+    assert texts("<div class='widget'>{}</div>", 20) == story
+    assert texts("<div class='top'>Home News</div><div class='text'>{}</div>", 3) == story[:3]
+    assert texts("<article>Story</article><div class='comments'>{}</div>", 5) == ["Story"] * 5
+
+
 def test_pipeline_and_empty_tables(spark, corpus, scratch):
     for number, docs in enumerate((table(spark, corpus), table(spark, corpus).limit(0))):
         columns = docs.columns
