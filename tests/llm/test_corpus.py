@@ -146,6 +146,19 @@ def test_licences_are_found_inside_texts(spark):
     assert max(r.doc_id for r in found) < len(texts)
 
 
+def test_licences_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {}General Public License, version {}"
+    told = {
+        "Licensed under the MIT License": "MIT", "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Released under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
+        gnu.format("", 2): "GPL-2.0", gnu.format("", 3): "GPL-3.0", gnu.format("Affero ", 3): "AGPL-3.0", gnu.format("Lesser ", 3): "LGPL-3.0", gnu.format("Lesser ", "2.1"): "LGPL-2.1",
+        "Distributed under the terms of the ISC License": "ISC", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999": "LGPL-2.1", "GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991": "LGPL-2.0",
+        gnu.format("", 9): None, "She read the MIT License aloud": None,
+    }
+    texts = [f"{prose(i, 30)}. {notice}. {prose(i + 1, 30)}" for i, notice in enumerate(told)]
+    found = sorted((r.doc_id, r.licence) for r in licences.find_licences(table(spark, texts)).collect())
+    assert found == [(i, name) for i, name in enumerate(told.values()) if name]
+
+
 def test_page_text(spark):
     html = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><li>Home</li></nav><header>Site</header><div class='cookie-notice'>Ok?</div>"
