@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.exact_copies import mark_copies
@@ -24,25 +24,38 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return identify(docs, fit(docs)).where("accepted").select("row.*")
 
 
-def _keep(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """The rows of `docs` that `marked` keeps; those without an id cannot be told apart and stay.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a `row_key` of its own for every row. The rows are written, so a key stays with its row whenever they are read again."""
+    folder = f"{shared_folder(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
-    The ids that go are written first, so Spark knows their size and moves the texts for the join only where it must.
+
+def _one_of_each(docs: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The row of numbered `docs` with the greatest `best` in each group; `groups` has every row's row_key and group_key.
+
+    The keys that go are written first, so Spark knows their size and moves the texts for the join only where it must.
     """
     spark = docs.sparkSession
     gone = f"{shared_folder(spark)}/dropped-{uuid.uuid4().hex}"
-    marked.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct().write.parquet(gone)
-    return docs.join(spark.read.parquet(gone), "doc_id", "left_anti").select(*docs.columns)
+    members = groups.join(docs.select("row_key", "doc_id"), "row_key").checkpoint()
+    kept = members.groupBy("group_key").agg(F.max(F.struct(best.alias("best"), "row_key")).alias("top")).select("top.row_key")
+    members.join(kept, "row_key", "left_anti").select("row_key").write.parquet(gone)
+    return docs.join(spark.read.parquet(gone), "row_key", "left_anti").drop("row_key")
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _keep(docs, mark_copies(docs))
+    """One document of each group of equal texts: the one with the largest id."""
+    rows = _numbered(docs)
+    marked = mark_copies(rows, id_column="row_key")
+    return _one_of_each(rows, marked.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group_key")), F.col("doc_id"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: five-word shingles, similarity 0.8 or more."""
-    return _keep(docs, link_near_copies(docs, width=5, percent=80))
+    """One document of each group of near duplicates, the one with the smallest id: five-word shingles, similarity 0.8 or more."""
+    rows = _numbered(docs)
+    linked = link_near_copies(rows.select(F.col("row_key").alias("doc_id"), "text"), width=5, percent=80)
+    return _one_of_each(rows, linked.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group_key")), -F.col("doc_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

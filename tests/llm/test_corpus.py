@@ -196,6 +196,14 @@ def test_importance_weighs_against_names(spark):
     assert texts("<article>Story</article><div class='comments'>{}</div>", 5) == ["Story"] * 5
 
 
+@pytest.mark.parametrize("stage, kept_id", [(corpus_pipeline.one_of_each_text, 9), (corpus_pipeline.one_of_each_group, 7)])
+def test_one_row_of_each_group_stays(spark, scratch, stage, kept_id):
+    x, y, z, w = (prose(i, 40) for i in range(4))
+    rows = [(7, x), (9, x), (7, y), (5, z), (5, z), (None, w), (None, w)]
+    found = stage(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), scratch).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(kept_id, x), (7, y), (5, z), (None, w)], key=str)
+
+
 def test_pipeline_and_empty_tables(spark, corpus, scratch):
     for number, docs in enumerate((table(spark, corpus), table(spark, corpus).limit(0))):
         columns = docs.columns
