@@ -2,8 +2,11 @@
 
 A text is the average of the embeddings of its runs of three and four bytes. Both layers are linear, so once
 trained they fold into one table of scores per run and language, and a whole text costs two look-ups
-a byte. Confidence is calibrated on sampled texts that the training did not see, and so is the
-confidence below which a text is rejected.
+a byte. Confidence is calibrated on sampled texts that the training did not see.
+
+Confidence only compares the learned languages with each other, so it cannot tell that a text is in none of them. A text
+is rejected if its runs are too unusual for the language it is nearest to. How unusual is too much is calibrated
+on the same unseen texts, once with all languages and once with each text's own language left out.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from tarmac.llm.words import chunks
 SAMPLE = 3000
 BUCKETS, WIDTH = 1 << 16, 16
 UNKNOWN = "und"
-#: The share of texts of known languages that a rejection may cost, and the highest confidence that it may ask for.
-REJECTED, MOST_ASKED = 0.001, 0.35
+#: How many texts of left-out languages must be rejected for each text of a learned one that is.
+WORTH = 20
+#: Runs of the usual kind that every text is given, so that a few words decide little.
+USUAL = 20
 
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 _LETTER = re.compile(r"[^\W\d_]")
@@ -50,17 +55,51 @@ class LanguageModel:
     languages: list[str]
     scores: np.ndarray  # languages x buckets
     sharpness: float = 1.0
-    least: float = 0.0  # confidence below which a text is rejected
+    usual: np.ndarray | None = None  # languages x buckets: log frequency of a run, less its mean over the language's texts
+    least: float = -np.inf  # familiarity below which a text is rejected
+    rejected: tuple[float, float] = (0.0, 0.0)  # shares of unseen texts that it rejects: of learned languages, of left-out ones
 
     def confidences(self, group: list[bytes]) -> np.ndarray:
         """Texts x languages; a text without letters gets equal shares."""
+        return self._odds(group, *subwords(group))
+
+    def assess(self, group: list[bytes], left_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Confidences, and how familiar each text is (about 0 for the usual, less for others), as if the language `left_out` were unknown."""
         buckets, owner = subwords(group)
+        odds = self._odds(group, buckets, owner)
+        rest = odds if left_out is None else np.where(np.arange(odds.shape[1]) == left_out, -1, odds)
+        near = rest.argmax(axis=1)
+        return odds, np.bincount(owner, self.usual[near[owner], buckets], len(group)) / (np.bincount(owner, minlength=len(group)) + USUAL)
+
+    def _odds(self, group: list[bytes], buckets: np.ndarray, owner: np.ndarray) -> np.ndarray:
         counts = np.maximum(1, np.bincount(owner, minlength=len(group)))
         logits = np.stack([np.bincount(owner, row[buckets], len(group)) / counts for row in self.scores], axis=1) * self.sharpness
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _usual(runs: list[np.ndarray], target: np.ndarray, languages: int) -> np.ndarray:
+    """Log frequency of every run by language, less its mean over that language's own runs."""
+    table = np.zeros((languages, BUCKETS), np.float32)
+    for language in range(languages):
+        times = np.zeros(BUCKETS)
+        for i in np.flatnonzero(target == language):
+            times += np.bincount(runs[i], minlength=BUCKETS)
+        logs = np.log((times + 0.5) / (times.sum() + 0.5 * BUCKETS))
+        table[language] = logs - (times @ logs) / max(1, times.sum())
+    return table
+
+
+def _least_familiar(own: np.ndarray, others: np.ndarray) -> float:
+    """The familiarity to ask for: that which rejects most of `others` for what it costs of `own`; without others, what all of `own` reach."""
+    if not len(others):
+        return float(own.min())
+    steps = np.unique(np.concatenate([own, others]))
+    cost = WORTH * np.searchsorted(np.sort(own), steps) / len(own) - np.searchsorted(np.sort(others), steps) / len(others)
+    best = np.flatnonzero(cost == cost.min())[0]
+    return float((steps[best] + steps[max(0, best - 1)]) / 2)  # midway between the last rejected and the first accepted
+
+
 def train(texts: list[bytes], languages: list[str], rounds: int = 6, seed: int = 1) -> LanguageModel:
     """Stochastic gradient descent on random passages of three texts in four; the others calibrate."""
     names = sorted(set(languages))
@@ -89,6 +128,7 @@ def train(texts: list[bytes], languages: list[str], rounds: int = 6, seed: int =
             output -= pace * np.outer(hidden, error) / max(1e-2, hidden @ hidden) * 0.5
             embeddings[own] -= pace * np.outer(share / (share @ share), back)
     model = LanguageModel(names, np.ascontiguousarray((embeddings @ output).T.astype(np.float32)))
+    model.usual = _usual([runs[i] for i in rows], target[rows], len(names))
     rest = np.flatnonzero(~fitted)
     if len(rest) and len(names) > 1:
         def confidences(sharpness: float) -> np.ndarray:
@@ -100,7 +140,11 @@ def train(texts: list[bytes], languages: list[str], rounds: int = 6, seed: int =
             return -np.log(np.maximum(1e-9, found[np.arange(len(rest)), target[rest]])).mean()
 
         model.sharpness = min((0.5, 1.0, 2.0, 4.0, 8.0), key=loss)
-        model.least = float(min(MOST_ASKED, np.quantile(confidences(model.sharpness).max(axis=1), REJECTED)))
+    if len(rest):
+        own = np.array([model.assess([texts[i]])[1][0] for i in rest])
+        others = np.array([model.assess([texts[i]], target[i])[1][0] for i in rest] if len(names) > 1 else [])
+        model.least = _least_familiar(own, others)
+        model.rejected = float((own < model.least).mean()), float((others < model.least).mean()) if len(others) else 0.0
     return model
 
 
@@ -121,12 +165,12 @@ def _predict(model: LanguageModel | None):
         for batch in batches:
             names, scores, accepted = [], [], []
             for _, group in chunks(batch.column(1)):
-                found = model.confidences(group) if model else np.zeros((len(group), 1))
-                for text, row in zip(group, found, strict=True):
+                found, familiar = model.assess(group) if model else (np.zeros((len(group), 1)), np.zeros(len(group)))
+                for text, row, own in zip(group, found, familiar, strict=True):
                     known = model is not None and bool(_ASCII_LETTER.search(text) or _LETTER.search(text.decode("utf-8", "replace")))
                     names.append(model.languages[int(row.argmax())] if known else UNKNOWN)
                     scores.append(float(row.max()) if known else 0.0)
-                    accepted.append(known and scores[-1] >= model.least)
+                    accepted.append(known and bool(own >= model.least))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())], ["row", "lang_pred", "score", "accepted"])
 
     return run

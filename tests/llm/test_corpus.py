@@ -115,6 +115,16 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("learned", [["en"], ["en", "de"], ["en", "de", "fr"]])
+def test_unlearned_languages_are_rejected(learned):
+    words = {"en": "the with morning which river", "de": "der nicht über schön straße", "fr": "les être quelle où jamais", "fi": "joka mutta myös kaikki yö", "noise": "xqzv kjwq zzxk vvqj qpwx"}
+    texts = {lang: [" ".join(random.Random(i).choices(own.split(), k=60)).encode() for i in range(80)] for lang, own in words.items()}
+    model = language.train([x for lang in learned for x in texts[lang][:60]], [lang for lang in learned for _ in range(60)])
+    for lang, own in texts.items():
+        accepted = model.assess(own[60:])[1] >= model.least
+        assert accepted.mean() >= 0.9 if lang in learned else not accepted.any()
+
+
 def test_toxicity_of_held_out_texts(spark):
     rows = [(i, prose(i, 40) + (" you worthless clown" if i % 4 == 0 else "")) for i in range(400)]
     docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
