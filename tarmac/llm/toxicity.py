@@ -57,24 +57,26 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> dict[str, int]:
 
 
 def _run_features(lexicon: dict[str, int]):
-    """Eight small numbers for what stands between two spaces."""
+    """Eleven numbers for what stands between white space, as 32-bit integers."""
 
     def of(run: str) -> bytes:
         words = _WORD.findall(run.lower())
-        strength = max((lexicon.get(w, 0) for w in words), default=0)
-        stem = max((lexicon.get(f"{w[:n]}*", 0) for w in words for n in STEMS if len(w) > n), default=0)
+        strengths = [x for w in words if (x := lexicon.get(w, 0))]
+        stems = [x for w in words if (x := max((lexicon.get(f"{w[:n]}*", 0) for n in STEMS if len(w) > n), default=0))]
         letters = sum(map(len, words))
         plain = run.lower().translate(DISGUISES) if letters != len(run) else ""
-        hidden = not strength and any(w in lexicon for w in _WORD.findall(plain))
-        small = (strength, stem, any(w in SECOND_PERSON for w in words), letters, sum(map(str.isupper, run)), len(run) - letters, hidden, len(words))
-        return bytes(min(255, int(x)) for x in small)
+        hidden = 0 if strengths else sum(w in lexicon for w in _WORD.findall(plain))
+        return np.array([
+            max(strengths, default=0), max(stems, default=0), any(w in SECOND_PERSON for w in words), letters, sum(map(str.isupper, run)), max(0, len(run) - letters),
+            hidden, len(words), sum(strengths), len(strengths), len(stems),
+        ], np.uint32).tobytes()
 
     return of
 
 
 def text_features(text: str, known: Recent) -> list[float]:
-    runs = np.frombuffer(b"".join(map(known.__getitem__, text.split(" "))), np.uint8).reshape(-1, 8)
-    strength, stem, reader, letters, capitals, marks, hidden, count = runs.sum(axis=0, dtype=np.int64).tolist()
+    runs = np.frombuffer(b"".join(map(known.__getitem__, text.split() or [""])), np.uint32).reshape(-1, 11)
+    _, _, reader, letters, capitals, marks, hidden, count, strength, terms, stems = runs.sum(axis=0, dtype=np.int64).tolist()
     words = max(1, count)
     hits = np.flatnonzero(runs[:, 0] | runs[:, 6])
     near = 0.0
@@ -83,10 +85,9 @@ def text_features(text: str, known: Recent) -> list[float]:
         after = np.searchsorted(readers, hits)
         gap = np.minimum(np.abs(readers[np.minimum(after, len(readers) - 1)] - hits), np.abs(readers[np.maximum(after - 1, 0)] - hits))
         near = float((gap <= NEAR).mean())
-    stems = np.count_nonzero(runs[:, 1])
     return [
-        math.log1p(count), np.count_nonzero(runs[:, 0]) / words, strength / words, float(runs[:, 0].max()), stems / words, float(runs[:, 1].max()),
-        math.log1p(len(hits)), near, capitals / max(1, letters), marks / max(1, letters + marks), hidden / words,
+        math.log1p(count), terms / words, strength / words, float(runs[:, 0].max()), stems / words, float(runs[:, 1].max()),
+        math.log1p(terms + hidden), near, capitals / max(1, letters), marks / max(1, letters + marks), hidden / words,
     ]
 
 

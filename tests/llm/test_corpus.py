@@ -136,6 +136,14 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.score for r in toxicity.score_documents(docs, labels.limit(0)).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("gap", ["\t", "\n", "\u00a0", "  \r\n"])
+def test_toxicity_features_do_not_depend_on_the_white_space(gap):
+    words = f"{prose(1, 900)} you clown clown".split()
+    known = toxicity.Recent(toxicity._run_features({"clown": 90}))
+    assert toxicity.text_features(gap.join(words), known) == toxicity.text_features(" ".join(words), known)
+    assert toxicity.text_features(",".join(["clown"] * 300), known)[:2] == pytest.approx([np.log1p(300), 1.0])
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, [float(x) for x in rng.normal(0, 0.2, 8).round(1)]) for i in range(300)] + [(i, [0.5] * 8) for i in range(300, 340)]
