@@ -75,7 +75,10 @@ class TokenPair:
         return len(a), len(b), len(at_a), "".join(line.tolist())[:-1], pairs
 
 
-token_pair = functools.lru_cache(maxsize=1)(TokenPair)
+@functools.lru_cache(maxsize=1)
+def token_pair(byte_file: str, piece_file: str) -> TokenPair:
+    """Kept by a process for later tasks."""
+    return TokenPair(byte_file, piece_file)
 
 
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -149,22 +152,17 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = place >> RUN_BITS
         starts = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (run[1:] != run[:-1])))
         group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(pair))))
-        planes = []
+        held = np.bincount(group)
+        counted = np.zeros(len(starts), bool)
         for digit in range(int(times.max()).bit_length()):
             has = (times >> digit & 1).astype(bool)
             own, where = np.unique(group[has], return_inverse=True)
             data, sizes = _bitmaps(where, place[has] & (RUN - 1), len(own))
             bitmaps = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(np.cumsum(np.append(0, sizes)).astype(np.int32)), pa.py_buffer(data)])
-            docs = np.bincount(group, minlength=len(starts))[own] if digit == 0 else None
-            planes.append((own, bitmaps, digit, docs))
-        # a document counts once, whatever planes have it: with the lowest plane of its pair's row
-        first = np.full(len(starts), len(planes))
-        for own, _, digit, _ in reversed(planes):
-            first[own] = digit
-        sizes = np.bincount(group, minlength=len(starts))
-        for own, bitmaps, digit, _ in planes:
+            documents = np.where(counted[own], 0, held[own])
+            counted[own] = True
             yield pa.RecordBatch.from_arrays(
-                [pa.array(pair[starts[own]]), pa.array(run[starts[own]]), pa.array(np.full(len(own), digit, np.int32)), pa.array(np.where(first[own] == digit, sizes[own], 0)), bitmaps],
+                [pa.array(pair[starts[own]]), pa.array(run[starts[own]]), pa.array(np.full(len(own), digit, np.int32)), pa.array(documents), bitmaps],
                 ["pair", "run", "digit", "documents", "bitmap"],
             )
 
@@ -182,7 +180,8 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def pair_index(aligned: DataFrame) -> DataFrame:
     """The inverted index of `aligned` (place, pairs, times): pair, run, digit, documents, bitmap.
 
-    A row is one multiplicity plane of a pair in a run of documents. `documents` counts those in any plane, on one of the pair's rows.
+    A row is one multiplicity plane of a pair in a run of documents. `documents` counts those in any
+    plane, each once: it stands with the lowest plane, and the others have 0.
     """
     return aligned.select("place", "pairs", "times").mapInArrow(_invert, "pair long, run long, digit int, documents long, bitmap binary")
 
