@@ -9,7 +9,7 @@ plane). A document is among a pair's if any plane has it. With the pairs' counts
 from __future__ import annotations
 
 import functools
-import os
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import read, written
 from tarmac.llm.token_automaton import byte_of_character, tokenizer_file
 
+#: How byte-level vocabularies of this kind split a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pair is one number: the first tokenizer's id, then the second's in this many bits.
 ID_BITS = 20
 #: Documents per run, as a power of two. A bitmap with many documents has a bit for each, others list them in two bytes each.
@@ -31,48 +33,49 @@ GATHERED = 4_000_000
 
 
 class TokenPair:
-    """Two tokenizers: a byte-level BPE file of the tokenizers library and a sentencepiece model."""
+    """Two tokenizers: a byte-level BPE file in the tokenizers library's JSON form, whose ids are in merge order, and a sentencepiece model."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.first, self.second = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
-        self.first.encode_special_tokens = True  # their strings are plain text
-        self.first.no_truncation()
-        self.first.no_padding()
-        to_byte = byte_of_character()
-        vocabulary = self.first.get_vocab()
-        self.bytes = [[b""] * (max(vocabulary.values()) + 1), []]
-        for token, i in vocabulary.items():
-            self.bytes[0][i] = bytes(to_byte[c] for c in token if c in to_byte)
+        from tiktoken import Encoding
+
+        with open(byte_file, encoding="utf-8") as file:
+            spec = json.load(file)
+        to_byte, special = byte_of_character(), {t["content"] for t in spec["added_tokens"]}
+        ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        # without special tokens, their strings are plain text
+        self.first = Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.second = SentencePieceProcessor(model_file=piece_file)
+        self.pieces = []
         for i in range(self.second.get_piece_size()):
             piece = self.second.id_to_piece(i)
-            self.bytes[1].append(bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode())
-        self.lengths = [np.array([len(x) for x in own]) for own in self.bytes]
-        self.names = [{end: np.array([f"{i}{end}" for i in range(len(own))], object) for end in ends} for own, ends in zip(self.bytes, (",|", ",;"), strict=True)]
+            self.pieces.append(bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode())
+        sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        sizes_a[list(ranks.values())] = list(map(len, ranks))
+        self.sizes = sizes_a, np.array(list(map(len, self.pieces)))
+        self.names = [{end: np.array([f"{i}{end}" for i in range(len(own))], object) for end in ends} for own, ends in zip(self.sizes, (",|", ",;"), strict=True)]
 
     def align(self, text: str) -> tuple[int, int, int, str, np.ndarray] | None:
-        """Tokens of both, groups, the groups as `a1,a2|b1;a3|b2,b3`, and every link as a pair; None if either changes the text."""
-        whole = b" " + text.encode()
-        ids = [self.first.encode(f" {text}", add_special_tokens=False).ids, self.second.encode(text)]
-        if not text or any(b"".join(map(table.__getitem__, own)) != whole for table, own in zip(self.bytes, ids, strict=True)):
+        """Tokens of both, groups, the groups as `a1,a2|b1;a3|b2,b3`, and every link as a pair; None if the second changes the text."""
+        whole, ids_b = b" " + text.encode(), self.second.encode(text)
+        if not text or b"".join(map(self.pieces.__getitem__, ids_b)) != whole:
             return None
-        a, b = (np.array(own) for own in ids)
-        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        at_a = np.flatnonzero(np.isin(ends_a, ends_b, assume_unique=True))
-        at_b = np.flatnonzero(np.isin(ends_b, ends_a, assume_unique=True))
+        a, b = np.array(self.first.encode_ordinary(f" {text}")), np.array(ids_b)
+        ends = np.zeros(len(whole) + 1, np.int8)
+        ends[np.cumsum(self.sizes[0][a])] = 1
+        ends[np.cumsum(self.sizes[1][b])] += 2
+        # between two neighbouring ends lies a stretch of one token of each
+        ends = ends[np.flatnonzero(ends)]
+        ends_a, ends_b, both = (ends & 1).astype(bool), ends > 1, ends == 3
+        at_a, at_b, group = (np.cumsum(x) - x for x in (ends_a, ends_b, both))
+        pairs = a[at_a] << ID_BITS | b[at_b]
+        last_a, last_b = at_a[both], at_b[both]
         # a token of the first stands after the second's tokens of earlier groups, one of the second after the first's of its own group too
         line = np.empty(len(a) + len(b), object)
-        group_a, group_b = np.searchsorted(at_a, np.arange(len(a))), np.searchsorted(at_b, np.arange(len(b)))
-        place_a, place_b = np.arange(len(a)) + np.append(0, at_b + 1)[group_a], np.arange(len(b)) + (at_a + 1)[group_b]
+        place_a, place_b = np.arange(len(a)) + np.append(0, last_b + 1)[group[ends_a]], np.arange(len(b)) + (last_a + 1)[group[ends_b]]
         line[place_a], line[place_b] = self.names[0][","][a], self.names[1][","][b]
-        line[place_a[at_a]], line[place_b[at_b]] = self.names[0]["|"][a[at_a]], self.names[1][";"][b[at_b]]
-        # between two neighbouring ends lies a stretch of one token of each
-        ends = np.union1d(ends_a, ends_b)
-        pairs = a[np.searchsorted(ends_a, ends)] << ID_BITS | b[np.searchsorted(ends_b, ends)]
-        return len(a), len(b), len(at_a), "".join(line.tolist())[:-1], pairs
+        line[place_a[last_a]], line[place_b[last_b]] = self.names[0]["|"][a[last_a]], self.names[1][";"][b[last_b]]
+        return len(a), len(b), len(last_a), "".join(line.tolist())[:-1], pairs
 
 
 @functools.lru_cache(maxsize=1)
