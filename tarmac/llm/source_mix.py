@@ -37,14 +37,15 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most_copies: int = MOST_CO
     fullest_first = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
     before = fullest_first.rowsBetween(Window.unboundedPreceding, -1)
     everyone = Window.partitionBy()
+    below_cap = F.col("left_words") * F.col("weight") <= F.col("cap") * F.col("left_weight")
     return (
         per_source.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int")))
         .withColumn("cap", cap)
+        .withColumn("place", F.row_number().over(fullest_first))
         .withColumn("left_words", F.sum("source_size").over(everyone) - F.coalesce(F.sum("cap").over(before), F.lit(0)))
         .withColumn("left_weight", F.sum("weight").over(everyone) - F.coalesce(F.sum("weight").over(before), F.lit(0)))
-        .withColumn("level", F.col("left_words") / F.col("left_weight"))
         # the first source that stays below its cap sets the level of all
-        .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.struct(F.col("cap") / F.col("weight"), "level"))).over(everyone)["level"])
+        .withColumn("level", F.min(F.when(below_cap, F.struct("place", F.col("left_words") / F.col("left_weight")))).over(everyone)["col2"])
         .select("source", "source_size", "units", F.least(F.col("cap").cast("double"), F.col("level") * F.col("weight")).alias("target"))
     )
 
