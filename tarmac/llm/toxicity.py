@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.recent import Recent
-from tarmac.llm.tables import held_out, read
+from tarmac.llm.tables import held_out, read, written
 
-#: At most about so many labelled texts of each class are used.
-SAMPLE = 2500
+#: At most about so many labelled texts of each class are used, none of them with more bytes than `LONGEST`. Fewer than `FEWEST` of a class teach nothing.
+SAMPLE, LONGEST, FEWEST = 2500, 1 << 15, 8
 #: Log-likelihood ratio from which a word belongs to the lexicon: a chance of one in 100,000.
 SURPRISE = 20.0
 STEMS = (4, 5, 6)
@@ -105,17 +105,24 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """(doc_id, held_out, score, predicted) for every row of `docs` (doc_id, text); `labels` has doc_id and toxic (0 or 1).
 
     Only labels of rows that are not held out are used, at most about `sample` of each class. Null and empty texts are scored
-    as texts without words. Without labels of both classes, every score is the share of toxic labels, or 0.
+    as texts without words. An id labelled more than once is toxic if any of its labels says so. With fewer than `FEWEST` labelled texts of
+    either class, every score is the share of toxic labels, or 0.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
+    counts = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     out = [F.col("doc_id"), held_out(F.col("doc_id")).alias("held_out")]
-    if len(counts) < 2:
-        return docs.select(*out, F.lit(float(1 in counts)).alias("score"), F.lit(int(1 in counts)).alias("predicted"))
+    share = counts[1] / max(1, sum(counts.values()))
+    unlearned = docs.select(*out, F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
+    if min(counts.values()) < FEWEST:
+        return unlearned
     luck = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("toxic") == 1, min(1.0, sample / counts[1])).otherwise(min(1.0, sample / counts[0]))
-    rows = sorted(docs.join(known.where(luck < share), "doc_id").select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text")).collect())
+    # with the chosen ids written first, Spark knows how few they are and leaves the texts where they are
+    chosen = docs.join(written(known.where(luck < share), "labelled"), "doc_id").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST)
+    rows = sorted(chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min(F.coalesce("text", F.lit(""))).alias("text")).collect())
+    if min(sum(r["toxic"] == x for r in rows) for x in (0, 1)) < FEWEST:
+        return unlearned
     lexicon = learn_lexicon([r["text"] for r in rows], [r["toxic"] for r in rows])
 
     own = Recent(_run_features(lexicon))
