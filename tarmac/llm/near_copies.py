@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected
-from tarmac.llm.tables import read
+from tarmac.llm.tables import read, written
 from tarmac.llm.words import chunks, mix, shingle_hashes, word_hashes
 
 #: At a similarity of 0.85 a pair misses all 28 bands of 5 with a chance below 1 in 10 million; at 0.8, of 1 in 60,000.
@@ -131,7 +131,8 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     reach = shared.groupBy("node").agg(F.sum("crowd").alias("reach"))
     hubs = shared.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", -F.col("node"))).alias("top")).select("bucket", (-F.col("top.col2")).alias("hub"))
     tried = shared.join(hubs, "bucket").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
-    needed = tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # written first, so that Spark knows its size and moves the texts only where it must
+    needed = written(tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
     sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_shingle_sets(width), "id long, shingles array<long>").dropDuplicates(["id"]).checkpoint()
     compared = _with_sets(tried, sets).select("a", "b", F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"), "common").checkpoint()
     links = compared.where(_similar(percent, F.col("size_a"), F.col("size_b"), F.col("common"))).select("a", "b")
