@@ -4,7 +4,8 @@ The pages of a host are merged into one tree of elements. A node there counts ho
 arrangements of its children spread over the host's pages: what an article says differs from page to page (high
 entropy), while menus and notices come back (low entropy). Names are evidence too: HTML says what `nav`, `footer`
 or `article` hold. The more pages a node is on, the more its entropy weighs against its names. Branches for which both
-together speak too little are then removed from every page.
+together speak too little are then removed from every page. Pages that say the same count once, a heading
+stays with the text below it, and entropy never leaves a page empty.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import read
+from tarmac.llm.tables import read, written
 
 #: Elements that start a block of text of their own.
 BLOCKS = frozenset(
@@ -29,6 +30,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SILENT = frozenset("script style noscript template svg select button textarea iframe object canvas".split())
 #: Elements that end when the next of the given ones starts.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": BLOCKS - {"title"}}
+#: Elements that name what comes after them.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 caption dt summary th".split())
 #: What names of elements, classes and roles say about a branch.
 CONTENT_NAMES = frozenset("article main".split())
 OTHER_NAMES = frozenset("head nav header footer aside menu".split())
@@ -66,7 +69,10 @@ def _number(text: str) -> int:
 
 
 class _Page(HTMLParser):
-    """Blocks of a page as [path, text, says]: says is what names say for or against the block, in hundredths."""
+    """Blocks of a page as [path, text, says, heads].
+
+    `says` is what names say for or against the block, in hundredths; `heads` is the path of the branch that a heading stands in, else None.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -78,13 +84,14 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
-        if any(says == INSIDE for _, _, says in self.blocks):
+        if any(says == INSIDE for _, _, says, _ in self.blocks):
             for block in self.blocks:
                 block[2] += BESIDE if block[2] != INSIDE else 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append([self.open[-1][1], text, self.open[-1][2]])
+            tag, path, says = self.open[-1]
+            self.blocks.append([path, text, says, self.open[-2][1] if tag in HEADINGS else None])
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -131,22 +138,35 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
+    def main_text(self, kept: set[int]) -> str:
+        """The blocks whose nodes are kept, one to a line."""
+        stays = [_number(f"{path} {says}") in kept for path, _, says, _ in self.blocks]
+        if not any(stays):
+            stays = [says > 0 for _, _, says, _ in self.blocks]
+        for i in range(len(stays) - 2, -1, -1):
+            (_, _, says, heads), (path, _, says_next, _) = self.blocks[i : i + 2]
+            if heads is not None and 0 < says == says_next and (says == INSIDE or f"{path}/".startswith(f"{heads}/")):
+                stays[i] = stays[i] or stays[i + 1]
+        return "\n".join(block[1] for block, stay in zip(self.blocks, stays, strict=True) if stay)
+
+
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every page: its host, nodes, what these hold (a text or an arrangement of children), and whether a row is the node's first here."""
+    """For every page: its host, a number for what it says, its nodes, what these hold (a text or an arrangement of children), and whether a row is the node's first here."""
     for batch in batches:
         rows = []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             page = _Page(html or "")
             texts: dict[tuple[str, int], set[str]] = {}
-            for path, text, says in page.blocks:
+            own_text = _number("\n".join(text for _, text, says, _ in page.blocks if says > OTHER))
+            for path, text, says, _ in page.blocks:
                 texts.setdefault((path, says), set()).add(text)
             for (path, says), own in texts.items():
                 node = _number(f"{path} {says}")
-                rows += [(host, node, says, False, _number(text), i == 0) for i, text in enumerate(sorted(own))]
-                rows.append((host, node, says, True, _number(" ".join(page.children.get(path, ()))), True))
-        kinds = [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.bool_()]
-        columns = list(zip(*rows, strict=True)) or [[]] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "node", "says", "style", "feature", "first"])
+                rows += [(host, own_text, node, says, False, _number(text), i == 0) for i, text in enumerate(sorted(own))]
+                rows.append((host, own_text, node, says, True, _number(" ".join(page.children.get(path, ()))), True))
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.bool_()]
+        columns = list(zip(*rows, strict=True)) or [[]] * 7
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "page", "node", "says", "style", "feature", "first"])
 
 
 def _importance(kind: Column) -> Column:
@@ -158,7 +178,7 @@ def _importance(kind: Column) -> Column:
 
 def style_trees(pages: DataFrame) -> DataFrame:
     """(host, node, pages, says, content, presentation, kept) for every node that holds text on pages (host, html)."""
-    found = pages.mapInArrow(_nodes, "host string, node long, says int, style boolean, feature long, first boolean")
+    found = pages.mapInArrow(_nodes, "host string, page long, node long, says int, style boolean, feature long, first boolean").distinct()
     features = found.groupBy("host", "node", "says", "style", "feature").agg(F.count(F.lit(1)).alias("times"), F.sum(F.col("first").cast("long")).alias("pages"))
     nodes = features.groupBy("host", "node", "says").agg(
         F.sum(F.when(~F.col("style"), F.col("pages"))).alias("pages"),
@@ -175,8 +195,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for html, kept in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            kept = set(kept or ())
-            texts.append("\n".join(text for path, text, says in _Page(html or "").blocks if _number(f"{path} {says}") in kept))
+            texts.append(_Page(html or "").main_text(set(kept or ())))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -184,12 +203,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of `pages` (page_id, url, html): the blocks of its main text, one to a line.
 
     White space inside a block becomes one space. A page without main text, null or empty, has an empty text. Pages
-    without a URL form a site of their own. Other columns are ignored.
+    without a URL form a site of their own. Repeated rows and copies of a page at other addresses all have its text. Other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    # one row per host; its nodes are those of its templates, however many pages it has
-    trees = style_trees(pages.select("host", "html")).where("kept").groupBy("host").agg(F.collect_list("node").alias("kept")).checkpoint()
+    # One row per host; its nodes are those of its templates, however many pages it has. Written first, so that Spark
+    # knows the size: pages stay where they are while it is small, and beyond that a host's pages can be split over tasks.
+    trees = written(style_trees(pages.select("host", "html")).where("kept").groupBy("host").agg(F.collect_list("node").alias("kept")), "trees")
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.join(trees, "host", "left").select("page_id", "url", "html", "kept").mapInArrow(_extract, f"page_id {kind}, url string, text string")
 
