@@ -240,3 +240,56 @@ def test_empty_tables(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     for found in (token_files.read_token_files(spark, f"{scratch}/none"), bit_slices.top_products(bit_slices.index_vectors(vectors), vectors), page_text.extract_text(pages), licences.find_licences(none)):
         assert found.count() == 0
+
+
+def capped_shares(sizes, weights, most):
+    """Targets by capping and sharing anew until no source is above its cap."""
+    capped = {}
+    while True:
+        rest = [i for i in range(len(sizes)) if i not in capped]
+        left, weight = sum(sizes) - sum(capped.values()), sum(weights[i % len(weights)] for i in rest)
+        shares = {i: left * weights[i % len(weights)] / weight for i in rest}
+        above = {i: most * sizes[i] for i, x in shares.items() if x > most * sizes[i]}
+        if not above:
+            return [capped.get(i, shares.get(i)) for i in range(len(sizes))]
+        capped |= above
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_targets_equal_plain_sharing(spark, seed):
+    rng = random.Random(seed)
+    sizes = [1000] * 4 if seed == 0 else [rng.choice([0, 1, 10, 10, 100, 100, 5000]) for _ in range(rng.randint(1, 12))]
+    rows = [(f"s{i:02}" if i < len(sizes) - 1 else None, x) for i, x in enumerate(sizes)]
+    found = source_mix.source_targets(spark.createDataFrame(rows, "source string, size long")).collect()
+    targets = {r.source: r.target for r in found}
+    assert [targets[source] for source, _ in rows] == pytest.approx(capped_shares(sizes, source_mix.WEIGHTS, 3))
+
+
+def test_toxicity_without_enough_texts(spark):
+    """Texts and labels are made up for the test."""
+    docs = spark.createDataFrame([(i, "nice day" if i % 4 else "you clown") for i in range(1, 5)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1, 5)] * 2, "doc_id long, toxic int")
+    many = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    assert {r.predicted for r in toxicity.score_documents(docs, labels).collect()} == {0}
+    assert toxicity.score_documents(docs.limit(0), many).count() == 0
+    scores = {r.score for r in toxicity.score_documents(docs, many).collect()}
+    assert len(scores) == 1 and 0.4 < scores.pop() < 0.6
+
+
+@pytest.mark.parametrize("copies", [1, 3, 8, 100])
+def test_pages_at_many_addresses_keep_their_text(spark, copies):
+    html = f"<nav>Home</nav><article><h1>Soup</h1><p>{prose(1, 30)}</p><p>{prose(2, 30)}</p></article><footer>us</footer>"
+    rows = [(i, f"http://a.org/{i}", html) for i in range(copies)]
+    found = {r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {f"Soup\n{prose(1, 30)}\n{prose(2, 30)}"}
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class='text'>{}</div>"])
+def test_headings_common_to_all_articles_stay(spark, around):
+    """Extra columns with clashing names, repeated rows and a very long page change nothing."""
+    inner = "<h1>{0}</h1><h2>Ingredients</h2><ul><li>{1}</li></ul><div class='box'><h3>Hello</h3><p>Read our terms</p></div>"
+    stories = [(prose(i, 3), prose(i + 50, 40_000 if i == 7 else 9)) for i in range(20)]
+    rows = [(i, f"http://a.org/{i}", around.format(inner.format(*stories[i])), "clash", "clash") for i in [*range(20), 3, 3]]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string, kept string")
+    found = page_text.extract_text(pages).collect()
+    assert len(found) == 22 and all(r.text == "{}\nIngredients\n{}".format(*stories[r.page_id]) for r in found)
