@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tarmac.llm.exact_copies import mark_copies
 from tarmac.llm.language import fit, identify
 from tarmac.llm.near_copies import link_near_copies
 from tarmac.llm.source_mix import mix_sources, repeat_documents
-from tarmac.llm.tables import read, shared_folder
+from tarmac.llm.tables import read, shared_folder, written
 from tarmac.llm.token_automaton import encode_documents, tokenizer_file
 
 
@@ -25,10 +26,18 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """`docs` with a `row_key` of its own for every row. The rows are written, so a key stays with its row whenever they are read again."""
-    folder = f"{shared_folder(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    """`docs` with a `row_key` of its own for every row: the number of its file, then its place there.
+
+    Rows that do not come straight from files are written first, so a key stays with its row whenever it is read again.
+    """
+    place = F.col("_metadata.row_index")
+    try:
+        docs.select(place)
+    except AnalysisException:
+        docs = written(docs, "rows")
+    files = written(docs.select(F.col("_metadata.file_path").alias("file")).distinct().coalesce(1).select("file", F.monotonically_increasing_id().alias("number")), "files")
+    placed = docs.select(F.struct("*").alias("row"), F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    return placed.join(files, "file").select("row.*", (F.shiftleft("number", 36) + F.col("place")).alias("row_key"))
 
 
 def _one_of_each(docs: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
@@ -36,12 +45,10 @@ def _one_of_each(docs: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
 
     The keys that go are written first, so Spark knows their size and moves the texts for the join only where it must.
     """
-    spark = docs.sparkSession
-    gone = f"{shared_folder(spark)}/dropped-{uuid.uuid4().hex}"
     members = groups.join(docs.select("row_key", "doc_id"), "row_key").checkpoint()
     kept = members.groupBy("group_key").agg(F.max(F.struct(best.alias("best"), "row_key")).alias("top")).select("top.row_key")
-    members.join(kept, "row_key", "left_anti").select("row_key").write.parquet(gone)
-    return docs.join(spark.read.parquet(gone), "row_key", "left_anti").drop("row_key")
+    gone = written(members.join(kept, "row_key", "left_anti").select("row_key"), "dropped")
+    return docs.join(gone, "row_key", "left_anti").drop("row_key")
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
