@@ -26,6 +26,8 @@ from tarmac.llm.words import chunks, mix, shingle_hashes, word_hashes
 BANDS, ROWS = 28, 5
 RING = 1 << 20
 STEP = 2048
+#: Bytes of text hashed at a time: working memory is about a hundred times that.
+HASHED = 1 << 18
 
 
 def _ranks() -> np.ndarray:
@@ -47,7 +49,7 @@ def _sketches(width: int):
         salt = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
             counts, keys, buckets = [], [], []
-            for _, group in chunks(batch.column(1)):
+            for _, group in chunks(batch.column(1), HASHED):
                 words, _, _, bounds = word_hashes(group)
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     own = np.unique(shingle_hashes(words[a:b], width))
@@ -66,7 +68,7 @@ def _sketches(width: int):
 def _shingle_sets(width: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, group in chunks(batch.column(1)):
+            for first, group in chunks(batch.column(1), HASHED):
                 words, _, _, bounds = word_hashes(group)
                 own = [np.unique(shingle_hashes(words[a:b], width)).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(group)), pa.array(own, pa.list_(pa.int64()))], ["id", "shingles"])

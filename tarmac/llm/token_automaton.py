@@ -29,7 +29,8 @@ from tarmac.llm.tables import read
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: White space that does not stand alone between two words.
 JOINED_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
-FOLLOWS_KEPT = 1 << 18
+#: Looked-up arcs and encoded words that a process keeps; a third of its memory.
+FOLLOWS_KEPT, WORDS_KEPT, SPACED_KEPT = 1 << 17, 100_000, 200_000
 #: No token has more bytes.
 LONGEST = 512
 #: Tasks pass texts on when they hold so many ids.
@@ -71,8 +72,8 @@ class TokenAutomaton:
             self.merged.setdefault((u, v), turn)
         last_turn = len(spec["model"]["merges"])
         self.follows = Recent(lambda pair: self._open(*pair, last_turn), FOLLOWS_KEPT)
-        self.known = Recent(self._pack)
-        self.spaced = Recent(lambda run: self._pack(" " + run), 400_000)  # most words follow a space, which is part of them
+        self.known = Recent(self._pack, WORDS_KEPT)
+        self.spaced = Recent(lambda run: self._pack(" " + run), SPACED_KEPT)  # most words follow a space, which is part of them
 
     def _spell(self, token: int) -> None:
         tree = self.tree

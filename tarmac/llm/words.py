@@ -30,12 +30,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """(position of the first, texts as bytes) for groups of about `CHUNK_BYTES`; null texts are empty."""
+def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """(position of the first, texts as bytes) for groups of about `most` bytes; null texts are empty."""
     first, group, size = 0, [], 0
     for i, x in enumerate(texts.cast(pa.large_binary())):
         x = x.as_py() or b""
-        if group and size + len(x) > CHUNK_BYTES:
+        if group and size + len(x) > most:
             yield first, group
             first, group, size = i, [], 0
         group.append(x)
