@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.operators.effects import factor_effects
 from tarmac.operators.models import classify_delayed, predict_delay, trend_backtest, trend_forecast
 from tarmac.plans.reports import MART_CTE_SQL, mart_rows, raw_table
 
@@ -18,6 +19,11 @@ def classify_delayed_departure(spark: SparkSession, tables_dir: str, days: int =
     return classify_delayed(raw_table(spark, tables_dir), days)
 
 
+def delay_factor_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes that each weekday, destination and airline adds to departure delay when the other two are held equal."""
+    return factor_effects(mart_rows(spark, tables_dir), ["weekday", "arrival_iata", "airline_name"], "departure_delay")
+
+
 def delay_trend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Next week's mean departure delay per departure airport, from its daily trend."""
     return trend_forecast(mart_rows(spark, tables_dir), horizon)

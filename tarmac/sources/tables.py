@@ -22,7 +22,7 @@ from urllib.parse import quote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tarmac.sources.schemas import (
     LANDED_SCHEMA,
@@ -63,6 +63,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tarmac/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(rows: DataFrame, label: str) -> DataFrame:
+    """``rows``, computed once into a new working folder. Spark knows such a table's size when it plans a join."""
+    folder = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -109,13 +116,43 @@ def read_landing(spark: SparkSession, landing_dir: str, fmt: str = "json") -> Da
         return spark.createDataFrame([], LANDED_SCHEMA)
 
 
+def undeclared_fields(spark: SparkSession, landing_dir: str) -> StructType:
+    """Fields beyond the declared ones that any airport-day was landed with, as recorded beside the landing.
+
+    A field that changed its type over time is text.
+    """
+    try:
+        found = spark.read.schema("name STRING, type STRING").parquet(f"{landing_dir}/_fields").distinct().collect()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        found = []
+    types: dict[str, str] = {}
+    for name, kind in sorted(found):
+        types[name] = kind if types.get(name, kind) == kind else "string"
+    return StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in types.items()])
+
+
+def read_whole_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A JSON landing with every field that was ever landed; NULL where an airport-day came without it."""
+    schema = StructType([*LANDED_SCHEMA.fields, *undeclared_fields(spark, landing_dir).fields])
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("basePath", landing_dir).json(landing_dir)
+
+
 def write_landing(records: DataFrame, landing_dir: str, fmt: str = "json") -> None:
     """Replace the landed airport-days present in ``records``; leave all others.
 
+    Fields that are not declared land too. Their names and types are recorded beside the landing when they first come.
     An empty ``records`` writes nothing. The rebalance hint lets adaptive
     execution split a hot airport-day over several tasks and merge small ones.
     """
-    out = records.select(*LANDED_SCHEMA.fieldNames()).hint("rebalance", "origin", "ds")
+    declared, spark = LANDED_SCHEMA.fieldNames(), records.sparkSession
+    others = [f for f in records.schema.fields if f.name not in declared]
+    if others:
+        known = {(f.name, f.dataType.simpleString()) for f in undeclared_fields(spark, landing_dir)}
+        if new := sorted({(f.name, f.dataType.simpleString()) for f in others} - known):
+            spark.createDataFrame(new, "name STRING, type STRING").coalesce(1).write.mode("append").parquet(f"{landing_dir}/_fields")
+    out = records.select(*declared, *(f"`{f.name}`" for f in others)).hint("rebalance", "origin", "ds")
     writer = (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
