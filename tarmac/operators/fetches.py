@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.sources.schemas import FLAT_SEP, PAGE_SIZE, RECORD_SCHEMA
+from tarmac.sources.schemas import FLAT_SEP, PAGE_SIZE, RECORD_SCHEMA, SPARE_KEY
 
 
 def restrict(pages: DataFrame, origins=None, dss=None) -> DataFrame:
@@ -127,7 +127,10 @@ def winning_fetches(status: DataFrame) -> DataFrame:
 
 
 def flat_columns(col: Column, schema: StructType = RECORD_SCHEMA, prefix: str = "") -> list[Column]:
-    """Select list naming every leaf of struct ``col`` as parent__child; arrays stay whole."""
+    """Select list naming every leaf of struct ``col`` as parent__child; arrays stay whole.
+
+    Any field of ``schema`` is named so, also one that no declared schema has.
+    """
     out = []
     for f in schema.fields:
         name = f"{prefix}{FLAT_SEP}{f.name}" if prefix else f.name
@@ -158,17 +161,27 @@ def landed_records(pages: DataFrame, page_ids: DataFrame) -> DataFrame:
         "origin",
         "ds",
         (F.col("page_offset") + F.col("_pos")).alias("ingest_seq"),
-        *flat_columns(F.col("_rec")),
+        *flat_columns(F.col("_rec"), pages.schema["data"].dataType.elementType),
     )
 
 
-def winning_records(pages: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The winners of every airport-day in ``pages`` and the flat records of their pages.
+def own_fetches(status: DataFrame) -> DataFrame:
+    """For every airport-day won by a download with the spare key: the fetch that wins without such downloads, else a NULL ``fetch_id``.
+
+    After a restart with the spare key, the feed is asked for no airport and sends departures from any.
+    """
+    spare = F.col("requested_iata").eqNullSafe(SPARE_KEY)
+    lost = winning_fetches(status).where(spare).select("origin", "ds")
+    return lost.join(winning_fetches(status.where(~spare)), ["origin", "ds"], "left")
+
+
+def winning_records(pages: DataFrame, work_dir: str, choose=winning_fetches) -> tuple[DataFrame, DataFrame]:
+    """The fetches that ``choose`` picks from the status of all in ``pages``, one per airport-day, and the flat records of their pages.
 
     Winners have ``origin``, ``ds``, ``fetch_id`` and ``cutoff``. The ids of their pages are written to a new folder in ``work_dir``.
     """
     index = page_index(pages)
-    winners = winning_fetches(fetch_status(index)).select("origin", "ds", "fetch_id", "cutoff").checkpoint()
+    winners = choose(fetch_status(index)).select("origin", "ds", "fetch_id", "cutoff").checkpoint()
     ids_dir = f"{work_dir}/_winning_pages/{uuid.uuid4().hex}"
     winning_pages(index, winners).write.parquet(ids_dir)
     return winners, landed_records(pages, pages.sparkSession.read.schema("page_id LONG").parquet(ids_dir))

@@ -33,6 +33,7 @@ from tarmac.plans.pipeline import (
     replace_raw_partitions,
 )
 from tarmac.plans.pipeline import daily_run as run_day
+from tarmac.plans.repair import restore_own_departures
 from tarmac.plans.checks import FETCHES_CTE_SQL
 from tarmac.plans.exported import landed_table, latest_ds, pages_table, raw_table
 from tarmac.plans.reports import MART_CTE_SQL, mart_cte_sql
@@ -165,6 +166,16 @@ def backfill_range(
     return read_raw(spark, layout.raw)
 
 
+def restored_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill every date, then take out what downloads with the spare key put into other airports' histories; return the raw table."""
+    pages, landed = pages_table(spark, tables_dir), landed_table(spark, tables_dir)
+    layout = _with_raw(spark, tables_dir, "restore")
+    first, last = pages.select("ds").union(landed.select("ds")).agg(F.min("ds"), F.max("ds")).first()
+    backfill(spark, pages, landed, layout, first, last)
+    restore_own_departures(spark, pages, landed, layout)
+    return read_raw(spark, layout.raw)
+
+
 def rebuild_raw_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the raw history from scratch by replaying every landed date in order."""
     layout = new_layout(spark, "rebuild")
@@ -234,7 +245,7 @@ _LATEST_DS_SQL = "(SELECT max(ds) FROM (SELECT ds FROM flight_pages UNION ALL SE
 
 _RAW_COLUMNS_SQL = ", ".join(RAW_COLUMNS)
 
-_LANDED_PAGES_SQL = """landed_pages AS (
+LANDED_PAGES_CTE_SQL = """landed_pages AS (
   SELECT p.origin, p.ds, p.page_offset + u.pos - 1 AS ingest_seq, u.rec.flight_date AS flight_date,
          u.rec.flight.number AS flight__number, u.rec.flight.iata AS flight__iata,
          u.rec.departure.airport AS departure__airport, u.rec.departure.iata AS departure__iata,
@@ -343,7 +354,7 @@ def _combined_landing_sql(day_filter: str) -> str:
     return (
         FETCHES_CTE_SQL
         + ", "
-        + _LANDED_PAGES_SQL
+        + LANDED_PAGES_CTE_SQL
         + f""",
 landing AS (
   SELECT {landed_cols} FROM landed_pages WHERE {day_filter}
@@ -365,7 +376,7 @@ merged AS ({_upsert_sql("raw_flights", "batch", True)})
 
 
 def _land_pages_sql() -> str:
-    return FETCHES_CTE_SQL + ", " + _LANDED_PAGES_SQL + "\nSELECT * FROM landed_pages"
+    return FETCHES_CTE_SQL + ", " + LANDED_PAGES_CTE_SQL + "\nSELECT * FROM landed_pages"
 
 
 # land_pages over all airport-days.
@@ -396,3 +407,24 @@ WHERE pos = 1"""
 
 # restart_daily_run for the latest logical date: the raw table afterwards.
 RESTART_DAILY_RUN_SQL = _daily_raw_sql(f"ds = {_LATEST_DS_SQL}") + "SELECT * FROM merged"
+
+# restored_departures: the raw table after the backfill and the repair.
+RESTORED_DEPARTURES_SQL = (
+    _daily_raw_sql("true")
+    + f""", affected AS (SELECT origin, ds FROM winners WHERE requested_iata = 'BACKUP'),
+own AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY origin, ds ORDER BY started_at DESC, fetch_id DESC) AS pos
+    FROM status WHERE complete AND requested_iata IS DISTINCT FROM 'BACKUP')
+  WHERE pos = 1 AND (origin, ds) IN (FROM affected)),
+{LANDED_PAGES_CTE_SQL.replace("landed_pages AS", "own_pages AS").replace("JOIN winners w", "JOIN own w")},
+own_landing AS (
+  SELECT * FROM own_pages
+  UNION ALL
+  SELECT {", ".join(LANDING_OUTPUT)} FROM landed_flights
+  WHERE (origin, ds) IN (FROM affected) AND (origin, ds) NOT IN (SELECT (origin, ds) FROM own)),
+own_typed AS ({_typed_sql("own_landing")} AND coalesce(departure__iata = upper(origin), true)),
+own_batch AS ({_keep_last_sql("own_typed")}),
+cleaned AS (SELECT * FROM merged WHERE coalesce(departure_iata = upper(origin), true))
+{_upsert_sql("cleaned", "own_batch", True)}"""
+)

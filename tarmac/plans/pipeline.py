@@ -17,7 +17,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import parse_instant, utc_date
@@ -27,6 +27,7 @@ from tarmac.operators.mart import build_mart
 from tarmac.operators.merge import upsert
 from tarmac.sources.schemas import LANDED_SCHEMA, RAW_COLUMNS, RAW_PARTITION
 from tarmac.sources.line_files import read_line_files
+from tarmac.sources.responses import parse_responses
 from tarmac.sources.tables import (
     clear_partitions,
     ensure_raw,
@@ -139,6 +140,17 @@ def land(pages: DataFrame, layout: Layout, origins=None, dss=None, fmt: str = "j
     return winners.select("origin", "ds")
 
 
+def land_responses(responses: DataFrame, layout: Layout, origins=None, dss=None) -> DataFrame:
+    """Land saved response texts as ``land`` does, with every field that their records have, declared or not.
+
+    ``responses`` has the JSON text of each page as ``response`` beside the columns that tell its download.
+    The texts are parsed once, into a new folder. Read the result with ``read_whole_landing``.
+    """
+    parsed_dir = f"{layout.root}/_parsed/{uuid.uuid4().hex}"
+    parse_responses(restrict(responses, origins, dss)).write.parquet(parsed_dir)
+    return land(responses.sparkSession.read.parquet(parsed_dir), layout)
+
+
 # ------------------------------------------------------------------ load
 
 
@@ -254,23 +266,27 @@ def load_days(
 
 
 def stage_days(
-    spark: SparkSession, landing: DataFrame, layout: Layout, days: dict, facts: list, run_id: str, null_safe: bool = True
+    spark: SparkSession, landing: DataFrame, layout: Layout, days: dict, facts: list, run_id: str, null_safe: bool = True,
+    without: Column | None = None, also: tuple = (),
 ) -> tuple[list[tuple], str | None]:
     """Merge the listed dates with the raw partitions they touch, in a stage folder that the journal names.
 
-    Returns the partitions read and the folder; no folder if the dates hold no batch rows.
+    Raw rows that meet the condition ``without`` are left out; ``also`` lists further partitions that hold some.
+    Returns the partitions read and the folder; no folder if there is nothing to change.
     """
     parts = touched_partitions(facts, days)
-    if not parts:
+    if not parts and not also:
         return parts, None
     parts = sorted(
-        set(parts) | set(misplaced_partitions(spark, layout, parts)),
+        set(parts) | set(also) | set(misplaced_partitions(spark, layout, parts) if parts else ()),
         key=lambda p: (p[0], p[1] is None, p[1] or dt.date.min),
     )
     rows = typed(for_date(days_landing(landing, days)))
     batch = keep_last(rows, order=("ds", "ingest_seq")).select(*RAW_COLUMNS)
     target = read_raw(spark, layout.raw).where(partition_filter(parts))
-    stage = layout.stage(max(days), run_id)
+    if without is not None:
+        target = target.where(~F.coalesce(without, F.lit(False)))
+    stage = layout.stage(max(days, default=dt.date.min), run_id)
     write_raw_full(upsert(target, batch, null_safe=null_safe), stage)
     record_days(spark, layout, run_id, days, "load-staged", parts, stage)
     return parts, stage
@@ -435,8 +451,8 @@ def daily_run(
     if resumed is not None:
         parts = resumed
     else:
-        landing = combined_landing(spark, pages, landed, layout, {ds: origins}, fmt)
-        parts = load(spark, landing, layout, ds, origins)
+        landing, facts = combined_landing(spark, pages, landed, layout, {ds: origins}, fmt)
+        parts = load_days(spark, landing, layout, {ds: origins}, facts=facts)
     if rebuild_mart:
         refresh_mart(spark, layout)
         record_step(spark, layout, "mart", ds, "mart", origins, parts)
@@ -485,23 +501,20 @@ def backfill(
     """Land and load every date from ``first`` to ``last`` as ascending daily runs would.
 
     All airport-days are landed in one job; the dates are then merged in
-    ascending order (later dates win) and published together. Airport-days
-    that the journal shows as published are skipped, so a stopped backfill resumes
-    after the last finished one. A date where no requested origin has pages
+    ascending order (later dates win) and published together. A stopped backfill
+    resumes after the last finished date (see ``days_to_load``). A date where no requested origin has pages
     or landed rows is skipped; a date that cannot load stops the job after the
     dates before it are published. The mart is rebuilt once at the end.
     Returns the dates loaded by this call.
     """
     finish_pending(spark, layout)
-    published = journal(spark, layout).where(F.col("step") == "load-published")
-    done = {tuple(r) for r in published.select("ds", F.explode("origins")).distinct().collect()}
     present = available_days(pages, landed, origins)
     asked = {d: set(origins) if origins is not None else found for d, found in present.items() if first <= d <= last}
-    days = {d: left for d, wanted in asked.items() if (left := {o for o in wanted if (d, o) not in done})}
+    days = days_to_load(spark, layout, asked)
     if days:
-        landing = combined_landing(spark, pages, landed, layout, days, fmt)
+        landing, facts = combined_landing(spark, pages, landed, layout, days, fmt)
         try:
-            load_days(spark, landing, layout, days)
+            load_days(spark, landing, layout, days, facts=facts)
         finally:
             refresh_mart(spark, layout)
     else:
@@ -509,21 +522,51 @@ def backfill(
     return sorted(days)
 
 
-def combined_landing(spark, pages, landed, layout, days, fmt) -> DataFrame:
-    """Land the requested airport-days from their pages and return their landing.
+def days_to_load(spark: SparkSession, layout: Layout, asked: dict[dt.date, set[str]]) -> dict[dt.date, set[str]]:
+    """The airport-days of ``asked`` that a backfill still has to load.
 
-    An airport-day with a complete fetch uses the freshly landed records;
-    any other uses its already-landed rows.
+    An airport's first dates are skipped as long as each was published and
+    nothing but later dates of ``asked`` was published for that airport after
+    it. From the first other date on all are loaded, since each must come after those before it.
+    """
+    published = journal(spark, layout).where(F.col("step") == "load-published")
+    latest = published.select("ds", F.explode("origins").alias("origin"), "written_at").groupBy("origin", "ds").agg(F.max("written_at"))
+    times: dict[str, dict[dt.date, dt.datetime]] = {}
+    for origin, ds, at in latest.collect():  # one row per airport-day
+        times.setdefault(origin, {})[ds] = at
+    left: dict[dt.date, set[str]] = {}
+    for origin in set().union(*asked.values()):
+        own = times.get(origin, {})
+        dates = sorted(d for d, origins in asked.items() if origin in origins)
+        for i, ds in enumerate(dates):
+            if ds not in own or any(at > own[ds] for d, at in own.items() if d not in dates[i:]):
+                for d in dates[i:]:
+                    left.setdefault(d, set()).add(origin)
+                break
+    return left
+
+
+def combined_landing(spark, pages, landed, layout, days, fmt) -> tuple[DataFrame, list]:
+    """Land the requested airport-days from their pages; return their landing and its ``day_facts``.
+
+    An airport-day with a complete fetch uses that fetch's records; any other
+    uses its already-landed rows. The records are checked before any is
+    written: from the first date that cannot load on, the landing stays as it was.
     """
     origins = set().union(*days.values())
-    fresh = {tuple(r) for r in land(pages, layout, origins, sorted(days), fmt).collect()}
+    winners, records = winning_records(restrict(pages, origins, sorted(days)), layout.root)
     wanted = {(o, d) for d, os in days.items() for o in os}
-    fresh_rows = read_landing(spark, layout.landing, fmt).where(
-        partition_filter(sorted(fresh & wanted), ("origin", "ds"))
-    )
-    old = sorted(wanted - fresh)
-    old_rows = landed.select(*LANDED_SCHEMA.fieldNames()).where(partition_filter(old, ("origin", "ds")))
-    return fresh_rows.unionByName(old_rows)
+    fresh = {tuple(r) for r in winners.select("origin", "ds").collect()} & wanted
+    declared = LANDED_SCHEMA.fieldNames()
+    old_rows = landed.select(*declared).where(partition_filter(sorted(wanted - fresh), ("origin", "ds")))
+    new_rows = records.where(partition_filter(sorted(fresh), ("origin", "ds")))
+    facts = day_facts(new_rows.select(*declared).unionByName(old_rows))
+    failure = first_failure(facts, days)
+    good = sorted(fresh & {(r.origin, r.ds) for r in facts if failure is None or r.ds < failure[0]})
+    if good:
+        write_landing(new_rows.where(partition_filter(good, ("origin", "ds"))), layout.landing, fmt)
+    written = read_landing(spark, layout.landing, fmt).where(partition_filter(good, ("origin", "ds")))
+    return written.unionByName(old_rows), facts
 
 
 def available_days(pages: DataFrame, landed: DataFrame, origins=None) -> dict[dt.date, set[str]]:

@@ -68,19 +68,19 @@ FLAT_SEP = "__"
 LANDING_KEYS = ("origin", "ds", "ingest_seq")
 
 
-def _flat_fields(schema: StructType, prefix: str = "") -> list[tuple[str, DataType]]:
+def flat_fields(schema: StructType, prefix: str = "") -> list[tuple[str, DataType]]:
     out: list[tuple[str, DataType]] = []
     for f in schema.fields:
         name = f"{prefix}{FLAT_SEP}{f.name}" if prefix else f.name
         if isinstance(f.dataType, StructType):
-            out.extend(_flat_fields(f.dataType, name))
+            out.extend(flat_fields(f.dataType, name))
         else:
             out.append((name, f.dataType))
     return out
 
 
 # Every leaf of a record, flattened to parent__child names, in record order.
-RECORD_LEAVES = tuple(_flat_fields(RECORD_SCHEMA))
+RECORD_LEAVES = tuple(flat_fields(RECORD_SCHEMA))
 
 # The landed record: airport-day and arrival order, then every record leaf.
 LANDED_SCHEMA = struct(("origin", S), ("ds", DT), ("ingest_seq", L), *RECORD_LEAVES)
@@ -132,3 +132,6 @@ MART_COLUMNS = tuple(MART_SCHEMA.fieldNames())
 
 # Page size of the feed: a page with fewer records is the last one.
 PAGE_SIZE = 100
+
+# What a download made with the spare key asks for, in place of an airport's code.
+SPARE_KEY = "BACKUP"
