@@ -29,8 +29,8 @@ from tarmac.llm.tables import read
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: White space that does not stand alone between two words.
 JOINED_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
-#: Looked-up arcs and encoded words that a process keeps; a third of its memory.
-FOLLOWS_KEPT, WORDS_KEPT, SPACED_KEPT = 1 << 17, 100_000, 200_000
+#: Looked-up arcs and encoded words that a process keeps.
+FOLLOWS_KEPT, WORDS_KEPT, SPACED_KEPT = 1 << 16, 50_000, 120_000
 #: No token has more bytes.
 LONGEST = 512
 #: Tasks pass texts on when they hold so many ids.
