@@ -148,7 +148,7 @@ def winning_pages(index: DataFrame, winners: DataFrame) -> DataFrame:
     return index.join(chosen, "fetch_id").where(F.col("page_offset") <= F.col("cutoff")).select("page_id")
 
 
-def landed_records(pages: DataFrame, page_ids: DataFrame) -> DataFrame:
+def landed_records(pages: DataFrame, page_ids: DataFrame, keys: tuple = ("origin", "ds")) -> DataFrame:
     """Flat records of the listed pages, one row per data element.
 
     ``ingest_seq = page_offset + position``; NULL data holds no records. The pages are semi-joined with
@@ -156,10 +156,9 @@ def landed_records(pages: DataFrame, page_ids: DataFrame) -> DataFrame:
     they are small and record arrays stay where they are read.
     """
     kept = pages.join(page_ids, "page_id", "left_semi")
-    exploded = kept.select("origin", "ds", "page_offset", F.posexplode("data").alias("_pos", "_rec"))
+    exploded = kept.select(*keys, "page_offset", F.posexplode("data").alias("_pos", "_rec"))
     return exploded.select(
-        "origin",
-        "ds",
+        *keys,
         (F.col("page_offset") + F.col("_pos")).alias("ingest_seq"),
         *flat_columns(F.col("_rec"), pages.schema["data"].dataType.elementType),
     )
