@@ -33,7 +33,7 @@ from tarmac.plans.pipeline import (
     replace_raw_partitions,
 )
 from tarmac.plans.pipeline import daily_run as run_day
-from tarmac.plans.repair import restore_own_departures
+from tarmac.plans.repair import load_late_records, restore_own_departures
 from tarmac.plans.checks import FETCHES_CTE_SQL
 from tarmac.plans.exported import landed_table, latest_ds, pages_table, raw_table
 from tarmac.plans.reports import MART_CTE_SQL, mart_cte_sql
@@ -176,6 +176,13 @@ def restored_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, layout.raw)
 
 
+def completed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring outcomes that were landed after their flight's date into the raw history; return the raw table."""
+    layout = _with_raw(spark, tables_dir, "late")
+    load_late_records(spark, landed_table(spark, tables_dir), layout)
+    return read_raw(spark, layout.raw)
+
+
 def rebuild_raw_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the raw history from scratch by replaying every landed date in order."""
     layout = new_layout(spark, "rebuild")
@@ -428,3 +435,13 @@ own_batch AS ({_keep_last_sql("own_typed")}),
 cleaned AS (SELECT * FROM merged WHERE coalesce(departure_iata = upper(origin), true))
 {_upsert_sql("cleaned", "own_batch", True)}"""
 )
+
+# completed_history: the raw table after the late outcomes were brought in.
+_LATE_SQL = _typed_sql("castable").replace("flight_date = strftime(ds, '%Y-%m-%d')", "TRY_CAST(flight_date AS DATE) < ds")
+COMPLETED_HISTORY_SQL = f"""WITH castable AS MATERIALIZED (
+  SELECT * FROM landed_flights
+  WHERE regexp_full_match(flight_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND coalesce(regexp_full_match(flight__number, '[0-9]+'), true)
+    AND {" AND ".join(f"(TRY_CAST({c} AS TIMESTAMPTZ) IS NOT NULL OR {c} IS NULL)" for c in ("departure__scheduled", "departure__actual", "arrival__scheduled", "arrival__actual"))}),
+typed AS ({_LATE_SQL} AND departure__scheduled IS NOT NULL AND departure__delay IS NOT NULL AND NOT isnan(departure__delay)),
+batch AS ({_keep_last_sql("typed")})
+{_upsert_sql("raw_flights", "batch", True)}"""

@@ -68,6 +68,10 @@ class Layout:
     def journal(self) -> str:
         return f"{self.root}/_journal"
 
+    @property
+    def summaries(self) -> str:
+        return f"{self.root}/summaries"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -277,12 +281,20 @@ def stage_days(
     parts = touched_partitions(facts, days)
     if not parts and not also:
         return parts, None
+    rows = typed(for_date(days_landing(landing, days)))
+    batch = keep_last(rows, order=("ds", "ingest_seq")).select(*RAW_COLUMNS)
+    return stage_merge(spark, layout, batch, parts, days, run_id, null_safe, without, also)
+
+
+def stage_merge(
+    spark: SparkSession, layout: Layout, batch: DataFrame, parts: list[tuple], days: dict, run_id: str, null_safe: bool = True,
+    without: Column | None = None, also: tuple = (),
+) -> tuple[list[tuple], str]:
+    """Merge a batch whose keys fall into the raw partitions ``parts`` as ``stage_days`` does."""
     parts = sorted(
         set(parts) | set(also) | set(misplaced_partitions(spark, layout, parts) if parts else ()),
         key=lambda p: (p[0], p[1] is None, p[1] or dt.date.min),
     )
-    rows = typed(for_date(days_landing(landing, days)))
-    batch = keep_last(rows, order=("ds", "ingest_seq")).select(*RAW_COLUMNS)
     target = read_raw(spark, layout.raw).where(partition_filter(parts))
     if without is not None:
         target = target.where(~F.coalesce(without, F.lit(False)))
