@@ -38,3 +38,27 @@ def operating_flights(landed: DataFrame) -> DataFrame:
         "origin", "flight_date", "flight_iata", "last.airline_iata", "last.departure_scheduled", "last.arrival_iata",
         "departure_delay", "sold_as",
     )
+
+
+def reliability(landed: DataFrame) -> DataFrame:
+    """Per operating airline, how many flights were cancelled, diverted, delayed, on time, or never got a known delay.
+
+    Unlike ``operating_flights`` this reads records landed under any date, since many outcomes are reported later. A flight's
+    last record says whether it was cancelled or diverted; else its last known delay counts. Flights without a designator are left out.
+    """
+    shared = F.col("flight__codeshared__flight_iata")
+    designator = F.coalesce(shared, F.col("flight__iata"))
+    delay = clean_delay("departure__delay")
+    airline = F.when(shared.isNotNull(), F.col("flight__codeshared__airline_iata")).otherwise(F.col("airline__iata"))
+    place = F.struct("ds", "ingest_seq")
+    flights = landed.where(F.col("flight_date").isNotNull() & designator.isNotNull()).groupBy("origin", "flight_date", designator.alias("flight_iata")).agg(
+        F.max_by(F.struct(airline.alias("airline_iata"), "flight_status"), place).alias("last"),
+        F.max_by(delay, F.when(delay.isNotNull(), place)).alias("delay"),
+    )
+    outcome = (
+        F.when(F.col("last.flight_status").isin("cancelled", "diverted"), F.col("last.flight_status"))
+        .when(F.col("delay").isNull(), "unknown").when(F.col("delay") > 0, "delayed").otherwise("on_time")
+    )
+    return flights.select("last.airline_iata", outcome.alias("outcome")).groupBy("airline_iata").agg(
+        F.count(F.lit(1)).alias("flights"), *(F.count_if(F.col("outcome") == x).alias(x) for x in ("cancelled", "diverted", "unknown", "delayed", "on_time"))
+    )

@@ -18,6 +18,7 @@ from tarmac.operators.audit import (
 )
 from tarmac.operators.batch import for_date, typed
 from tarmac.operators.fetches import fetch_status, page_index, winning_fetches
+from tarmac.operators.names import misspelt_airlines
 from tarmac.operators.quality import (
     delay_mismatches,
     duplicate_keys,
@@ -301,6 +302,21 @@ AIRLINE_NAME_VARIANTS_SQL = """SELECT * FROM (
 WHERE variants >= 2"""
 
 
+def airline_name_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline names in raw that look like misspellings of a more used name, which split one airline over several report groups."""
+    return misspelt_airlines(raw_table(spark, tables_dir))
+
+
+AIRLINE_NAME_LINKS_SQL = """WITH names AS (
+  SELECT lower(trim(airline_name)) AS name, count(*) AS flights, coalesce(list(DISTINCT airline_iata) FILTER (WHERE airline_iata IS NOT NULL), []) AS codes
+  FROM raw_flights WHERE airline_name IS NOT NULL GROUP BY ALL)
+SELECT DISTINCT ON (a.name) a.name AS airline_name, a.flights, b.name AS usual_name, b.flights AS usual_flights, levenshtein(a.name, b.name) AS edits,
+       list_has_any(a.codes, b.codes) AS same_code
+FROM names a JOIN names b ON b.flights > a.flights OR b.flights = a.flights AND b.name < a.name
+WHERE levenshtein(a.name, b.name) <= CASE WHEN least(length(a.name), length(b.name)) >= 9 THEN 2 WHEN least(length(a.name), length(b.name)) >= 5 THEN 1 ELSE 0 END
+ORDER BY a.name, b.flights DESC, b.name"""
+
+
 def codeshare_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per airport-day, landed records that are codeshare copies of another airline's flight.
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators.patterns import disruptions, inbound_effect, level_shifts
+from tarmac.operators.patterns import disruptions, inbound_effect, level_shifts, spillover
 from tarmac.operators.versions import as_of, record_versions
 from tarmac.plans.checks import FETCHES_CTE_SQL
 from tarmac.plans.exported import pages_table, raw_table
@@ -70,3 +70,17 @@ FROM periods p JOIN flights f ON p.origin = f.origin AND f.scheduled BETWEEN sta
 def delay_level_shifts(spark: SparkSession, tables_dir: str, shortest: int = 7, price: float = 3.0) -> DataFrame:
     """Since when each airline's daily delay has been at its present level, and the levels before."""
     return level_shifts(raw_table(spark, tables_dir), shortest, price)
+
+
+def delay_spillover(spark: SparkSession, tables_dir: str, longest_lag: int = 6) -> DataFrame:
+    """Which airports' delays are followed, some hours later, by delays at another airport."""
+    return spillover(raw_table(spark, tables_dir), longest_lag)
+
+
+DELAY_SPILLOVER_SQL = """WITH levels AS (
+  SELECT origin, epoch_us(departure_scheduled) // 3600000000 AS hour, avg(CASE WHEN departure_delay IS NULL OR isnan(departure_delay) THEN 0 ELSE departure_delay END) AS level
+  FROM raw_flights WHERE departure_scheduled IS NOT NULL GROUP BY ALL),
+surplus AS (SELECT origin, hour, level - avg(level) OVER (PARTITION BY origin, hour % 24) AS surplus FROM levels)
+SELECT a.origin AS from_origin, b.origin AS to_origin, b.hour - a.hour AS lag_hours, count(*) AS hours,
+       CASE WHEN max(a.surplus) - min(a.surplus) >= 1e-9 AND max(b.surplus) - min(b.surplus) >= 1e-9 THEN corr(a.surplus, b.surplus) END AS correlation
+FROM surplus a JOIN surplus b ON a.origin <> b.origin AND b.hour - a.hour BETWEEN 1 AND 6 GROUP BY ALL"""

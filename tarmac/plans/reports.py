@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import DOMESTIC_CODES, fill_delay, week_start
 from tarmac.operators.batch import keep_last
-from tarmac.operators.flown import operating_flights as flown
+from tarmac.operators.flown import operating_flights as flown, reliability
 from tarmac.operators.mart import build_mart
 from tarmac.operators.reports import (
     cumulative_delay,
@@ -669,3 +669,26 @@ SELECT n.origin, n.ds AS flight_date, n.designator AS flight_iata,
 FROM numbered n JOIN sold s ON n.origin = s.origin AND n.ds = s.ds
      AND n.designator IS NOT DISTINCT FROM s.designator AND n.unnamed IS NOT DISTINCT FROM s.unnamed
 WHERE n.place = 1"""
+
+
+def airline_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How reliably each operating airline departs; cancelled, diverted and unknown flights do not count as punctual."""
+    return reliability(read_landed_table(spark, table_path(tables_dir, "landed_flights")))
+
+
+AIRLINE_RELIABILITY_SQL = """WITH records AS (
+  SELECT *, coalesce(flight__codeshared__flight_iata, flight__iata) AS designator,
+         CASE WHEN flight__codeshared__flight_iata IS NOT NULL THEN flight__codeshared__airline_iata ELSE airline__iata END AS airline_iata
+  FROM landed_flights WHERE flight_date IS NOT NULL),
+last AS (
+  SELECT DISTINCT ON (origin, flight_date, designator) origin, flight_date, designator, airline_iata, flight_status
+  FROM records WHERE designator IS NOT NULL ORDER BY origin, flight_date, designator, ds DESC, ingest_seq DESC),
+known AS (
+  SELECT DISTINCT ON (origin, flight_date, designator) origin, flight_date, designator, departure__delay AS delay
+  FROM records WHERE departure__delay IS NOT NULL AND NOT isnan(departure__delay) ORDER BY origin, flight_date, designator, ds DESC, ingest_seq DESC),
+outcomes AS (
+  SELECT airline_iata, CASE WHEN flight_status IN ('cancelled', 'diverted') THEN flight_status WHEN delay IS NULL THEN 'unknown' WHEN delay > 0 THEN 'delayed' ELSE 'on_time' END AS outcome
+  FROM last LEFT JOIN known USING (origin, flight_date, designator))
+SELECT airline_iata, count(*) AS flights, count(*) FILTER (WHERE outcome = 'cancelled') AS cancelled, count(*) FILTER (WHERE outcome = 'diverted') AS diverted,
+       count(*) FILTER (WHERE outcome = 'unknown') AS unknown, count(*) FILTER (WHERE outcome = 'delayed') AS delayed, count(*) FILTER (WHERE outcome = 'on_time') AS on_time
+FROM outcomes GROUP BY airline_iata"""

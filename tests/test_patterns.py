@@ -10,7 +10,7 @@ import pytest
 
 from frames import assert_same_rows, duckdb_rows, spark_rows
 from rows import page, pages_frame, record
-from tarmac.operators.patterns import cut_series, level_shifts
+from tarmac.operators.patterns import cut_series, level_shifts, spillover
 from tarmac.operators.versions import as_of, record_versions
 from tarmac.plans import patterns
 from tarmac.sources.schemas import RAW_SCHEMA
@@ -23,6 +23,7 @@ TABLES = ["flight_pages", "raw_flights"]
     (patterns.flight_record_versions, patterns.FLIGHT_RECORD_VERSIONS_SQL),
     (patterns.inbound_delay_effect, patterns.INBOUND_DELAY_EFFECT_SQL),
     (patterns.disruption_periods, patterns.DISRUPTION_PERIODS_SQL),
+    (patterns.delay_spillover, patterns.DELAY_SPILLOVER_SQL),
 ])
 def test_queries_equal_their_sql(spark, request, tables, query, sql):
     folder = request.getfixturevalue(tables)
@@ -73,3 +74,17 @@ def test_planted_shifts_are_found_and_flat_series_stay_whole(spark):
             rows.append(tuple(fields.values()))
     found = {(r.airline_iata, r.started): r.dates for r in level_shifts(spark.createDataFrame(rows, RAW_SCHEMA), 7, 3.0).collect()}
     assert found == {("flat", start): 40, ("shift", start): 23, ("shift", start + dt.timedelta(days=23)): 17}
+
+
+def test_a_planted_lag_is_found(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    delays = [rng.randint(0, 60) for _ in range(24 * 20)]
+    rows = []
+    for i, value in enumerate(delays):
+        for origin, later in (("aaa", 0), ("bbb", 3)):
+            if i % 7:  # some hours have no flights
+                at = start + dt.timedelta(hours=i + later, minutes=59)
+                rows.append(tuple((dict.fromkeys(RAW_SCHEMA.fieldNames()) | {"origin": origin, "departure_scheduled": at, "departure_delay": float(value)}).values()))
+    found = {(r.from_origin, r.lag_hours): r.correlation for r in spillover(spark.createDataFrame(rows, RAW_SCHEMA), 6).collect()}
+    assert found["aaa", 3] > 0.999 and all(abs(x) < 0.3 for pair, x in found.items() if pair != ("aaa", 3)) and len(found) == 12

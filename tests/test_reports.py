@@ -55,6 +55,7 @@ REPORTS = {
     "duplicate_raw_keys": (checks.duplicate_raw_keys, checks.DUPLICATE_RAW_KEYS_SQL),
     "delay_consistency_check": (checks.delay_consistency_check, checks.DELAY_CONSISTENCY_CHECK_SQL),
     "airline_name_variants": (checks.airline_name_variants, checks.AIRLINE_NAME_VARIANTS_SQL),
+    "airline_reliability": (reports.airline_reliability, reports.AIRLINE_RELIABILITY_SQL),
     "operating_flights": (reports.operating_flights, reports.OPERATING_FLIGHTS_SQL),
     "codeshare_copies": (checks.codeshare_copies, checks.CODESHARE_COPIES_SQL),
     "declared_vs_loaded": (checks.declared_vs_loaded, checks.DECLARED_VS_LOADED_SQL),
