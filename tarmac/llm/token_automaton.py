@@ -2,9 +2,8 @@
 
 The automaton has a state for each last token, and an arc for each token that may follow it. Merges are
 added one after another. The gadget for a merge of u and v into w takes the arc v away from state u, leads into w
-wherever an arc u led on to v, and gives w the outgoing arcs of v. Arcs are inherited, not
-copied: whether x may be followed by y is looked up through the gadgets from the last merge back, and
-then kept. Exactly one path through the automaton spells a word: its encoding.
+wherever an arc u led on to v, and gives w the outgoing arcs of v. States with equal arcs share a row of the resulting table,
+and arcs that no merge tells apart share a column. Exactly one path through the automaton spells a word: its encoding.
 """
 
 from __future__ import annotations
@@ -29,10 +28,8 @@ from tarmac.llm.tables import read
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: White space that does not stand alone between two words.
 JOINED_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
-#: Looked-up arcs and encoded words that a process keeps.
-FOLLOWS_KEPT, WORDS_KEPT, SPACED_KEPT = 1 << 16, 50_000, 120_000
-#: No token has more bytes.
-LONGEST = 512
+#: Encoded words that a process keeps.
+WORDS_KEPT, SPACED_KEPT = 50_000, 120_000
 #: Tasks pass texts on when they hold so many ids.
 BATCH_IDS = 1 << 20
 
@@ -44,6 +41,47 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def transitions(first: list[int], merges: list[tuple[int, int, int]], size: int) -> tuple[list[int], list[bytes], list[int]]:
+    """Compile merges (u, v, w) of tokens below `size` into a transition table; `first` lists the tokens that no merge makes.
+
+    Returns each token's column, each state's row (a bit is set where the arc of that column is missing) and the tokens that texts can reach.
+    An arc made from u lacks wherever u lacked by then. Arcs are numbered so that those made from one arc after any given merge follow it
+    directly; what a merge takes away, now and from later arcs, is then one run of numbers.
+    """
+    made: dict[int, tuple[int, int]] = {}
+    for u, v, w in merges:
+        made.setdefault(w, (u, v))  # once a token can be made, no other pair that spells it is left
+    run, place, width = [1] * size, [0] * size, []
+    for w, (u, v) in reversed(made.items()):
+        place[w] = run[u]
+        # of three equal tokens the first two merge, so the third cannot be part of a pair
+        width.append(run[v] + (run[w] if u == v else 0))
+        run[u] += run[w]
+    width.reverse()
+    at = 0
+    for token in first:
+        place[token], at = at, at + run[token]
+    for w, (u, _) in made.items():
+        place[w] += place[u]
+    edges = np.zeros(at + 1, np.int64)
+    for (_, v), n in zip(made.values(), width, strict=True):
+        edges[[place[v], place[v] + n]] = 1
+    columns = np.cumsum(edges).tolist()
+    missing, live = [0] * size, dict.fromkeys(first)
+    for (w, (u, v)), n in zip(made.items(), width, strict=True):
+        if u in live and v in live and not missing[u] >> columns[place[v]] & 1:
+            live[w] = None
+        missing[w] = missing[v]
+        missing[u] |= (1 << columns[place[v] + n]) - (1 << columns[place[v]])
+    if lost := [w for u, v, w in merges if w not in live and (u, v) != made[w]]:
+        raise ValueError(f"token {lost[0]} has several merges, and the first of them can never apply")
+    rows: dict[bytes, bytes] = {}
+    for token, gaps in enumerate(missing):
+        row = gaps.to_bytes(columns[-1] // 8 + 1, "little")
+        missing[token] = rows.setdefault(row, row)
+    return [columns[x] for x in place], missing, list(live)
+
+
 class TokenAutomaton:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -57,21 +95,11 @@ class TokenAutomaton:
             self.labels[i] = bytes(to_byte[c] for c in token)
         for token, i in self.added.items():
             self.labels[i] = token.encode()
-        self.born, self.left, self.right = [0] * size, [0] * size, [0] * size
-        self.merged: dict[tuple[int, int], int] = {}
+        merges = [(vocabulary[u], vocabulary[v], vocabulary[u + v]) for u, v in (x.split(" ") if isinstance(x, str) else x for x in spec["model"]["merges"])]
+        self.column, self.closed, live = transitions([i for token, i in vocabulary.items() if len(token) == 1], merges, size)
         self.tree: dict[int, list] = {}  # byte -> [token that ends here or -1, what may come next]
-        for token, i in vocabulary.items():
-            if len(token) == 1:
-                self._spell(i)
-        for turn, pair in enumerate(spec["model"]["merges"], 1):
-            u, v = (vocabulary[x] for x in (pair.split(" ") if isinstance(pair, str) else pair))
-            w = vocabulary["".join(pair) if not isinstance(pair, str) else pair.replace(" ", "", 1)]
-            if not self.born[w] and self._open(u, v, turn - 1):  # else no text ever reaches this merge
-                self.born[w], self.left[w], self.right[w] = turn, u, v
-                self._spell(w)
-            self.merged.setdefault((u, v), turn)
-        last_turn = len(spec["model"]["merges"])
-        self.follows = Recent(lambda pair: self._open(*pair, last_turn), FOLLOWS_KEPT)
+        for token in live:
+            self._spell(token)
         self.known = Recent(self._pack, WORDS_KEPT)
         self.spaced = Recent(lambda run: self._pack(" " + run), SPACED_KEPT)  # most words follow a space, which is part of them
 
@@ -82,50 +110,30 @@ class TokenAutomaton:
             tree = node[1]
         node[0] = token
 
-    def _open(self, x: int, y: int, turn: int) -> bool:
-        """Whether state x has the arc y after the first `turn` merges."""
-        while True:
-            if self.merged.get((x, y), turn + 1) <= turn:
-                return False
-            a, b = self.born[x], self.born[y]
-            if not a and not b:
-                return True
-            turn = max(a, b) - 1
-            if b > a and self.left[y] == self.right[y] == x:
-                return False  # of three equal tokens the first two merge
-            x, y = (self.right[x] if a >= b else x), (self.left[y] if b >= a else y)
-
-    def _from(self, rest: bytes) -> list[int]:
-        """Tokens that `rest` starts with, the longest last."""
-        tree, found = self.tree, []
-        for byte in rest:
-            if byte not in tree:
-                break
-            token, tree = tree[byte]
-            if token >= 0:
-                found.append(token)
-        return found
-
     def encode_word(self, word: bytes) -> list[int]:
-        """The labels of the one path that spells the word. A place that leads nowhere is entered once."""
-        labels, follows = self.labels, self.follows
-        at, path, choices, closed = 0, [], [self._from(word[:LONGEST])], set()
-        while choices:
-            if not choices[-1]:
-                closed.add(at)
-                choices.pop()
-                at -= len(labels[path.pop()]) if path else 0
-                continue
-            token = choices[-1].pop()
-            end = at + len(labels[token])
-            if end in closed or path and not follows[path[-1], token]:
-                continue
-            path.append(token)
-            if end == len(word):
-                return path
-            at = end
-            choices.append(self._from(word[at : at + LONGEST]))
-        raise ValueError("the vocabulary lacks a byte of this word")
+        """The labels of the one path that spells the word.
+
+        Every beginning of the word has such a path too. Its last token is the state that the automaton is in there, so one pass over
+        the word finds the state at each place, and the path is read off from the end.
+        """
+        column, states = self.column, [-1] * (len(word) + 1)
+        for start in range(len(word)):
+            closed, tree = self.closed[states[start]] if start else None, self.tree
+            for end in range(start + 1, len(word) + 1):
+                if word[end - 1] not in tree:
+                    break
+                token, tree = tree[word[end - 1]]
+                if token >= 0 and states[end] < 0 and (closed is None or not closed[column[token] >> 3] >> (column[token] & 7) & 1):
+                    states[end] = token
+            if states[-1] >= 0:
+                break
+            if states[start + 1] < 0:
+                raise ValueError("the vocabulary lacks a byte of this word")
+        path, at = [], len(word)
+        while at:
+            path.append(states[at])
+            at -= len(self.labels[path[-1]])
+        return path[::-1]
 
     def _pack(self, text: str) -> bytes:
         """The ids of a text without added tokens, as 32-bit numbers."""
