@@ -96,19 +96,20 @@ class TokenAutomaton:
         for token, i in self.added.items():
             self.labels[i] = token.encode()
         merges = [(vocabulary[u], vocabulary[v], vocabulary[u + v]) for u, v in (x.split(" ") if isinstance(x, str) else x for x in spec["model"]["merges"])]
-        self.column, self.closed, live = transitions([i for token, i in vocabulary.items() if len(token) == 1], merges, size)
-        self.tree: dict[int, list] = {}  # byte -> [token that ends here or -1, what may come next]
+        columns, self.closed, live = transitions([i for token, i in vocabulary.items() if len(token) == 1], merges, size)
+        self.tree: dict[int, list] = {}  # byte -> [token that ends here or -1, what may come next, byte and bit of the token's column]
         for token in live:
-            self._spell(token)
+            self._spell(token, columns[token])
+        self.longest = max(len(self.labels[token]) for token in live)
         self.known = Recent(self._pack, WORDS_KEPT)
         self.spaced = Recent(lambda run: self._pack(" " + run), SPACED_KEPT)  # most words follow a space, which is part of them
 
-    def _spell(self, token: int) -> None:
+    def _spell(self, token: int, column: int) -> None:
         tree = self.tree
         for byte in self.labels[token]:
-            node = tree.setdefault(byte, [-1, {}])
+            node = tree.setdefault(byte, [-1, {}, 0, 0])
             tree = node[1]
-        node[0] = token
+        node[0], node[2], node[3] = token, column >> 3, 1 << (column & 7)
 
     def encode_word(self, word: bytes) -> list[int]:
         """The labels of the one path that spells the word.
@@ -116,16 +117,20 @@ class TokenAutomaton:
         Every beginning of the word has such a path too. Its last token is the state that the automaton is in there, so one pass over
         the word finds the state at each place, and the path is read off from the end.
         """
-        column, states = self.column, [-1] * (len(word) + 1)
-        for start in range(len(word)):
-            closed, tree = self.closed[states[start]] if start else None, self.tree
-            for end in range(start + 1, len(word) + 1):
-                if word[end - 1] not in tree:
+        size, states, closed = len(word), [-1] * (len(word) + 1), bytes(len(self.closed[0]))  # any token may come first
+        for start in range(size):
+            if start:
+                closed = self.closed[states[start]]
+            tree, end = self.tree, start
+            for byte in word[start : start + self.longest]:
+                node = tree.get(byte)
+                if node is None:
                     break
-                token, tree = tree[word[end - 1]]
-                if token >= 0 and states[end] < 0 and (closed is None or not closed[column[token] >> 3] >> (column[token] & 7) & 1):
+                end += 1
+                token, tree, place, bit = node
+                if token >= 0 and states[end] < 0 and not closed[place] & bit:
                     states[end] = token
-            if states[-1] >= 0:
+            if states[size] >= 0:
                 break
             if states[start + 1] < 0:
                 raise ValueError("the vocabulary lacks a byte of this word")
