@@ -2,7 +2,7 @@
 
 Each job reads its input with ``readStream`` under a declared schema and
 handles every micro-batch in ``foreachBatch``: the batch is appended to a
-store partitioned by airport-day, and only the airport-days it touched are
+store partitioned by logical date, and only the airport-days it touched are
 recomputed and rewritten. Progress is kept in the stream's checkpoint plus
 small append-only logs next to the tables, so a restarted stream neither
 loses input nor applies a day twice.
@@ -24,8 +24,8 @@ from tarmac.functions.columns import fill_delay, weekday_label
 from tarmac.operators.audit import ingest_audit
 from tarmac.operators.fetches import fetch_status, landed_records, page_index, page_records, winning_fetches, winning_pages
 from tarmac.plans.pipeline import Layout, load_days
-from tarmac.sources.schemas import DT, L, LANDED_SCHEMA, PAGE_SCHEMA, RAW_PARTITION, S, TS, struct
-from tarmac.sources.tables import clear_partitions, partition_filter, read_raw, write_landing
+from tarmac.sources.schemas import DT, L, LANDED_SCHEMA, PAGE_SCHEMA, RAW_FOLDERS, RAW_PARTITION, S, TS, struct
+from tarmac.sources.tables import clear_partitions, partition_filter, read_raw, same_dates, write_landing
 from tarmac.streaming.stores import append, read_store, run_to_end, stream_source
 
 # Light summary of a page: everything the audit needs, without the records.
@@ -224,8 +224,8 @@ def weekday_report_stream(
 ) -> str:
     """Run the streaming load and keep per-partition weekday measures in step; returns their path.
 
-    Each time the load rewrites raw partitions, the measures of exactly those
-    partitions are recomputed and replaced, so the report (``combine_partials``
+    Each time the load rewrites raw partitions, the measures of exactly their
+    dates are recomputed and replaced, so the report (``combine_partials``
     over the table) always matches the raw table.
     """
     partials = f"{layout.root}/weekday_partials"
@@ -233,9 +233,10 @@ def weekday_report_stream(
     def write(raw: DataFrame, dynamic: bool) -> None:
         (
             weekday_partials(raw)
+            .hint("rebalance", *RAW_FOLDERS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-            .partitionBy(*RAW_PARTITION)
+            .partitionBy(*RAW_FOLDERS)
             .parquet(partials)
         )
 
@@ -243,7 +244,7 @@ def weekday_report_stream(
 
     def refresh(parts: list[tuple]) -> None:
         if parts:
-            write(read_raw(spark, layout.raw).where(partition_filter(parts)), dynamic=True)
+            write(read_raw(spark, layout.raw).where(same_dates(parts)), dynamic=True)
 
     load_stream(spark, landed_path, layout, files_per_batch, on_publish=refresh)
     return partials

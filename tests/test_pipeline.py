@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tarmac.plans.pipeline import (
     day_facts,
     land,
     load,
+    rebuild_raw,
     record_days,
     refresh_mart,
     refresh_mart_partitions,
@@ -30,7 +32,7 @@ from tarmac.plans.pipeline import (
     stage_days,
 )
 from tarmac.sources.schemas import RAW_SCHEMA
-from tarmac.sources.tables import read_landing, read_mart, read_raw, write_raw_full
+from tarmac.sources.tables import partition_filter, read_landing, read_mart, read_raw, write_raw_full
 
 DS = dt.date(2024, 4, 1)
 
@@ -319,3 +321,37 @@ def test_a_mart_date_whose_last_row_is_gone_is_cleared(spark, scratch):
     replace_raw_partitions(spark, spark.createDataFrame([], RAW_SCHEMA), layout.raw, gone)
     refresh_mart_partitions(spark, layout, gone)
     assert [r.flight_date for r in read_mart(spark, layout.mart).collect()] == [days[1]]
+
+
+def airport_flights(spark, airports, delay=1.0):
+    """Made-up flights, one an airport."""
+    return landed_frame(spark, [
+        landed_row(a, DS, 1, flight_date=str(DS), departure__scheduled=f"{DS}T10:00:00+00:00", departure__delay=delay, arrival__airport="Almaty") for a in airports
+    ])
+
+
+def test_the_folders_of_the_raw_history_do_not_grow_with_airports(spark, scratch):
+    layout, airports = Layout(scratch), [f"a{i}" for i in range(30)]
+    load(spark, airport_flights(spark, airports), layout, DS)
+    assert [f for f in os.listdir(layout.raw) if "=" in f] == [f"sched_date={DS}"]
+    load(spark, airport_flights(spark, airports[:1], 2.0), layout, DS)
+    assert {r.origin: r.departure_delay for r in read_raw(spark, layout.raw).collect()} == dict.fromkeys(airports, 1.0) | {"a0": 2.0}
+
+
+def test_a_load_keeps_the_folders_of_a_rebuilt_history(spark, scratch):
+    layout = Layout(scratch)
+    rebuild_raw(spark, airport_flights(spark, ["nqz", "ala"]), layout)
+    load(spark, airport_flights(spark, ["nqz", "cit"], 2.0), layout, DS)
+    assert {f for f in os.listdir(layout.raw) if "=" in f} == {"origin=nqz", "origin=ala", "origin=cit"}
+    assert {r.origin: r.departure_delay for r in read_raw(spark, layout.raw).collect()} == {"nqz": 2.0, "ala": 1.0, "cit": 2.0}
+
+
+def test_a_partition_filter_names_an_airport_once(spark):
+    days = [DS + dt.timedelta(days=i) for i in range(20)] + [None]
+    grid = [(f"a{i}", d) for i in range(50) for d in days]
+    rows = spark.createDataFrame(grid, "origin string, sched_date date")
+    left_out = {("a3", days[2]), ("a7", None), ("a8", None)}
+    chosen = partition_filter([p for p in grid if p not in left_out])
+    assert {tuple(r) for r in rows.collect()} - {tuple(r) for r in rows.where(chosen).collect()} == left_out
+    assert str(chosen).count("a49") == 1
+    assert rows.where(partition_filter([])).count() == 0
