@@ -2,8 +2,8 @@
 
 A micro-batch holds only new input, but a fetch's pages (or an airport-day's
 records) can arrive over several batches. Each batch is therefore appended
-to a store partitioned by airport-day; recomputation then reads only the
-airport-days the batch touched. Replaying a batch (after a restart) appends
+to a store partitioned by logical date, in few files however many airports
+there are; recomputation then reads only the dates the batch touched. Replaying a batch (after a restart) appends
 exact copies, which reads drop by the input's unique key, so replays are
 harmless.
 """
@@ -34,10 +34,10 @@ def stream_source(spark: SparkSession, path: str, schema: StructType, files_per_
 
 
 def append(batch: DataFrame, store: str) -> list[tuple[str, dt.date]]:
-    """Append a micro-batch to a store partitioned by origin and ds; return the airport-days it touched."""
+    """Append a micro-batch to a store partitioned by ds; return the airport-days it touched."""
     days = [(r[0], r[1]) for r in batch.select("origin", "ds").distinct().collect()]
     if days:
-        batch.write.mode("append").partitionBy("origin", "ds").parquet(store)
+        batch.write.mode("append").partitionBy("ds").parquet(store)
     return days
 
 
