@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import clean_delay, fill_delay
+from tarmac.operators.correlations import lagged_correlations
 from tarmac.sources.tables import saved
 
 
@@ -127,18 +128,10 @@ def spillover(raw: DataFrame, longest_lag: int) -> DataFrame:
     """How an airport's hourly delay goes together with another airport's, one to ``longest_lag`` hours later.
 
     What counts is an hour's surplus over the airport's mean at that hour of day, so a rhythm that all airports share
-    shows no link. Hours without flights are left out. The hourly levels are written first, so flights are read once; hours then
-    meet by their number, and the sums per pair of airports combine before they are shuffled.
+    shows no link. Hours without flights are left out. The hourly levels are written first, so flights are read once; the
+    airports' series then meet in blocks (see ``lagged_correlations``).
     """
     hour = F.floor(F.unix_seconds("departure_scheduled") / 3600)
     levels = raw.where("departure_scheduled IS NOT NULL").groupBy("origin", hour.alias("hour")).agg(F.avg(fill_delay("departure_delay")).alias("level"))
     usual = F.avg("level").over(Window.partitionBy("origin", F.pmod("hour", F.lit(24))))
-    surplus = saved(levels.select("origin", "hour", (F.col("level") - usual).alias("surplus")), "surplus")
-    earlier = surplus.select(
-        F.col("origin").alias("from_origin"), F.col("surplus").alias("x"), "hour", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(longest_lag).cast("long"))).alias("lag_hours")
-    ).withColumn("hour", F.col("hour") + F.col("lag_hours"))
-    later = surplus.select(F.col("origin").alias("to_origin"), F.col("surplus").alias("y"), "hour")
-    varied = (F.max("x") - F.min("x") >= 1e-9) & (F.max("y") - F.min("y") >= 1e-9)
-    return earlier.join(later, "hour").where("from_origin <> to_origin").groupBy("from_origin", "to_origin", "lag_hours").agg(
-        F.count(F.lit(1)).alias("hours"), F.when(varied, F.corr("x", "y")).alias("correlation")
-    )
+    return lagged_correlations(saved(levels.select("origin", "hour", (F.col("level") - usual).alias("surplus")), "surplus"), longest_lag)

@@ -10,6 +10,7 @@ import pytest
 
 from frames import assert_same_rows, duckdb_rows, spark_rows
 from rows import page, pages_frame, record
+from tarmac.operators.correlations import lagged_correlations
 from tarmac.operators.patterns import cut_series, level_shifts, spillover
 from tarmac.operators.versions import as_of, record_versions
 from tarmac.plans import patterns
@@ -88,3 +89,30 @@ def test_a_planted_lag_is_found(spark):
                 rows.append(tuple((dict.fromkeys(RAW_SCHEMA.fieldNames()) | {"origin": origin, "departure_scheduled": at, "departure_delay": float(value)}).values()))
     found = {(r.from_origin, r.lag_hours): r.correlation for r in spillover(spark.createDataFrame(rows, RAW_SCHEMA), 6).collect()}
     assert found["aaa", 3] > 0.999 and all(abs(x) < 0.3 for pair, x in found.items() if pair != ("aaa", 3)) and len(found) == 12
+
+
+def test_correlations_in_blocks_equal_pair_by_pair(spark):
+    """Made-up series: full, with gaps, constant, nearly constant, far from zero, of one or two hours, and with an infinite value."""
+    rng = np.random.default_rng(5)
+    series = {f"a{i:02d}": dict(enumerate(rng.normal(size=60))) for i in range(8)}
+    series |= {f"gaps{i}": {h: x for h, x in enumerate(rng.normal(size=60)) if rng.random() < 0.1} for i in range(4)}
+    series |= {"flat": dict.fromkeys(range(60), 3.0), "near": {h: 1e-11 * h for h in range(60)}, "far": {h: 1e6 + x for h, x in enumerate(rng.normal(size=60))}}
+    series |= {"one": {30: 1.0}, "two": {30: 1.0, 31: 2.0}, "endless": {h: float("inf") if h == 50 else float(h % 7) for h in range(0, 60, 2)}}
+    rows = [(origin, hour, float(x)) for origin, points in series.items() for hour, x in points.items()]
+    expected = {}
+    for a, xs in series.items():
+        for b, ys in series.items():
+            for lag in (1, 2, 3):
+                pairs = [(x, ys[h + lag]) for h, x in xs.items() if h + lag in ys]
+                if a != b and pairs:
+                    x, y = np.array(pairs).T
+                    varied = max(x) - min(x) >= 1e-9 and max(y) - min(y) >= 1e-9
+                    with np.errstate(all="ignore"):
+                        expected[a, b, lag] = (len(x), np.corrcoef(x, y)[0, 1] if varied else None)
+    result = lagged_correlations(spark.createDataFrame(rows, "origin string, hour long, surplus double"), 3, block_series=2)
+    assert "Join" not in result._jdf.queryExecution().toString()  # hours of two airports never meet as rows
+    found = {(r.from_origin, r.to_origin, r.lag_hours): (r.hours, r.correlation) for r in result.collect()}
+    assert found.keys() == expected.keys()
+    for key, (hours, value) in expected.items():
+        assert found[key][0] == hours and (found[key][1] is None) == (value is None), key
+        assert value is None or found[key][1] == pytest.approx(value, abs=1e-9, nan_ok=True), key
