@@ -37,11 +37,13 @@ def page_index(pages: DataFrame) -> DataFrame:
 
     ``page_id`` is the smallest id saved for that page, the copy to land.
     ``records`` counts the page's data elements (NULL data as 0) by sizing one
-    leaf field, so the scan reads no other record field. Pages that already
-    carry a ``records`` count (light page summaries) use it.
+    leaf field. It is a column before the pages are grouped: only then does the
+    scan leave out all other record fields. Pages that already carry a
+    ``records`` count (light page summaries) use it.
     """
     n = page_records() if "data" in pages.columns else F.col("records")
-    return pages.groupBy("fetch_id", "page_offset").agg(
+    light = pages.select("page_id", "fetch_id", "page_offset", "origin", "ds", "requested_iata", "fetched_at", "pagination", n.alias("records"))
+    return light.groupBy("fetch_id", "page_offset").agg(
         F.min("page_id").alias("page_id"),
         F.max("origin").alias("origin"),
         F.max("ds").alias("ds"),
@@ -49,7 +51,7 @@ def page_index(pages: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("fetched_at"),
         F.max(F.col("pagination.count")).alias("count"),
         F.max(F.col("pagination.total")).alias("total"),
-        F.max(n).cast("long").alias("records"),
+        F.max("records").cast("long").alias("records"),
     )
 
 

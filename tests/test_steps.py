@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_rows, duckdb_rows, spark_rows
+from tarmac.operators.fetches import page_index
 from tarmac.plans import steps
+from tarmac.plans.exported import pages_table
 
 STEPS = {
     "select_columns": (steps.select_load_columns, steps.SELECT_COLUMNS_SQL),
@@ -54,3 +56,8 @@ def test_nan_to_null_leaves_no_nan_and_adds_one_null_per_nan(spark, odd):
         nans, nulls = source.select(F.count_if(F.isnan(c)), F.count_if(F.col(c).isNull())).first()
         left, now_null = out.select(F.count_if(F.isnan(c)), F.count_if(F.col(c).isNull())).first()
         assert left == 0 and now_null == nulls + nans, (c, nans, nulls, now_null)
+
+
+def test_page_index_reads_one_field_of_the_records(spark, sf0001):
+    scan = page_index(pages_table(spark, sf0001))._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+    assert "data:array<struct<flight_date:string>>" in scan.schema().catalogString()
