@@ -26,7 +26,7 @@ from tarmac.operators.fetches import fetch_status, landed_records, page_index, p
 from tarmac.plans.pipeline import Layout, load_days
 from tarmac.sources.schemas import DT, L, LANDED_SCHEMA, PAGE_SCHEMA, RAW_FOLDERS, RAW_PARTITION, S, TS, struct
 from tarmac.sources.tables import clear_partitions, partition_filter, read_raw, same_dates, write_landing
-from tarmac.streaming.stores import append, read_store, run_to_end, stream_source
+from tarmac.streaming.stores import append, each_once, read_store, run_to_end, stream_source
 
 # Light summary of a page: everything the audit needs, without the records.
 PAGE_SUMMARY_SCHEMA = StructType(
@@ -73,23 +73,21 @@ def land_stream(
         days = append(batch, store)
         if not days:
             return
-        pages = read_store(spark, store, PAGE_SCHEMA, ["page_id"], days)
+        pages = each_once(read_store(spark, store, PAGE_SCHEMA, days=days), ["page_id"])
         index = page_index(pages)
-        winners = winning_fetches(fetch_status(index))
         current = _read_log(spark, winner_log, WINNER_LOG_SCHEMA).where(
             partition_filter(sorted(days), ("origin", "ds"))
         )
         latest = current.groupBy("origin", "ds").agg(F.max_by("fetch_id", "batch_id").alias("fetch_id"))
-        changed = winners.join(latest, ["origin", "ds", "fetch_id"], "left_anti")
-        fresh = [(r.origin, r.ds, r.fetch_id) for r in changed.select("origin", "ds", "fetch_id").collect()]
+        chosen = winning_fetches(fetch_status(index)).join(latest, ["origin", "ds", "fetch_id"], "left_anti").checkpoint()
+        found = chosen.select("origin", "ds", "fetch_id", "received").collect()  # one row per airport-day
+        fresh = [(r.origin, r.ds, r.fetch_id) for r in found]
         if not fresh:
             return
-        chosen = winners.where(partition_filter([(o, d) for o, d, _ in fresh], ("origin", "ds")))
         ids_dir = f"{layout.root}/_stream/winning_pages/{uuid.uuid4().hex}"
         winning_pages(index, chosen).write.parquet(ids_dir)
         write_landing(landed_records(pages, spark.read.schema("page_id LONG").parquet(ids_dir)), layout.landing, fmt)
-        empty = [(r.origin, r.ds) for r in chosen.where(F.coalesce("received", F.lit(0)) == 0).select("origin", "ds").collect()]
-        clear_partitions(spark, layout.landing, empty, ("origin", "ds"), fmt)
+        clear_partitions(spark, layout.landing, [(r.origin, r.ds) for r in found if not r.received], ("origin", "ds"), fmt)
         now = dt.datetime.now(dt.timezone.utc)
         log = [(o, d, f, batch_id, now) for o, d, f in fresh]
         spark.createDataFrame(log, WINNER_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(winner_log)

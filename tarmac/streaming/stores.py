@@ -4,8 +4,8 @@ A micro-batch holds only new input, but a fetch's pages (or an airport-day's
 records) can arrive over several batches. Each batch is therefore appended
 to a store partitioned by logical date, in few files however many airports
 there are; recomputation then reads only the dates the batch touched. Replaying a batch (after a restart) appends
-exact copies, which reads drop by the input's unique key, so replays are
-harmless.
+exact copies. Reads drop them by the input's unique key where they would
+count, so replays are harmless.
 """
 
 from __future__ import annotations
@@ -42,9 +42,9 @@ def append(batch: DataFrame, store: str) -> list[tuple[str, dt.date]]:
 
 
 def read_store(
-    spark: SparkSession, store: str, schema: StructType, key: list[str], days=None, dss=None
+    spark: SparkSession, store: str, schema: StructType, key: list[str] | None = None, days=None, dss=None
 ) -> DataFrame:
-    """Rows of the store (optionally only some airport-days or logical dates), one per ``key``."""
+    """Rows of the store (optionally only some airport-days or logical dates), one per ``key``; without a key, with all copies."""
     try:
         df = spark.read.schema(schema).option("basePath", store).parquet(store)
     except AnalysisException as exc:
@@ -55,7 +55,17 @@ def read_store(
         df = df.where(partition_filter(sorted(days), ("origin", "ds")))
     if dss is not None:
         df = df.where(F.col("ds").isin(sorted(dss)))
-    return df.dropDuplicates(key).select(*schema.fieldNames())
+    return (df.dropDuplicates(key) if key else df).select(*schema.fieldNames())
+
+
+def each_once(rows: DataFrame, key: list[str]) -> DataFrame:
+    """``rows``, one per ``key``.
+
+    Only the keys are compared, unless a replayed batch has left copies: dropping
+    these shuffles and sorts whole rows, which for pages hold all their records.
+    """
+    copies = rows.groupBy(*key).count().where(F.col("count") > 1)
+    return rows if copies.isEmpty() else rows.dropDuplicates(key)
 
 
 def run_to_end(query) -> None:
