@@ -166,7 +166,7 @@ def load_stream(
             return
         start = min(pending)
         redo = sorted(d for d in set(loaded) | pending if d >= start and (d in pending or d in loaded))
-        rows = read_store(spark, store, LANDED_SCHEMA, ["origin", "ds", "ingest_seq"]).where(F.col("ds").isin(redo))
+        rows = read_store(spark, store, LANDED_SCHEMA, dss=redo)  # a load takes one record per key, so copies may stay
         days: dict[dt.date, set[str]] = {}
         for d, o in rows.select("ds", "origin").distinct().collect():
             days.setdefault(d, set()).add(o)
