@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import read
 
 BLOCK_ROWS = 1 << 14
-QUERIES_TOGETHER = 256
+# The fewest and the most queries that meet a block at a time. Every group gets a copy of every block, so groups grow before there are more.
+QUERIES_TOGETHER = (256, 4096)
+QUERY_GROUPS = 16
 SCALE = 256
 
 
@@ -140,10 +142,12 @@ def top_products(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
     queries = queries.dropDuplicates(["vec_id", "vector"])
-    groups = max(1, -(-queries.count() // QUERIES_TOGETHER))
+    asked, (fewest, most) = queries.count(), QUERIES_TOGETHER
+    groups = max(1, -(-asked // min(max(fewest, asked // QUERY_GROUPS), most)))
     packed = queries.groupBy(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).alias("group")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
     blocks = index.agg(F.max("block")).first()[0]
-    met = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks or 0)))).join(index, "block")
+    # Spark takes the queries for as small as before they were repeated for every block, and would send them all through the driver.
+    met = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks or 0)))).join(index.hint("merge"), "block")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     local = met.repartition("block", "group").mapInArrow(search, "query_id long, vec_id long, score long")
     return local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -155,6 +155,13 @@ def test_top_products_equal_brute_force(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_queries_do_not_pass_through_the_driver(spark):
+    vectors = spark.createDataFrame([(i, [i % 7, 3]) for i in range(300)], "vec_id long, vector array<long>")
+    found = bit_slices.top_products(bit_slices.index_vectors(vectors, 64), vectors)
+    assert len(found.collect()) == 1500
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_licences_are_found_inside_texts(spark):
     texts = [f"{prose(i, 30)}. {notice}. {prose(i + 1, 30)}" for i, notice in enumerate(licences.NOTICES.values())]
     found = licences.find_licences(table(spark, texts + ODD + ["Licensed under the moon"])).collect()
