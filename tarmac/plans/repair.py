@@ -31,7 +31,7 @@ from tarmac.plans.pipeline import (
     stage_merge,
 )
 from tarmac.sources.schemas import LANDED_SCHEMA, RAW_COLUMNS, RAW_PARTITION
-from tarmac.sources.tables import clear_partitions, partition_filter, read_landing, read_raw, saved, write_landing
+from tarmac.sources.tables import clear_partitions, in_partitions, read_landing, read_raw, saved, write_landing
 
 
 def foreign(departure_iata: str) -> Column:
@@ -51,8 +51,8 @@ def restore_own_departures(spark: SparkSession, pages: DataFrame, landed: DataFr
     fetches, records = winning_records(pages, layout.root, own_fetches)
     affected = {(r.origin, r.ds): r.fetch_id for r in fetches.collect()}  # one row per airport-day
     declared = LANDED_SCHEMA.fieldNames()
-    old = partition_filter([day for day, fetch in affected.items() if fetch is None], ("origin", "ds"))
-    own = records.unionByName(landed.select(*declared).where(old), allowMissingColumns=True).where(~foreign("departure__iata"))
+    old = in_partitions(landed.select(*declared), [day for day, fetch in affected.items() if fetch is None], ("origin", "ds"))
+    own = records.unionByName(old, allowMissingColumns=True).where(~foreign("departure__iata"))
     facts = day_facts(own)
     days: dict[dt.date, set[str]] = {}
     for r in facts:

@@ -22,6 +22,7 @@ from tarmac.plans.pipeline import (
     changed_partitions,
     daily_run,
     day_facts,
+    days_landing,
     land,
     load,
     rebuild_raw,
@@ -32,7 +33,7 @@ from tarmac.plans.pipeline import (
     stage_days,
 )
 from tarmac.sources.schemas import RAW_SCHEMA
-from tarmac.sources.tables import partition_filter, read_landing, read_mart, read_raw, write_raw_full
+from tarmac.sources.tables import in_partitions, partition_filter, read_landing, read_mart, read_raw, write_raw_full
 
 DS = dt.date(2024, 4, 1)
 
@@ -355,3 +356,14 @@ def test_a_partition_filter_names_an_airport_once(spark):
     assert {tuple(r) for r in rows.collect()} - {tuple(r) for r in rows.where(chosen).collect()} == left_out
     assert str(chosen).count("a49") == 1
     assert rows.where(partition_filter([])).count() == 0
+
+
+def test_rows_are_not_compared_with_every_airport(spark):
+    days = [dt.date(2024, 4, d) for d in range(1, 8)]
+    rows = spark.createDataFrame([(f"a{i}", d) for i in range(40) for d in [*days, None]], "origin string, ds date")
+    wanted = {d: {f"a{i}" for i in range(40) if i >> k & 1} for k, d in enumerate(days[:6])}
+    found = days_landing(rows, wanted)
+    assert {tuple(r) for r in found.collect()} == {(o, d) for d, origins in wanted.items() for o in origins}
+    assert " OR " not in found._jdf.queryExecution().optimizedPlan().toString()
+    odd = [("a1", None), ("a2", days[0])]
+    assert {tuple(r) for r in in_partitions(rows, odd, ("origin", "ds")).collect()} == set(odd)
